@@ -53,8 +53,10 @@ def lookup_first(left: DataFrame, right: DataFrame, left_on: Sequence[str], righ
     """Left join that cannot multiply rows: the right side is first cut to one row
     per key (the first in ``order_by``).  Null keys never match."""
     right_on = list(right_on)
-    firsts = (right.where(F.greatest(*[F.col(k).isNotNull() for k in right_on]) if len(right_on) > 1
-                          else F.col(right_on[0]).isNotNull())
+    has_key = F.lit(True)
+    for k in right_on:
+        has_key = has_key & F.col(k).isNotNull()
+    firsts = (right.where(has_key)
               .groupBy(*right_on)
               .agg(F.min_by(F.struct(*[F.col(v) for v in values]), _asc_nulls_last_key(order_by)).alias("__r")))
     firsts = firsts.select(*[F.col(k).alias(f"__rk{i}") for i, k in enumerate(right_on)],
