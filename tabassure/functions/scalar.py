@@ -17,7 +17,7 @@ def band_score(score, cuts, labels, clamp=(0.0, 0.99)) -> tuple[Column, Column]:
     """
     s = col(score)
     lo, hi = clamp
-    clamped = F.least(F.greatest(s, F.lit(lo)), F.lit(hi))
+    clamped = F.when(s.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.greatest(s, F.lit(lo)), F.lit(hi)))
     band = F.when(clamped.isNull(), F.lit(None).cast("string"))
     for cut, label in sorted(zip(cuts, labels[1:]), key=lambda p: -p[0]):
         band = band.when(clamped >= F.lit(cut), F.lit(label))
