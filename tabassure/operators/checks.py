@@ -27,19 +27,24 @@ class RowRule:
     ``considered`` says whether a row counts (``element_count``); ``failed``
     whether a considered row breaks the rule (``unexpected_count``).  ``extras``
     are further aggregates reported beside the counts (for example the
-    observed minimum and maximum).
+    observed minimum and maximum).  A rule with ``bounds`` is an expected
+    defect: its verdict is whether the ``observed`` extra lies within them.
     """
     check_id: str
     considered: Column
     failed: Column
     extras: dict = field(default_factory=dict)
     labels: dict = field(default_factory=dict)
+    bounds: tuple | None = None
 
 
 def evaluate_rules(df: DataFrame, rules: Sequence[RowRule], extra_names: Sequence[str] = (),
-                   label_names: Sequence[str] = ()) -> DataFrame:
+                   label_names: Sequence[str] = (), overall_id: str | None = None) -> DataFrame:
     """Evaluate all rules in one scan: ``labels..., check_id, element_count,
-    unexpected_count, extras..., success``."""
+    unexpected_count, extras..., success``.  With ``overall_id``, a last row
+    holds the conjunction of all verdicts, computed in the same aggregate."""
+    from tabassure.operators.defects import verdict
+
     aggs = []
     for i, r in enumerate(rules):
         considered = F.coalesce(r.considered, F.lit(False))
@@ -50,13 +55,31 @@ def evaluate_rules(df: DataFrame, rules: Sequence[RowRule], extra_names: Sequenc
                 aggs.append(r.extras[name].alias(f"x{i}_{name}"))
     wide = df.agg(*aggs)
     structs = []
+    verdicts = []
     for i, r in enumerate(rules):
+        if r.bounds is not None:
+            ok = verdict(F.col(f"x{i}_observed").cast("double"), *r.bounds)
+            unexpected = F.lit(None).cast("long")
+        else:
+            ok = F.col(f"u{i}") == 0
+            unexpected = F.col(f"u{i}").cast("long")
+        verdicts.append(ok)
         parts = [F.lit(r.labels.get(n)).cast("string").alias(n) for n in label_names]
         parts += [F.lit(r.check_id).alias("check_id"), F.col(f"e{i}").cast("long").alias("element_count"),
-                  F.col(f"u{i}").cast("long").alias("unexpected_count")]
+                  unexpected.alias("unexpected_count")]
         for name in extra_names:
             parts.append((F.col(f"x{i}_{name}") if name in r.extras else F.lit(None)).cast("double").alias(name))
-        parts.append((F.col(f"u{i}") == 0).alias("success"))
+        parts.append(ok.alias("success"))
+        structs.append(F.struct(*parts))
+    if overall_id is not None:
+        all_ok = verdicts[0]
+        for v in verdicts[1:]:
+            all_ok = all_ok & v
+        parts = [F.lit(None).cast("string").alias(n) for n in label_names]
+        parts += [F.lit(overall_id).alias("check_id"), F.lit(None).cast("long").alias("element_count"),
+                  F.lit(None).cast("long").alias("unexpected_count")]
+        parts += [F.lit(None).cast("double").alias(n) for n in extra_names]
+        parts.append(all_ok.alias("success"))
         structs.append(F.struct(*parts))
     return wide.select(F.inline(F.array(*structs)))
 
