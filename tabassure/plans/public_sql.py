@@ -147,3 +147,16 @@ SELECT declaration_id, member_id, authority, ward, role,
        withheld, registered_date, last_updated_date
 FROM declarations
 """
+
+LICENCE_GATE = """
+SELECT source_id,
+       CASE WHEN coalesce(redistributable, false) AND coalesce(reviewed, false) AND evidence_url IS NOT NULL
+                 AND coalesce(licence IN ('OGL-3.0', 'CC-BY-4.0', 'CC0-1.0', 'ODbL-1.0', 'CC-BY-SA-4.0'), false)
+            THEN 'mirrored' ELSE 'pointer_only' END AS decision,
+       CASE WHEN NOT coalesce(redistributable, false) THEN 'not_redistributable'
+            WHEN NOT coalesce(reviewed, false) THEN 'not_reviewed'
+            WHEN evidence_url IS NULL THEN 'no_evidence'
+            WHEN NOT coalesce(licence IN ('OGL-3.0', 'CC-BY-4.0', 'CC0-1.0', 'ODbL-1.0', 'CC-BY-SA-4.0'), false)
+            THEN 'licence_not_open' END AS reason
+FROM source_licences
+"""

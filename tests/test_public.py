@@ -1,6 +1,6 @@
 import pytest
 
-from tabassure.plans import heat, messages, public_sql, register
+from tabassure.plans import heat, licences, messages, public_sql, register
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (register.check_pair_order, public_sql.CHECK_PAIR_ORDER),
     (register.defect_withheld_detail_alignment, public_sql.DEFECT_WITHHELD_DETAIL_ALIGNMENT),
     (register.mask_withheld_declarations, public_sql.MASK_WITHHELD_DECLARATIONS),
+    (licences.licence_gate, public_sql.LICENCE_GATE),
 ]
 
 
@@ -67,3 +68,15 @@ def test_feature_overlap_and_classifier(spark, root):
         part = pdf[(pdf.weighting == w) & pdf.y]
         return part.prediction.mean()
     assert recall("balanced") >= recall("unweighted")
+
+
+def test_licence_gate_removes_payload(spark):
+    from tabassure.operators.joins import apply_licence_gate, licence_gate
+    # made-up sources and rows
+    src = spark.createDataFrame([("a", "CC0-1.0", True, True, "u"), ("b", "proprietary", True, True, "u")],
+                                "source_id string, licence string, redistributable boolean, reviewed boolean, "
+                                "evidence_url string")
+    rows = spark.createDataFrame([(1, "a", "text"), (2, "b", "text"), (3, "zz", "text")],
+                                 "id int, source string, body string")
+    got = {r.id: (r.body, r.decision) for r in apply_licence_gate(rows, licence_gate(src), "source", ["body"]).collect()}
+    assert got == {1: ("text", "mirrored"), 2: (None, "pointer_only"), 3: (None, "pointer_only")}
