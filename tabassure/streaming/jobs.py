@@ -145,3 +145,12 @@ def station_quality_batch(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce((F.col("quality_flag") == "suspect").cast("long"), F.lit(0)).alias("suspect"),
                     F.col("rainfall_mm").isNull().cast("long").alias("null_rainfall"))
     return station_quality_from_state(_station_day(rows))
+
+
+# -- incremental merge -------------------------------------------------------------
+
+def merge_usage_records(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert usage_records into a keyed target in arrival-month batches."""
+    from tabassure.streaming.merge import merge_usage_records_into
+    usage = spark.read.parquet(f"{root.rstrip('/')}/usage_records.parquet")
+    return merge_usage_records_into(spark, usage, fresh_path(spark, "usage_target"))

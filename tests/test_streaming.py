@@ -38,3 +38,16 @@ def test_fold_replay_is_idempotent(spark, tmp_path):
     t.commit(df.union(df), 1)
     assert t.latest_version() == 1 and t.latest_version(before=1) == 0
     assert t.read_latest().count() == 2
+
+
+def test_merge_resumes_and_equals_one_batch(spark, root, tmp_path):
+    from tabassure.streaming.merge import merge_all_at_once, merge_usage_records_into
+    usage = spark.read.parquet(f"{root}/usage_records.parquet")
+    target = str(tmp_path / "target")
+    merge_usage_records_into(spark, usage, target, max_batches=5)
+    final = merge_usage_records_into(spark, usage, target)
+    whole = merge_all_at_once(usage)
+    _same(final, whole)
+    assert final.count() == final.select("record_id").distinct().count()
+    again = merge_usage_records_into(spark, usage, target)
+    _same(again, whole)
