@@ -220,3 +220,68 @@ def hourly_profile(df: DataFrame, ts: str, value: str) -> DataFrame:
     return with_totals(per, ext).select("hour", "rows", "mean_actual",
                                         (F.col("hour") == F.col("__lo")).alias("is_lowest"),
                                         (F.col("hour") == F.col("__hi")).alias("is_highest"))
+
+
+def select_rows(df: DataFrame, predicate, columns) -> DataFrame:
+    """Filter and project; the predicate and columns reach the Parquet scan."""
+    return df.where(predicate).select(*columns)
+
+
+def category_gradient(facts: DataFrame, dim: DataFrame, key: str, category: str, count: str, population: str,
+                      ordinal: DataFrame, ordinal_col: str, per: float = 1000.0, flat: float = 0.05) -> DataFrame:
+    """Per category: unweighted mean of per-key rates, their correlation with an
+    ordinal of the key, and a direction (falling below -flat, rising above
+    flat, else flat).  Facts are summed per (category, key) before any join."""
+    sums = facts.groupBy(category, key).agg(F.sum(count).alias("__n"))
+    rates = (sums.join(dim.select(key, population), key, "inner").join(ordinal.select(key, ordinal_col), key, "inner")
+             .withColumn("__rate", F.try_divide(F.col("__n").cast("double"), F.col(population).cast("double"))
+                         * F.lit(per)))
+    out = rates.groupBy(category).agg(
+        F.count(F.lit(1)).cast("long").alias("areas"), F.avg("__rate").alias("mean_rate"),
+        safe_corr(F.col("__rate"), F.col(ordinal_col).cast("double")).alias("decile_corr"))
+    direction = (F.when(F.col("decile_corr") < -flat, F.lit("falling"))
+                 .when(F.col("decile_corr") > flat, F.lit("rising")).otherwise(F.lit("flat")))
+    return out.withColumn("direction", direction)
+
+
+def circularity_audit(df: DataFrame, target: str, index: str, component: str, rebuilt) -> DataFrame:
+    """Correlation of a target with an index, with the index's suspect
+    component, and with the index rebuilt without it (a column expression)."""
+    t = F.col(target)
+    return df.agg(safe_corr(t, F.col(index)).alias("corr_index"),
+                  safe_corr(t, F.col(component)).alias("corr_component"),
+                  safe_corr(t, rebuilt).alias("corr_index_without"))
+
+
+def period_completeness(df: DataFrame, start: str, end: str, step_seconds: int, columns) -> DataFrame:
+    """Expected periods ``floor((max end - min start) / step)``, rows returned,
+    distinct periods, missing periods and nulls per column."""
+    out = df.agg(F.min(start).alias("__lo"), F.max(end).alias("__hi"),
+                 F.count(F.lit(1)).cast("long").alias("returned_rows"),
+                 F.count_distinct(start).cast("long").alias("distinct_periods"),
+                 *[F.count_if(F.col(c).isNull()).cast("long").alias(f"null_{n}") for n, c in columns.items()])
+    expected = F.coalesce(F.floor((F.unix_seconds("__hi") - F.unix_seconds("__lo")) / F.lit(step_seconds)),
+                          F.lit(0)).cast("long")
+    return out.select(expected.alias("expected_periods"), "returned_rows", "distinct_periods",
+                      (expected - F.col("distinct_periods")).alias("missing"),
+                      *[f"null_{n}" for n in columns])
+
+
+def forecast_error(df: DataFrame, forecast: str, actual: str) -> DataFrame:
+    """On rows with both values: count, mean signed error, mean absolute error
+    and the range of actuals."""
+    r = df.where(F.col(forecast).isNotNull() & F.col(actual).isNotNull())
+    err = F.col(forecast) - F.col(actual)
+    return r.agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg(err).alias("bias"),
+                  F.avg(F.abs(err)).alias("mae"), F.min(actual).alias("min_actual"), F.max(actual).alias("max_actual"))
+
+
+def share_of_total(df: DataFrame, group: str, measure: str, k: int) -> DataFrame:
+    """The ``k`` groups with the largest sum, each with its percent of the grand
+    total taken before the limit; ties by group."""
+    from tabassure.operators.topk import top_k
+    per = df.groupBy(group).agg(money_sum(measure).alias(measure))
+    total = df.agg(money_sum(measure).alias("__total"))
+    top = top_k(per, [F.col(measure).desc_nulls_last(), F.col(group).asc()], k)
+    return with_totals(top, total).select(
+        "rank", group, measure, F.try_divide(F.lit(100.0) * F.col(measure), F.col("__total")).alias("pct_of_total"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.functions.guarded import safe_corr
 from tabassure.functions.scalar import composite_index
 from tabassure.operators import defects as D
+from tabassure.operators.aggregates import category_gradient
+from tabassure.operators.aggregates import circularity_audit as _circularity_audit
 from tabassure.operators.aggregates import denominator_correlation as _denominator_correlation
 from tabassure.operators.aggregates import small_area_variance as _small_area_variance
 from tabassure.operators.checks import rank_permutation_and_decile
@@ -65,33 +66,19 @@ def check_rank_and_decile(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_category_gradient(spark: SparkSession, root: str) -> DataFrame:
     """Per crime category: mean area rate, its correlation with deprivation decile, direction."""
-    per = crimes(spark, root).groupBy("crime_category", "area_code").agg(
-        F.sum("recorded_count").alias("__n"))
-    a = areas(spark, root).select("area_code", "resident_population")
     ranked = area_deprivation_rank(spark, root).select("area_code", "imd_decile")
-    rates = (per.join(a, "area_code", "inner").join(ranked, "area_code", "inner")
-             .withColumn("__rate", F.try_divide(F.col("__n").cast("double"),
-                                                F.col("resident_population").cast("double")) * F.lit(1000.0)))
-    out = rates.groupBy("crime_category").agg(
-        F.count(F.lit(1)).cast("long").alias("areas"), F.avg("__rate").alias("mean_rate"),
-        safe_corr(F.col("__rate"), F.col("imd_decile").cast("double")).alias("decile_corr"))
-    direction = (F.when(F.col("decile_corr") < -0.05, F.lit("falling"))
-                 .when(F.col("decile_corr") > 0.05, F.lit("rising")).otherwise(F.lit("flat")))
-    return out.withColumn("direction", direction)
+    return category_gradient(crimes(spark, root), areas(spark, root), "area_code", "crime_category",
+                             "recorded_count", "resident_population", ranked, "imd_decile")
 
 
 def circularity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Correlate crime rate with the deprivation score, its crime component and
     the score rebuilt without that component."""
     rates = crime_rate_per_capita(spark, root).select("area_code", "rate_per_1000")
-    a = areas(spark, root)
     without, _ = composite_index(NON_CRIME_DOMAINS)
-    joined = rates.join(a.select("area_code", "imd_score", "crime_score", without.alias("__without")),
-                        "area_code", "inner")
-    r = F.col("rate_per_1000")
-    return joined.agg(safe_corr(r, F.col("imd_score")).alias("corr_index"),
-                      safe_corr(r, F.col("crime_score")).alias("corr_component"),
-                      safe_corr(r, F.col("__without")).alias("corr_index_without"))
+    a = areas(spark, root).select("area_code", "imd_score", "crime_score", without.alias("__without"))
+    return _circularity_audit(rates.join(a, "area_code", "inner"), "rate_per_1000", "imd_score", "crime_score",
+                              F.col("__without"))
 
 
 def small_area_variance(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.operators.aggregates import hourly_profile
+from tabassure.operators.aggregates import forecast_error, hourly_profile, period_completeness
 from tabassure.session import fresh_path
 from tabassure.sources.feed import check_json_shape, flatten_feed
 from tabassure.sources.tables import table
@@ -48,27 +48,13 @@ def feed_json_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_period_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Expected against returned half-hour periods, and nulls per field."""
-    r = _rows(spark, root)
-    out = r.agg(F.min("period_start").alias("__lo"), F.max("period_end").alias("__hi"),
-                F.count(F.lit(1)).cast("long").alias("returned_rows"),
-                F.count_distinct("period_start").cast("long").alias("distinct_periods"),
-                F.count_if(F.col("forecast").isNull()).cast("long").alias("null_forecast"),
-                F.count_if(F.col("actual").isNull()).cast("long").alias("null_actual"),
-                F.count_if(F.col("intensity_index").isNull()).cast("long").alias("null_index"))
-    expected = F.coalesce(F.floor((F.unix_seconds("__hi") - F.unix_seconds("__lo")) / F.lit(1800)), F.lit(0)) \
-        .cast("long")
-    return out.select(expected.alias("expected_periods"), "returned_rows", "distinct_periods",
-                      (expected - F.col("distinct_periods")).alias("missing"), "null_forecast", "null_actual",
-                      "null_index")
+    return period_completeness(_rows(spark, root), "period_start", "period_end", 1800,
+                               {"forecast": "forecast", "actual": "actual", "index": "intensity_index"})
 
 
 def feed_forecast_error(spark: SparkSession, root: str) -> DataFrame:
     """Bias and mean absolute error of forecasts on rows with an actual."""
-    r = _rows(spark, root).where(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
-    err = F.col("forecast") - F.col("actual")
-    return r.agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg(err).alias("bias"),
-                 F.avg(F.abs(err)).alias("mae"), F.min("actual").alias("min_actual"),
-                 F.max("actual").alias("max_actual"))
+    return forecast_error(_rows(spark, root), "forecast", "actual")
 
 
 def feed_hourly_profile(spark: SparkSession, root: str) -> DataFrame:

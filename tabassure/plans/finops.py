@@ -18,7 +18,7 @@ from tabassure.operators import aggregates as agg
 from tabassure.operators import joins
 from tabassure.operators.sets import domain_diff
 from tabassure.operators.topk import top_k
-from tabassure.operators.windows import mark_duplicates, month_index, with_totals
+from tabassure.operators.windows import mark_duplicates, month_index
 from tabassure.sources.tables import table
 
 SENTINEL_OWNER = "UNALLOCATED"
@@ -70,13 +70,7 @@ def chargeback_month_over_month(spark: SparkSession, root: str) -> DataFrame:
 
 def service_share_of_total(spark: SparkSession, root: str) -> DataFrame:
     """The 15 services with most spend and each one's percent of all spend."""
-    u = usage(spark, root)
-    per = u.groupBy("service").agg(money_sum("cost_gbp").alias("cost_gbp"))
-    total = u.agg(money_sum("cost_gbp").alias("__total"))
-    top = top_k(per, [F.col("cost_gbp").desc_nulls_last(), F.col("service").asc()], 15)
-    return with_totals(top, total).select(
-        "rank", "service", "cost_gbp",
-        F.try_divide(F.lit(100.0) * F.col("cost_gbp"), F.col("__total")).alias("pct_of_total"))
+    return agg.share_of_total(usage(spark, root), "service", "cost_gbp", 15)
 
 
 def top_costly_workloads(spark: SparkSession, root: str) -> DataFrame:
