@@ -114,16 +114,16 @@ def chargeback(df: DataFrame, owner: str, date: str, service: str, entity: str,
                 F.sum(F.col(cost).cast("decimal(38,10)")).alias("__cost")))
     unit_month = Window.partitionBy("business_unit", "month")
     prior_w = Window.partitionBy("business_unit", "service").orderBy(month_index("month")).rangeBetween(-1, -1)
-    total = F.sum("__cost").over(unit_month)
-    prior = F.first("__cost").over(prior_w)
+    with_context = per.select("*", F.sum("__cost").over(unit_month).alias("__total"),
+                              F.first("__cost").over(prior_w).alias("__prior"))
     c = F.col("__cost").cast("double")
-    return per.select(
+    total = F.col("__total").cast("double")
+    prior = F.col("__prior").cast("double")
+    return with_context.select(
         "business_unit", "month", "service", "workload_count",
         F.round(F.col("__cost"), 2).cast("double").alias("allocated_cost_gbp"),
-        F.round(F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * c / total.cast("double")), 2)
-        .alias("share_of_bu_pct"),
-        F.round(F.when(prior > 0, F.lit(100.0) * (c - prior.cast("double")) / prior.cast("double")), 2)
-        .alias("variance_vs_prior_month_pct"))
+        F.round(F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * c / total), 2).alias("share_of_bu_pct"),
+        F.round(F.when(prior > 0, F.lit(100.0) * (c - prior) / prior), 2).alias("variance_vs_prior_month_pct"))
 
 
 def frequency_table(df: DataFrame, col: str, by: str | None = None, values: Sequence[str] | None = None) -> DataFrame:

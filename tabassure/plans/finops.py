@@ -120,3 +120,29 @@ def reconcile_chargeback_totals(spark: SparkSession, root: str) -> DataFrame:
     rollup = chargeback_monthly(spark, root)
     detail = u.select("business_unit", F.trunc("usage_date", "month").alias("month"), "cost_gbp")
     return joins.reconcile_totals(detail, rollup, "cost_gbp", "allocated_cost_gbp", ["business_unit", "month"])
+
+
+# Lateness bands in days between the day of use and the day the record arrived.
+LATENESS_BANDS = [(0, 0, "same_day"), (1, 7, "1-7"), (8, 30, "8-30"), (31, 120, "31-120")]
+
+
+def usage_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """How much usage arrives late: per business unit and lateness band, the
+    records, their cost, their share of the unit's cost, and how many arrived
+    after the usage month had closed."""
+    u = usage(spark, root)
+    days = F.datediff(F.to_date("loaded_at"), F.col("usage_date"))
+    band = F.when(days < 0, F.lit("early"))
+    for lo, hi, name in LATENESS_BANDS:
+        band = band.when(days.between(lo, hi), F.lit(name))
+    band = band.otherwise(F.lit("over_120"))
+    per = u.groupBy("business_unit", band.alias("lateness_band")).agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.sum(F.col("cost_gbp").cast("decimal(38,10)")).alias("__cost"),
+        F.count_if(F.to_date("loaded_at") > F.last_day("usage_date")).cast("long").alias("after_month_close"))
+    unit_total = F.sum("__cost").over(Window.partitionBy("business_unit"))
+    return per.select("business_unit", "lateness_band", "records",
+                      F.round(F.col("__cost"), 2).cast("double").alias("cost_gbp"),
+                      F.round(F.try_divide(F.lit(100.0) * F.col("__cost").cast("double"),
+                                           unit_total.cast("double")), 2).alias("share_of_unit_cost_pct"),
+                      "after_month_close")

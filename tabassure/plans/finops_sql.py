@@ -141,3 +141,22 @@ SELECT coalesce(b.service, a.service) AS service,
        CASE WHEN a.service IS NULL THEN 'vanished' WHEN b.service IS NULL THEN 'appeared' ELSE 'shared' END AS status
 FROM b FULL JOIN a ON a.service = b.service
 """
+
+USAGE_LATE_ARRIVALS = """
+WITH b AS (
+  SELECT business_unit, cost_gbp, loaded_at::DATE > last_day(usage_date) AS late_close,
+         CASE WHEN date_diff('day', usage_date, loaded_at::DATE) < 0 THEN 'early'
+              WHEN date_diff('day', usage_date, loaded_at::DATE) = 0 THEN 'same_day'
+              WHEN date_diff('day', usage_date, loaded_at::DATE) <= 7 THEN '1-7'
+              WHEN date_diff('day', usage_date, loaded_at::DATE) <= 30 THEN '8-30'
+              WHEN date_diff('day', usage_date, loaded_at::DATE) <= 120 THEN '31-120'
+              ELSE 'over_120' END AS lateness_band
+  FROM usage_records),
+g AS (SELECT business_unit, lateness_band, count(*) AS records, sum(cost_gbp::DECIMAL(38,10)) AS cost,
+             count(*) FILTER (WHERE late_close) AS after_month_close FROM b GROUP BY ALL)
+SELECT business_unit, lateness_band, records, round(cost, 2)::DOUBLE AS cost_gbp,
+       round(100.0 * cost::DOUBLE / nullif(sum(cost) OVER (PARTITION BY business_unit), 0)::DOUBLE, 2)
+         AS share_of_unit_cost_pct,
+       after_month_close
+FROM g
+"""

@@ -17,6 +17,7 @@ CASES = [
     (finops.mark_usage_duplicates, finops_sql.MARK_USAGE_DUPLICATES),
     (finops.usage_calendar_features, finops_sql.USAGE_CALENDAR_FEATURES),
     (finops.service_domain_diff, finops_sql.SERVICE_DOMAIN_DIFF),
+    (finops.usage_late_arrivals, finops_sql.USAGE_LATE_ARRIVALS),
 ]
 
 # Rounded outputs whose last digit may differ where the unrounded double lies
