@@ -6,6 +6,12 @@ key, so a hot value is split across partitions by the tiebreak columns), sort
 within each partition, and add per-partition offsets computed from a small
 table of partition counts.  Only that table - one row per partition and group -
 is ever combined in one place.
+
+The partition a row lands in depends on Spark's sample of the key, which may
+differ if the input is recomputed.  The tagged rows are therefore
+checkpointed to the shared checkpoint folder before the per-partition tables
+are derived from them, so every branch of the plan (and any retry after a lost
+executor) sees the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabassure.session import cut_lineage
+
 _PID = "__pid"
 _MID = "__mid"
 
@@ -46,6 +54,7 @@ def sequence_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str]
     # monotonically_increasing_id holds the partition id in the upper 31 bits and
     # the position within the partition in the lower 33 bits.
     ranged = ranged.withColumn(_MID, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33))
+    ranged = cut_lineage(df.sparkSession, ranged)
     counts = ranged.groupBy(_PID, *group_cols).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first"))
     w = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy(_PID) if group_cols \
@@ -70,7 +79,8 @@ def running_totals(df: DataFrame, order_cols: Sequence, sum_cols: Sequence[str],
     """
     ordering = _ordering(order_cols)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(max(n, 1), *ordering).withColumn(_PID, F.spark_partition_id())
+    ranged = cut_lineage(df.sparkSession,
+                         df.repartitionByRange(max(n, 1), *ordering).withColumn(_PID, F.spark_partition_id()))
     within = Window.partitionBy(_PID).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"__local_{c}") for c in sum_cols])
     totals = ranged.groupBy(_PID).agg(*[F.sum(c).alias(f"__tot_{c}") for c in sum_cols])
@@ -108,3 +118,71 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     frac = F.col("__h") - F.floor("__h")
     return agg.select(*group_cols, "q",
                       (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac).alias("value"))
+
+
+# -- ordered scans within entities ------------------------------------------------
+#
+# Questions about consecutive rows of an entity (runs, gaps, positions in a
+# run) need the rows in order.  A window partitioned by the entity would put a
+# hot entity in one task.  Instead the rows are range-partitioned on
+# (entity, order), so a long history is split across partitions; each
+# partition is scanned in order, and a small table with one row per partition
+# (its last row, its totals) stitches the partitions together.
+
+_POS = "__pos"
+
+
+def ordered(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence[str],
+            partitions: int | None = None) -> DataFrame:
+    """Range-partition on entity then order and tag each row with its
+    partition (``__pid``) and 0-based position in it (``__pos``)."""
+    ordering = [F.col(c).asc_nulls_last() for c in entity_cols] + _ordering(order_cols)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    r = (df.repartitionByRange(max(n, 1), *ordering).sortWithinPartitions(*ordering)
+         .withColumn(_PID, F.spark_partition_id())
+         .withColumn(_MID, F.monotonically_increasing_id()))
+    r = r.withColumn(_POS, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)).drop(_MID)
+    return cut_lineage(df.sparkSession, r)
+
+
+def _scan_window():
+    return Window.partitionBy(_PID).orderBy(_POS)
+
+
+def with_previous(r: DataFrame, entity_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """Add ``__prev_<c>`` (the previous row's value in the same entity) and
+    ``__same_entity`` (whether there is a previous row of the same entity)."""
+    ent = F.struct(*[F.col(c) for c in entity_cols])
+    w = _scan_window()
+    last = r.groupBy(_PID).agg(F.max_by(F.struct(ent.alias("e"), *[F.col(c) for c in value_cols]), _POS)
+                               .alias("__last"))
+    prev_last = last.select(_PID, F.lag("__last").over(Window.orderBy(_PID)).alias("__pl"))
+    out = r.join(prev_last, _PID, "left")
+    first = F.col(_POS) == 0
+    prev_ent = F.when(first, F.col("__pl.e")).otherwise(F.lag(ent).over(w))
+    out = out.withColumn("__same_entity", F.coalesce(prev_ent.eqNullSafe(ent) & prev_ent.isNotNull(),
+                                                     F.lit(False)))
+    for c in value_cols:
+        out = out.withColumn(f"__prev_{c}", F.when(first, F.col(f"__pl.{c}")).otherwise(F.lag(c).over(w)))
+    return out.drop("__pl")
+
+
+def global_running(r: DataFrame, value, name: str, how: str = "sum") -> DataFrame:
+    """Add ``name``, the running sum (or max) of ``value`` over all rows in
+    scan order, up to and including the current row."""
+    v = F.col(value) if isinstance(value, str) else value
+    r = r.withColumn("__gv", v)
+    w = _scan_window().rowsBetween(Window.unboundedPreceding, 0)
+    agg = F.sum if how == "sum" else F.max
+    local = r.withColumn("__gl", agg("__gv").over(w))
+    totals = r.groupBy(_PID).agg(agg("__gv").alias("__gt"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, agg("__gt").over(before).alias("__go"))
+    out = local.join(offsets, _PID, "left")
+    combined = (F.coalesce(F.col("__go"), F.lit(0)) + F.coalesce(F.col("__gl"), F.lit(0)) if how == "sum"
+                else F.greatest(F.col("__go"), F.col("__gl")))
+    return out.withColumn(name, combined).drop("__gv", "__gl", "__go")
+
+
+def drop_scan_columns(df: DataFrame) -> DataFrame:
+    return df.drop(_PID, _POS, "__same_entity", *[c for c in df.columns if c.startswith("__prev_")])

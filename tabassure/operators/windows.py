@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabassure.operators.ordering import sequence_rows
+from tabassure.operators.ordering import drop_scan_columns, global_running, ordered, sequence_rows, with_previous
 
 
 def _asc_nulls_last_key(order_cols: Sequence[str]) -> Column:
@@ -92,15 +92,19 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def _run_ids(df: DataFrame, value_col: str, partition_by: Sequence[str], order_by: Sequence[str],
-             name: str = "__run") -> DataFrame:
-    """Number runs of equal consecutive values; each null is a run of its own."""
-    w = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    v = F.col(value_col)
-    prev = F.lag(v).over(w)
-    first = F.row_number().over(w) == 1
-    change = F.when(first | v.isNull() | prev.isNull() | (v != prev), 1).otherwise(0)
-    return df.withColumn("__chg", change) \
-        .withColumn(name, F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("__chg")
+             name: str = "__run", keep_position: bool = False) -> DataFrame:
+    """Number runs of equal consecutive values within each entity; each null
+    is a run of its own.  Run numbers increase along the scan order, so a run
+    is identified by (entity, number).  Uses an ordered scan that splits a
+    hot entity across partitions."""
+    r = with_previous(ordered(df, partition_by, order_by), partition_by, [value_col])
+    v, prev = F.col(value_col), F.col(f"__prev_{value_col}")
+    change = ~F.col("__same_entity") | v.isNull() | prev.isNull() | (v != prev)
+    r = global_running(r.withColumn("__chg", F.when(change, 1).otherwise(0)), "__chg", name)
+    if keep_position:
+        r = global_running(r, F.lit(1), "__gpos")
+        r = global_running(r, F.when(F.col("__chg") == 1, F.col("__gpos")), "__run_start", how="max")
+    return drop_scan_columns(r).drop("__chg")
 
 
 def flat_runs(df: DataFrame, value_col: str, partition_by: Sequence[str], order_by: Sequence[str],
@@ -126,11 +130,12 @@ def flat_runs(df: DataFrame, value_col: str, partition_by: Sequence[str], order_
 
 def null_runs(df: DataFrame, value_col: str, partition_by: Sequence[str], order_col: str) -> DataFrame:
     """Every maximal run of consecutive null values per partition:
-    ``partition_by, run_start, run_end, run_length``."""
-    w = Window.partitionBy(*partition_by).orderBy(F.col(order_col).asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    marked = df.withColumn("__run", F.count(F.col(value_col)).over(w))
-    return (marked.where(F.col(value_col).isNull())
+    ``partition_by, run_start, run_end, run_length``.  A run is numbered by the
+    count of non-null values before it in the scan, computed without putting
+    an entity's whole history in one task."""
+    r = global_running(ordered(df, partition_by, [order_col]),
+                       F.when(F.col(value_col).isNotNull(), 1).otherwise(0), "__run")
+    return (drop_scan_columns(r).where(F.col(value_col).isNull())
             .groupBy(*partition_by, "__run")
             .agg(F.min(order_col).alias("run_start"), F.max(order_col).alias("run_end"),
                  F.count(F.lit(1)).cast("long").alias("run_length"))
@@ -141,9 +146,9 @@ def consecutive_at_level(df: DataFrame, value_col: str, partition_by: Sequence[s
                          order_by: Sequence[str], name: str = "consecutive_days_at_level") -> DataFrame:
     """Position of each row within its current run of equal values, restarting
     at 1 when the value changes; a null starts a new run."""
-    runs = _run_ids(df, value_col, partition_by, order_by)
-    w = Window.partitionBy(*partition_by, "__run").orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return runs.withColumn(name, F.row_number().over(w).cast("long")).drop("__run")
+    runs = _run_ids(df, value_col, partition_by, order_by, keep_position=True)
+    return runs.withColumn(name, (F.col("__gpos") - F.col("__run_start") + 1).cast("long")) \
+        .drop("__run", "__gpos", "__run_start")
 
 
 def peer_deviation(df: DataFrame, value_col: str, entity: str, peer_group: str) -> DataFrame:

@@ -83,3 +83,52 @@ def test_text_features(spark):
     assert got["MSG-0042"].word_count == 3 and got["MSG-0042"].slug == "hello-world-again"
     assert got["MSG-0042"].first_clause == "Hello" and got["MSG-0042"].short_id == "000000000042"
     assert got["MSG-7"].word_count == 0 and got["MSG-8"].word_count is None
+
+
+def test_runs_split_a_hot_entity_across_partitions(spark):
+    """One entity holds most rows; runs computed by the ordered scan must equal
+    a plain Python pass over the rows in order."""
+    import random
+
+    from tabassure.operators.windows import consecutive_at_level, flat_runs, null_runs
+    rnd = random.Random(5)
+    rows = []
+    for e, n in (("hot", 4000), ("b", 30), ("c", 1)):
+        v = 0.0
+        for d in range(n):
+            r = rnd.random()
+            v = None if r < 0.05 else (v if r < 0.7 and v is not None else float(rnd.randint(0, 3)))
+            rows.append((e, d, v))
+    df = spark.createDataFrame(rows, "e string, d int, v double").repartition(6)
+
+    def expected():
+        longest, nulls, pos = {}, [], {}
+        for e in ("hot", "b", "c"):
+            seq = [(d, v) for ee, d, v in rows if ee == e]
+            best = run = 0
+            prev = object()
+            null_len = 0
+            p = 0
+            for d, v in seq:
+                same = v is not None and prev is not None and v == prev
+                run = run + 1 if same else 1
+                p = p + 1 if same else 1
+                pos[(e, d)] = p
+                best = max(best, run)
+                if v is None:
+                    null_len += 1
+                elif null_len:
+                    nulls.append((e, null_len))
+                    null_len = 0
+                prev = v
+            if null_len:
+                nulls.append((e, null_len))
+            longest[e] = best
+        return longest, sorted(nulls), pos
+
+    longest, nulls, pos = expected()
+    got = {r.e: r.longest_run for r in flat_runs(df, "v", ["e"], ["d"]).collect()}
+    assert got == longest
+    assert sorted((r.e, r.run_length) for r in null_runs(df, "v", ["e"], "d").collect()) == nulls
+    got_pos = {(r.e, r.d): r.p for r in consecutive_at_level(df, "v", ["e"], ["d"], "p").collect()}
+    assert got_pos == pos
