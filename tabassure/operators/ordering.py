@@ -184,5 +184,23 @@ def global_running(r: DataFrame, value, name: str, how: str = "sum") -> DataFram
     return out.withColumn(name, combined).drop("__gv", "__gl", "__go")
 
 
+def position_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                      name: str = "group_pos", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n within each group of ``group_cols`` in ``order_cols``
+    order, like ``row_number()`` over a window partitioned by the group.
+
+    Unlike that window, a group holding a large share of the rows is split
+    across range partitions: the position is the row's global position minus
+    the global position of its group's first row, both running totals over the
+    ordered scan.
+    """
+    r = ordered(df, group_cols, order_cols, partitions)
+    r = with_previous(r, group_cols, [])
+    r = global_running(r, F.lit(1), "__gp", how="sum")
+    r = global_running(r, F.when(~F.col("__same_entity"), F.col("__gp")), "__gs", how="max")
+    return drop_scan_columns(r.withColumn(name, (F.col("__gp") - F.col("__gs") + 1).cast("long"))
+                             .drop("__gp", "__gs"))
+
+
 def drop_scan_columns(df: DataFrame) -> DataFrame:
     return df.drop(_PID, _POS, "__same_entity", *[c for c in df.columns if c.startswith("__prev_")])

@@ -132,3 +132,38 @@ def test_runs_split_a_hot_entity_across_partitions(spark):
     assert sorted((r.e, r.run_length) for r in null_runs(df, "v", ["e"], "d").collect()) == nulls
     got_pos = {(r.e, r.d): r.p for r in consecutive_at_level(df, "v", ["e"], ["d"], "p").collect()}
     assert got_pos == pos
+
+
+def test_position_in_group_splits_a_hot_group(spark):
+    """One key holds most rows and a null key is its own group; positions must
+    equal a plain Python numbering of each group's sorted rows."""
+    import random
+
+    from tabassure.operators.ordering import position_in_group
+    rnd = random.Random(11)
+    rows = [("hot", rnd.randint(0, 50), i) for i in range(3000)]
+    rows += [("b", rnd.randint(0, 5), i) for i in range(3000, 3040)]
+    rows += [(None, 1, 4000), (None, 0, 4001), ("c", 7, 4002)]
+    df = spark.createDataFrame(rows, "k string, v int, id int").repartition(5)
+    got = {r.id: r.pos for r in position_in_group(df, ["k"], ["v", "id"], "pos", partitions=6).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2])), start=1):
+            want[r[2]] = i
+    assert got == want
+
+
+def test_reconcile_pairs_repeated_keys_in_order(spark):
+    """A key repeated on most rows pairs with the twin's rows in value order,
+    whatever order either side arrives in."""
+    from tabassure.operators.reconcile import reconcile_twin
+    rows = [("k", float(i)) for i in range(500)] + [("x", 1.0)]
+    df = spark.createDataFrame(rows, "key string, v double").repartition(4)
+    twin_rows = [(k, str(v)) for k, v in reversed(rows)]
+    twin = spark.createDataFrame(twin_rows, "key string, v string").repartition(3)
+    got = {r.column_name: r.mismatches for r in reconcile_twin(df, twin, "t").collect()}
+    assert got == {"key": 0, "v": 0}
+    changed = spark.createDataFrame([(k, str(v + 1000.0) if v == 7.0 else str(v)) for k, v in rows],
+                                    "key string, v string")
+    got = {r.column_name: r.mismatches for r in reconcile_twin(df, changed, "t").collect()}
+    assert got["key"] == 0 and got["v"] > 0
