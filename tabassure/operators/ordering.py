@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tabassure.session import cut_lineage
 
-_PID = "__pid"
-_MID = "__mid"
+_PID = "__scan_pid"
+_MID = "__scan_mid"
 
 
 def _ordering(order_cols: Sequence) -> list[Column]:
@@ -129,13 +129,13 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 # partition is scanned in order, and a small table with one row per partition
 # (its last row, its totals) stitches the partitions together.
 
-_POS = "__pos"
+_POS = "__scan_pos"
 
 
 def ordered(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence[str],
             partitions: int | None = None) -> DataFrame:
     """Range-partition on entity then order and tag each row with its
-    partition (``__pid``) and 0-based position in it (``__pos``)."""
+    partition (``__scan_pid``) and 0-based position in it (``__scan_pos``)."""
     ordering = [F.col(c).asc_nulls_last() for c in entity_cols] + _ordering(order_cols)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     r = (df.repartitionByRange(max(n, 1), *ordering).sortWithinPartitions(*ordering)
@@ -196,10 +196,10 @@ def position_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     """
     r = ordered(df, group_cols, order_cols, partitions)
     r = with_previous(r, group_cols, [])
-    r = global_running(r, F.lit(1), "__gp", how="sum")
-    r = global_running(r, F.when(~F.col("__same_entity"), F.col("__gp")), "__gs", how="max")
-    return drop_scan_columns(r.withColumn(name, (F.col("__gp") - F.col("__gs") + 1).cast("long"))
-                             .drop("__gp", "__gs"))
+    r = global_running(r, F.lit(1), "__scan_gp", how="sum")
+    r = global_running(r, F.when(~F.col("__same_entity"), F.col("__scan_gp")), "__scan_gs", how="max")
+    return drop_scan_columns(r.withColumn(name, (F.col("__scan_gp") - F.col("__scan_gs") + 1).cast("long"))
+                             .drop("__scan_gp", "__scan_gs"))
 
 
 def drop_scan_columns(df: DataFrame) -> DataFrame:

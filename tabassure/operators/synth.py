@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabassure.functions.guarded import seeded_uniform
-from tabassure.operators.ordering import sequence_rows
+from tabassure.operators.ordering import position_in_group, sequence_rows
 from tabassure.operators.windows import with_totals
 
 
@@ -170,20 +170,25 @@ def inject_offset(df: DataFrame, cols: Sequence[str], entity: str, n: int, offse
 def inject_stuck_runs(df: DataFrame, col: str, entity: str, order_by: Sequence[str], n: int, length: int,
                       seed: int, name: str = "stuck") -> DataFrame:
     """For ``min(n, entities)`` seeded entities, freeze one run of ``length``
-    consecutive rows (fewer if the entity has fewer) at the run's first value."""
-    chosen = choose_entities(df, entity, n, seed, "stuck").withColumn("__hit", F.lit(True))
-    w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    whole = Window.partitionBy(entity)
-    rows = df.join(F.broadcast(chosen), entity, "left").withColumn("__pos", F.row_number().over(w)) \
-        .withColumn("__n", F.count(F.lit(1)).over(whole))
+    consecutive rows (fewer if the entity has fewer) at the run's first value.
+
+    Positions come from an ordered scan, so a long history is split across
+    tasks; run starts and first values are tables of at most ``n`` rows.
+    """
+    chosen = choose_entities(df, entity, n, seed, "stuck")
+    rows = position_in_group(df, [entity], order_by, "__pos")
+    sizes = rows.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"))
+    # at most n entities are chosen
     span = F.greatest(F.col("__n") - F.lit(length) + 1, F.lit(1))
-    start = (F.floor(seeded_uniform(seed, "stuck_start", entity) * span) + 1).cast("long")
-    rows = rows.withColumn("__start", start)
+    starts = sizes.join(F.broadcast(chosen), entity, "inner").select(
+        entity, (F.floor(seeded_uniform(seed, "stuck_start", entity) * span) + 1).cast("long").alias("__start"))
+    firsts = rows.join(F.broadcast(starts), entity, "inner").where(F.col("__pos") == F.col("__start")) \
+        .select(entity, "__start", F.col(col).alias("__first"), F.lit(True).alias("__hit"))
+    out = rows.join(F.broadcast(firsts), entity, "left")
     in_run = F.coalesce(F.col("__hit"), F.lit(False)) & (F.col("__pos") >= F.col("__start")) & \
         (F.col("__pos") < F.col("__start") + F.lit(length))
-    rows = rows.withColumn("__first", F.max(F.when(F.col("__pos") == F.col("__start"), F.col(col))).over(whole))
-    return rows.select(*[F.when(in_run, F.col("__first")).otherwise(F.col(c)).alias(c) if c == col else F.col(c)
-                         for c in df.columns], in_run.alias(name))
+    return out.select(*[F.when(in_run, F.col("__first")).otherwise(F.col(c)).alias(c) if c == col else F.col(c)
+                        for c in df.columns], in_run.alias(name))
 
 
 def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_col: str, share: float,
@@ -196,30 +201,29 @@ def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_
     taken in key order until coverage reaches the target.  Each row learns the
     earliest run that covers it (existing nulls count as already covered), and
     an entity keeps the runs up to the one whose coverage first meets its
-    target, so the greedy process is computed with joins and windows only.
+    target, so the greedy process is computed with joins and aggregates only.
+    Every per-entity numbering is an ordered scan, so a long history is split
+    across tasks rather than sorted in one.
     """
-    w_ent = Window.partitionBy(entity)
-    w_ord = Window.partitionBy(entity).orderBy(F.col(order_col).asc_nulls_last())
-    rows = df.withColumn("__pos", F.row_number().over(w_ord)).withColumn("__n", F.count(F.lit(1)).over(w_ent))
     x = F.col(driver)
-    mean = F.avg(x).over(w_ent)
-    sd = F.greatest(F.coalesce(F.stddev_samp(x).over(w_ent), F.lit(0.5)), F.lit(0.5))
-    weight = F.exp(-(F.coalesce(x, mean) - mean) / sd)
+    stats = df.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"), F.avg(x).alias("__mean"),
+                                   F.greatest(F.coalesce(F.stddev_samp(x), F.lit(0.5)), F.lit(0.5)).alias("__sd"))
+    rows = position_in_group(df, [entity], [order_col], "__pos").join(stats, entity, "inner")
+    mean = F.col("__mean")
+    weight = F.exp(-(F.coalesce(x, mean) - mean) / F.col("__sd"))
     u = seeded_uniform(seed, "gap_start", entity, F.col("__pos"))
     length = (F.lit(min_len) + F.floor(seeded_uniform(seed, "gap_len", entity, F.col("__pos"))
                                        * F.lit(max_len - min_len + 1))).cast("long")
     cand = rows.select(entity, "__pos", "__n", (-F.log(u) / weight).alias("__key"), length.alias("__len")) \
         .where(F.col("__pos") + F.col("__len") - 1 <= F.col("__n"))
-    cand = cand.withColumn("__rank", F.row_number().over(
-        Window.partitionBy(entity).orderBy("__key", "__pos")).cast("long"))
+    cand = position_in_group(cand, [entity], ["__key", "__pos"], "__rank")
     cover = cand.select(entity, "__rank", F.explode(F.sequence(F.col("__pos"), F.col("__pos") + F.col("__len") - 1))
                         .alias("__pos")).groupBy(entity, "__pos").agg(F.min("__rank").alias("__first_rank"))
     marked = rows.join(cover, [entity, "__pos"], "left")
     already = F.col(col).isNull() | F.isnan(F.col(col))
     marked = marked.withColumn("__r", F.when(already, F.lit(0)).otherwise(F.col("__first_rank")))
     target = F.ceil(F.lit(share) * F.col("__n"))
-    order_r = Window.partitionBy(entity).orderBy(F.col("__r").asc_nulls_last(), "__pos")
-    marked = marked.withColumn("__i", F.row_number().over(order_r)).withColumn("__target", target)
+    marked = position_in_group(marked, [entity], ["__r", "__pos"], "__i").withColumn("__target", target)
     cut = marked.groupBy(entity).agg(F.coalesce(F.max(F.when(F.col("__i") == F.col("__target"), F.col("__r"))),
                                                 F.max("__r")).alias("__cut"))
     out = marked.join(cut, entity, "left")

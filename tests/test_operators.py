@@ -167,3 +167,27 @@ def test_reconcile_pairs_repeated_keys_in_order(spark):
                                     "key string, v string")
     got = {r.column_name: r.mismatches for r in reconcile_twin(df, changed, "t").collect()}
     assert got["key"] == 0 and got["v"] > 0
+
+
+def test_stuck_runs_on_a_hot_entity(spark):
+    """Each chosen entity gets one run of consecutive rows frozen at the run's
+    first original value; every other row is unchanged."""
+    import random
+
+    from tabassure.operators.synth import inject_stuck_runs
+    rnd = random.Random(3)
+    rows = [(e, d, float(rnd.randint(0, 100))) for e, n in (("hot", 3000), ("b", 3), ("c", 40)) for d in range(n)]
+    df = spark.createDataFrame(rows, "e string, d int, v double").repartition(7)
+    out = inject_stuck_runs(df, "v", "e", ["d"], 3, 25, seed=9).collect()
+    orig = {(e, d): v for e, d, v in rows}
+    assert len(out) == len(rows)
+    by_entity = {}
+    for r in out:
+        by_entity.setdefault(r.e, []).append(r)
+    for e, rs in by_entity.items():
+        rs.sort(key=lambda r: r.d)
+        stuck = [r.d for r in rs if r.stuck]
+        assert len(stuck) == min(25, len(rs))
+        assert stuck == list(range(stuck[0], stuck[0] + len(stuck)))
+        assert all(r.v == orig[(e, stuck[0])] for r in rs if r.stuck)
+        assert all(r.v == orig[(e, r.d)] for r in rs if not r.stuck)
