@@ -285,3 +285,22 @@ def share_of_total(df: DataFrame, group: str, measure: str, k: int) -> DataFrame
     top = top_k(per, [F.col(measure).desc_nulls_last(), F.col(group).asc()], k)
     return with_totals(top, total).select(
         "rank", group, measure, F.try_divide(F.lit(100.0) * F.col(measure), F.col("__total")).alias("pct_of_total"))
+
+
+def settlement_lag(df: DataFrame, period_start: str, period_end: str, fetched_at: str, actual: str) -> DataFrame:
+    """Per period: how many fetches returned it, the first fetch, the first
+    fetch that carried an actual, and the hours from the period's end to that
+    fetch (null while unsettled).  One aggregate per period, combined map-side."""
+    has_actual = F.col(actual).isNotNull()
+    per = df.where(F.col(period_start).isNotNull()).groupBy(period_start).agg(
+        F.min(period_end).alias(period_end),
+        F.count(F.lit(1)).cast("long").alias("fetches"),
+        F.min(fetched_at).alias("first_fetched_at"),
+        F.min(F.when(has_actual, F.col(fetched_at))).alias("first_actual_at"),
+        F.count_if(has_actual).cast("long").alias("fetches_with_actual"))
+    def micros(c):
+        return F.unix_micros(F.col(c).cast("timestamp"))
+    lag = (micros("first_actual_at") - micros(period_end)) / F.lit(3600e6)
+    return per.select(period_start, period_end, "fetches", "fetches_with_actual", "first_fetched_at",
+                      "first_actual_at", F.col("first_actual_at").isNotNull().alias("settled"),
+                      lag.alias("settlement_lag_hours"))

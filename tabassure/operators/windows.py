@@ -191,3 +191,25 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.  The one-row side
     is broadcast; its size is fixed, whatever the input size."""
     return df.join(F.broadcast(totals), how="inner", on=F.lit(True))
+
+
+def date_gaps(df: DataFrame, entity_cols: Sequence[str], date_col: str) -> DataFrame:
+    """Calendar days missing inside each entity's span of dates.
+
+    Returns ``entity_cols, first_date, last_date, reading_days`` (distinct
+    dates), ``missing_days`` (days in the span with no row), ``gap_count`` and
+    ``longest_gap_days``.  Rows are reduced to distinct (entity, date) pairs,
+    then an ordered scan finds each date's predecessor, so a long history is
+    split across tasks instead of sorted in one.
+    """
+    entity_cols = list(entity_cols)
+    days = df.select(*entity_cols, date_col).where(F.col(date_col).isNotNull()).distinct()
+    r = with_previous(ordered(days, entity_cols, [date_col]), entity_cols, [date_col])
+    gap = F.when(F.col("__same_entity"), F.datediff(F.col(date_col), F.col(f"__prev_{date_col}")) - 1)
+    scanned = drop_scan_columns(r.withColumn("__gap", gap))
+    return scanned.groupBy(*entity_cols).agg(
+        F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
+        F.count(F.lit(1)).cast("long").alias("reading_days"),
+        F.coalesce(F.sum("__gap"), F.lit(0)).cast("long").alias("missing_days"),
+        F.count_if(F.col("__gap") > 0).cast("long").alias("gap_count"),
+        F.coalesce(F.max("__gap"), F.lit(0)).cast("long").alias("longest_gap_days"))

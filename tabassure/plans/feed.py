@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.operators.aggregates import forecast_error, hourly_profile, period_completeness
+from tabassure.operators.aggregates import forecast_error, hourly_profile, period_completeness, settlement_lag
 from tabassure.session import fresh_path
 from tabassure.sources.feed import check_json_shape, flatten_feed
 from tabassure.sources.tables import table
@@ -62,6 +62,12 @@ def feed_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return hourly_profile(_rows(spark, root), "period_start", "actual")
 
 
+def feed_settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per half-hour period, hours from its end until the first fetch that
+    carried its actual intensity, with how often it was fetched."""
+    return settlement_lag(_rows(spark, root), "period_start", "period_end", "fetched_at", "actual")
+
+
 def latest_per_period(rows: DataFrame) -> DataFrame:
     """For each period, the values of the latest fetch (by fetched_at, then fetch_id)."""
     order = F.struct(F.col("fetched_at"), F.col("fetch_id"))

@@ -55,3 +55,14 @@ SELECT period_start::DATE AS day, 48 AS expected_periods, count(DISTINCT period_
        avg(forecast - actual) AS bias, avg(abs(forecast - actual)) AS mae
 FROM l GROUP BY 1
 """
+
+FEED_SETTLEMENT_LAG = "WITH " + _ROWS + """
+SELECT period_start, min(period_end) AS period_end, count(*) AS fetches,
+       count(*) FILTER (WHERE actual IS NOT NULL) AS fetches_with_actual,
+       min(fetched_at) AS first_fetched_at,
+       min(fetched_at) FILTER (WHERE actual IS NOT NULL) AS first_actual_at,
+       min(fetched_at) FILTER (WHERE actual IS NOT NULL) IS NOT NULL AS settled,
+       (epoch(min(fetched_at) FILTER (WHERE actual IS NOT NULL)) - epoch(min(period_end))) / 3600.0
+         AS settlement_lag_hours
+FROM rows WHERE period_start IS NOT NULL GROUP BY period_start
+"""

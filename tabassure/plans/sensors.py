@@ -16,7 +16,7 @@ from tabassure.operators import defects as D
 from tabassure.operators.aggregates import dedupe_impact, entity_summary
 from tabassure.operators.joins import join_cardinality as _join_cardinality
 from tabassure.operators.topk import top_exceedances
-from tabassure.operators.windows import dedupe_first, flat_runs, lookup_first, null_runs, peer_deviation
+from tabassure.operators.windows import date_gaps, dedupe_first, flat_runs, lookup_first, null_runs, peer_deviation
 from tabassure.sources.tables import table
 
 STATION_KEY = ["station_id", "observation_date"]
@@ -69,6 +69,12 @@ def station_flat_runs(spark: SparkSession, root: str) -> DataFrame:
     return flat_runs(stations(spark, root), "temp_max_c", ["station_id"], RUN_ORDER, date_col="observation_date")
 
 
+def station_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, calendar days with no reading between its first and last
+    reading: how many, in how many gaps, and the longest gap."""
+    return date_gaps(stations(spark, root), ["station_id"], "observation_date")
+
+
 def defect_station_offset_spread(spark: SparkSession, root: str) -> DataFrame:
     """Station mean maxima within a county must spread by at least 2 degrees."""
     ok = stations(spark, root).where(F.col("quality_flag") == "ok")

@@ -128,3 +128,14 @@ SELECT (SELECT count(*) FROM field_observations) AS child_rows,
        (SELECT count(*) FROM field_observations) - mc AS unmatched_child_rows
 FROM m
 """
+
+STATION_GAP_DAYS = """
+WITH d AS (SELECT DISTINCT station_id, observation_date FROM station_readings WHERE observation_date IS NOT NULL),
+g AS (SELECT station_id, observation_date,
+             observation_date - lag(observation_date) OVER (PARTITION BY station_id ORDER BY observation_date) - 1 AS gap
+      FROM d)
+SELECT station_id, min(observation_date) AS first_date, max(observation_date) AS last_date,
+       count(*) AS reading_days, coalesce(sum(gap), 0) AS missing_days,
+       count(*) FILTER (WHERE gap > 0) AS gap_count, coalesce(max(gap), 0) AS longest_gap_days
+FROM g GROUP BY station_id
+"""

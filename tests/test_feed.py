@@ -9,6 +9,7 @@ CASES = [
     (feed.feed_forecast_error, feed_sql.FEED_FORECAST_ERROR),
     (feed.feed_hourly_profile, feed_sql.FEED_HOURLY_PROFILE),
     (feed.monitor_intensity_feed_batch, feed_sql.MONITOR_INTENSITY_FEED),
+    (feed.feed_settlement_lag, feed_sql.FEED_SETTLEMENT_LAG),
 ]
 
 

@@ -191,3 +191,22 @@ def test_stuck_runs_on_a_hot_entity(spark):
         assert stuck == list(range(stuck[0], stuck[0] + len(stuck)))
         assert all(r.v == orig[(e, stuck[0])] for r in rs if r.stuck)
         assert all(r.v == orig[(e, r.d)] for r in rs if not r.stuck)
+
+
+def test_date_gaps_with_repeats_nulls_and_a_hot_entity(spark):
+    from datetime import date, timedelta
+
+    from tabassure.operators.windows import date_gaps
+    base = date(2025, 1, 1)
+    hot_days = [d for d in range(2000) if d % 97 not in (3, 4, 5) and d != 1500]
+    rows = [("hot", base + timedelta(days=d)) for d in hot_days]
+    rows += [("hot", base)] * 5 + [("hot", None), ("one", base), ("two", base), ("two", base + timedelta(days=3))]
+    df = spark.createDataFrame(rows, "e string, d date").repartition(6)
+    got = {r.e: (r.first_date, r.last_date, r.reading_days, r.missing_days, r.gap_count, r.longest_gap_days)
+           for r in date_gaps(df, ["e"], "d").collect()}
+    want = {}
+    for e in ("hot", "one", "two"):
+        ds = sorted({d for ee, d in rows if ee == e and d is not None})
+        gaps = [(b - a).days - 1 for a, b in zip(ds, ds[1:])]
+        want[e] = (ds[0], ds[-1], len(ds), sum(gaps), sum(1 for g in gaps if g > 0), max(gaps, default=0))
+    assert got == want

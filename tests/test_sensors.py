@@ -18,6 +18,7 @@ CASES = [
     (sensors.ndvi_null_runs, sensors_sql.NDVI_NULL_RUNS),
     (sensors.defect_ndvi_null_rate, sensors_sql.DEFECT_NDVI_NULL_RATE),
     (sensors.join_cardinality, sensors_sql.JOIN_CARDINALITY),
+    (sensors.station_gap_days, sensors_sql.STATION_GAP_DAYS),
 ]
 
 
