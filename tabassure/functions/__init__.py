@@ -4,6 +4,9 @@ scalar features."""
 from tabassure.functions.guarded import (
     adjusted_skew,
     money_sum,
+    money_total,
+    money_units,
+    money_value,
     nan_to_null,
     null_safe_key,
     safe_corr,
@@ -11,5 +14,5 @@ from tabassure.functions.guarded import (
     seeded_uniform,
 )
 
-__all__ = ["adjusted_skew", "money_sum", "nan_to_null", "null_safe_key", "safe_corr",
+__all__ = ["adjusted_skew", "money_sum", "money_total", "money_units", "money_value", "nan_to_null", "null_safe_key", "safe_corr",
            "safe_div", "seeded_uniform"]

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-# Money is summed as a wide decimal so that the result does not depend on the
-# order in which partitions are merged.
-MONEY = DecimalType(38, 10)
+# Money is summed in whole micro-units (a millionth of the currency unit) held
+# as a decimal of at most 18 digits.  Spark adds such decimals as longs and
+# widens a total only when it outgrows one, so a sum is exact and does not
+# depend on the order partitions are merged in, at a fraction of the cost of
+# adding wide decimals.  Values with more than six decimals are rounded to the
+# nearest micro-unit before they are summed.
+MICRO_UNITS = 1_000_000
 
 
 def col(c) -> Column:
@@ -30,9 +33,24 @@ def safe_div(num, den) -> Column:
     return F.try_divide(col(num), col(den))
 
 
+def money_units(c) -> Column:
+    """A money value as whole micro-units, ``DECIMAL(18,0)``; null stays null."""
+    return F.rint(col(c) * F.lit(float(MICRO_UNITS))).cast("long").cast("decimal(18,0)")
+
+
+def money_value(units) -> Column:
+    """A total of micro-units back in currency units, as an exact decimal."""
+    return col(units) / F.lit(MICRO_UNITS)
+
+
+def money_total(c) -> Column:
+    """Exact, order-independent sum of a double money column, as a decimal."""
+    return money_value(F.sum(money_units(c)))
+
+
 def money_sum(c) -> Column:
     """Exact, order-independent sum of a double money column, returned as double."""
-    return F.sum(col(c).cast(MONEY)).cast("double")
+    return money_total(c).cast("double")
 
 
 def safe_corr(x, y) -> Column:

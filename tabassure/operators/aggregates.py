@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabassure.functions.guarded import money_sum, safe_corr
+from tabassure.functions.guarded import money_sum, money_total, money_units, money_value, safe_corr
 from tabassure.operators.ordering import exact_quantiles
 from tabassure.operators.windows import dedupe_first, month_index, with_totals
 
@@ -22,7 +22,7 @@ def grain_summary(df: DataFrame, entity: str, time: str, measure: str | None = N
     """Rows, distinct entities and periods, their product, excess rows over the
     (entity, period) grain, time span and measure total (2 dp)."""
     pairs = df.groupBy(entity, time).agg(F.count(F.lit(1)).alias("__n"),
-                                         *( [F.sum(F.col(measure).cast("decimal(38,10)")).alias("__m")]
+                                         *( [F.sum(money_units(measure)).alias("__m")]
                                             if measure else []))
     stats = pairs.agg(
         F.sum("__n").cast("long").alias("rows"),
@@ -30,7 +30,7 @@ def grain_summary(df: DataFrame, entity: str, time: str, measure: str | None = N
         F.count_distinct(time).cast("long").alias("periods"),
         F.count(F.lit(1)).cast("long").alias("__pairs"),
         F.min(time).alias("first_date"), F.max(time).alias("last_date"),
-        *([F.round(F.sum("__m"), 2).cast("double").alias("total")] if measure else []))
+        *([F.round(money_value(F.sum("__m")), 2).cast("double").alias("total")] if measure else []))
     return stats.select(
         "rows", "entities", "periods",
         (F.col("entities") * F.col("periods")).cast("long").alias("expected_rows"),
@@ -54,12 +54,12 @@ def unallocated_share(df: DataFrame, owner: str, sentinel: str, entity: str, cos
     is_s = F.col(owner) == F.lit(sentinel)
     per = df.groupBy(entity).agg(
         F.max(F.when(is_s, 1).otherwise(0)).alias("__u"),
-        F.sum(F.col(cost).cast("decimal(38,10)")).alias("__c"),
-        F.sum(F.when(is_s, F.col(cost).cast("decimal(38,10)"))).alias("__uc"))
+        F.sum(money_units(cost)).alias("__c"),
+        F.sum(money_units(F.when(is_s, F.col(cost)))).alias("__uc"))
     out = per.agg(F.sum("__u").cast("long").alias("unallocated_workloads"),
                   F.count(F.lit(1)).cast("long").alias("all_workloads"),
-                  F.coalesce(F.sum("__uc"), F.lit(0)).alias("__ucost"),
-                  F.coalesce(F.sum("__c"), F.lit(0)).alias("__tcost"))
+                  F.coalesce(money_value(F.sum("__uc")), F.lit(0)).alias("__ucost"),
+                  F.coalesce(money_value(F.sum("__c")), F.lit(0)).alias("__tcost"))
     return out.select(
         "unallocated_workloads", "all_workloads",
         F.try_divide(F.col("unallocated_workloads").cast("double"), F.col("all_workloads")).alias("workload_share"),
@@ -111,7 +111,7 @@ def chargeback(df: DataFrame, owner: str, date: str, service: str, entity: str,
     per = (df.where(F.col(cost).isNotNull())
            .groupBy(F.col(owner).alias("business_unit"), month.alias("month"), F.col(service).alias("service"))
            .agg(F.count_distinct(entity).cast("long").alias("workload_count"),
-                F.sum(F.col(cost).cast("decimal(38,10)")).alias("__cost")))
+                money_total(cost).alias("__cost")))
     unit_month = Window.partitionBy("business_unit", "month")
     prior_w = Window.partitionBy("business_unit", "service").orderBy(month_index("month")).rangeBetween(-1, -1)
     with_context = per.select("*", F.sum("__cost").over(unit_month).alias("__total"),

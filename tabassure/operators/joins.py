@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabassure.functions.guarded import money_sum
+from tabassure.functions.guarded import money_sum, money_total
 from tabassure.operators.windows import with_totals
 
 
@@ -127,8 +127,8 @@ def reconcile_totals(detail: DataFrame, rollup: DataFrame, detail_measure: str,
     """
     keys = list(keys)
     d = detail.where(F.col(detail_measure).isNotNull()).groupBy(*keys).agg(
-        F.sum(F.col(detail_measure).cast("decimal(38,10)")).alias("__d"))
-    r = rollup.groupBy(*keys).agg(F.sum(F.col(rollup_measure).cast("decimal(38,10)")).alias("__r"),
+        money_total(detail_measure).alias("__d"))
+    r = rollup.groupBy(*keys).agg(money_total(rollup_measure).alias("__r"),
                                   F.count(F.lit(1)).alias("__rows"))
     d = d.withColumn("__in_d", F.lit(True))
     r = r.withColumn("__in_r", F.lit(True))

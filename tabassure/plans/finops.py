@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabassure.functions.guarded import money_sum
+from tabassure.functions.guarded import money_sum, money_total
 from tabassure.functions.scalar import calendar_features
 from tabassure.operators import aggregates as agg
 from tabassure.operators import joins
@@ -60,7 +60,7 @@ def chargeback_month_over_month(spark: SparkSession, root: str) -> DataFrame:
     """Per business unit, percent change of monthly cost from the previous calendar month."""
     u = usage(spark, root).where(F.col("cost_gbp").isNotNull())
     monthly = u.groupBy("business_unit", F.trunc("usage_date", "month").alias("month")).agg(
-        F.sum(F.col("cost_gbp").cast("decimal(38,10)")).alias("__c"))
+        money_total("cost_gbp").alias("__c"))
     w = Window.partitionBy("business_unit").orderBy(month_index("month")).rangeBetween(-1, -1)
     prior = F.first("__c").over(w).cast("double")
     c = F.col("__c").cast("double")
@@ -138,7 +138,7 @@ def usage_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     band = band.otherwise(F.lit("over_120"))
     per = u.groupBy("business_unit", band.alias("lateness_band")).agg(
         F.count(F.lit(1)).cast("long").alias("records"),
-        F.sum(F.col("cost_gbp").cast("decimal(38,10)")).alias("__cost"),
+        money_total("cost_gbp").alias("__cost"),
         F.count_if(F.to_date("loaded_at") > F.last_day("usage_date")).cast("long").alias("after_month_close"))
     unit_total = F.sum("__cost").over(Window.partitionBy("business_unit"))
     return per.select("business_unit", "lateness_band", "records",

@@ -210,3 +210,15 @@ def test_date_gaps_with_repeats_nulls_and_a_hot_entity(spark):
         gaps = [(b - a).days - 1 for a, b in zip(ds, ds[1:])]
         want[e] = (ds[0], ds[-1], len(ds), sum(gaps), sum(1 for g in gaps if g > 0), max(gaps, default=0))
     assert got == want
+
+
+def test_money_total_is_exact_and_widens_past_a_long(spark):
+    from decimal import Decimal
+
+    from tabassure.functions.guarded import money_total
+    rows = [(0.1,)] * 10 + [(None,), (-0.3,), (2.675,)]
+    got = spark.createDataFrame(rows, "c double").repartition(4).agg(money_total("c").alias("t")).first().t
+    assert got == Decimal("3.375")
+    big = [(5.0e11,)] * 3 + [(0.01,)]
+    got = spark.createDataFrame(big, "c double").repartition(3).agg(money_total("c").alias("t")).first().t
+    assert got == Decimal("1500000000000.01")
