@@ -1,11 +1,16 @@
 """Keep a keyed table current from a stream of micro-batches.
 
-Each micro-batch is folded into the previous committed version of the table
-(``merge(previous, batch)``) inside ``foreachBatch``.  The new version is
+The table is stored by partition (a month or a day of its rows).  Each
+micro-batch is folded, inside ``foreachBatch``, into the committed rows of only
+the partitions it touches (``merge(previous, batch)``).  Those partitions are
 written to ``<table>/v=<batch id>`` and only then recorded in
-``<table>/commits``.  A restarted query replays the batch after the last one
-its checkpoint committed; the replay reads the same previous version and
-overwrites the same folder, so no row is counted twice.
+``<table>/commits`` as (version, partition) rows.  A partition is read from the
+last version that wrote it, so a batch's work grows with the partitions it
+touches, not with the whole history.
+
+A restarted query replays the batch after the last one its checkpoint
+committed; the replay reads the versions before its own and overwrites its own
+folder, so no row is counted twice.
 """
 
 from __future__ import annotations
@@ -13,55 +18,97 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PART = "__part"
+# The folder Spark writes rows with a null partition value to.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class VersionedTable:
-    """A Parquet table kept as numbered versions below ``path``."""
+    """A Parquet table whose partitions are each kept as the version folder of
+    the batch that last wrote them.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``part`` computes a row's partition; its text must be usable as a folder
+    name unescaped, as dates and numbers are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: Column):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.part = part.cast("string")
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long").option("recursiveFileLookup", "true") \
+            return self.spark.read.schema("version long, part string").option("recursiveFileLookup", "true") \
                 .json(f"{self.path}/commits")
         except AnalysisException:
             return None
 
-    def latest_version(self, before: int | None = None) -> int | None:
+    def versions(self, before: int | None = None) -> dict:
+        """For each partition, the latest version before ``before`` that wrote
+        it.  One row per partition reaches the driver."""
         commits = self._commits()
         if commits is None:
-            return None
+            return {}
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).collect()[0]
-        return row.v
+        return {r.part: r.v for r in commits.groupBy("part").agg(F.max("version").alias("v")).collect()}
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+    def latest_version(self, before: int | None = None) -> int | None:
+        return max(self.versions(before).values(), default=None)
+
+    def parts_of(self, df: DataFrame) -> list:
+        """The partitions that the rows of ``df`` fall in."""
+        return [r.p for r in df.select(self.part.alias("p")).distinct().collect()]
+
+    def read(self, parts=None, before: int | None = None) -> DataFrame | None:
+        """The current rows of ``parts`` (all when None) as of ``before``."""
+        by_version: dict = {}
+        for p, v in self.versions(before).items():
+            if parts is None or p in parts:
+                by_version.setdefault(v, []).append(p)
+        frames = []
+        for v, ps in sorted(by_version.items()):
+            base = f"{self.path}/v={v}"
+            paths = [f"{base}/{PART}={NULL_PART if p is None else p}" for p in ps]
+            frames.append(self.spark.read.option("basePath", base).parquet(*paths).drop(PART))
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def read_latest(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.read(v)
+        return self.read()
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite") \
-            .json(f"{self.path}/commits/{version}")
+    def commit(self, df: DataFrame, version: int, parts) -> None:
+        """Write the rows of ``parts`` as ``version``, then record them."""
+        df.withColumn(PART, self.part).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version, p) for p in parts], "version long, part string").coalesce(1) \
+            .write.mode("overwrite").json(f"{self.path}/commits/{version}")
 
 
 def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
     """Run ``stream`` to the end of the data available now, folding each batch
-    into ``table``, and return the table's final version."""
+    into the partitions of ``table`` it touches, and return the table's
+    current rows.  ``merge`` must keep every row in its own partition and
+    keep the rows of a partition that had any."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous_version = table.latest_version(before=batch_id)
-        previous = None if previous_version is None else table.read(previous_version)
-        table.commit(merge(previous, batch), batch_id)
+        batch = batch.persist()
+        parts = table.parts_of(batch)
+        if parts:
+            previous = table.read(set(parts), before=batch_id)
+            merged = merge(previous, batch).persist()
+            # only partitions that hold rows are recorded, so every recorded
+            # partition has a folder to read
+            table.commit(merged, batch_id, table.parts_of(merged))
+            merged.unpersist()
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

@@ -3,7 +3,8 @@
 The state of each job is the smallest table that still answers it exactly
 (one row per period, per station-day, or per unit-month-service-workload), so
 the final answer equals the batch job over the whole table whatever the
-arrival order, and records however late still count.
+arrival order, and records however late still count.  The state is kept by
+day or month, and a micro-batch rewrites only the days or months it touches.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def monitor_intensity_feed_at(spark: SparkSession, root: str, state_dir: str) ->
                                                   if previous is not None else batch))
 
     prepared = rows.select("fetch_id", "fetched_at", "period_start", "forecast", "actual")
-    table = VersionedTable(spark, f"{state_dir}/state")
+    table = VersionedTable(spark, f"{state_dir}/state", F.to_date("period_start"))
     latest = fold_stream(prepared, table, f"{state_dir}/checkpoint", merge)
     return feed_plan.daily_monitor(latest)
 
@@ -94,7 +95,7 @@ def stream_chargeback_monthly_at(spark: SparkSession, root: str, state_dir: str)
     def merge(previous, batch):
         return _chargeback_state(_union(previous, _chargeback_state(batch)))
 
-    table = VersionedTable(spark, f"{state_dir}/state")
+    table = VersionedTable(spark, f"{state_dir}/state", F.col("month"))
     state = fold_stream(rows, table, f"{state_dir}/checkpoint", merge)
     return chargeback_from_state(state)
 
@@ -129,7 +130,7 @@ def stream_station_quality_at(spark: SparkSession, root: str, state_dir: str) ->
     def merge(previous, batch):
         return _station_day(_union(previous, _station_day(batch)))
 
-    table = VersionedTable(spark, f"{state_dir}/state")
+    table = VersionedTable(spark, f"{state_dir}/state", F.trunc("observation_date", "month"))
     state = fold_stream(rows, table, f"{state_dir}/checkpoint", merge)
     return station_quality_from_state(state)
 

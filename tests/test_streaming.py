@@ -29,15 +29,20 @@ def test_restart_from_checkpoint_counts_nothing_twice(spark, root, tmp_path):
 
 
 def test_fold_replay_is_idempotent(spark, tmp_path):
+    from pyspark.sql import functions as F
+
     from tabassure.streaming.fold import VersionedTable
-    t = VersionedTable(spark, str(tmp_path / "t"))
+    t = VersionedTable(spark, str(tmp_path / "t"), F.col("k"))
     assert t.latest_version() is None
-    df = spark.createDataFrame([(1, 2)], "k int, v int")
-    t.commit(df, 0)
-    t.commit(df.union(df), 1)
-    t.commit(df.union(df), 1)
+    df = spark.createDataFrame([(1, 2), (2, 5), (None, 7)], "k int, v int")
+    t.commit(df, 0, t.parts_of(df))
+    one = df.where("k = 1")
+    t.commit(one.union(one), 1, ["1"])
+    t.commit(one.union(one), 1, ["1"])
     assert t.latest_version() == 1 and t.latest_version(before=1) == 0
-    assert t.read_latest().count() == 2
+    assert t.versions() == {"1": 1, "2": 0, None: 0}
+    assert sorted(((r.k or 0), r.v) for r in t.read_latest().collect()) == [(0, 7), (1, 2), (1, 2), (2, 5)]
+    assert sorted((r.k, r.v) for r in t.read({"1"}, before=1).collect()) == [(1, 2)]
 
 
 def test_merge_resumes_and_equals_one_batch(spark, root, tmp_path):
@@ -51,3 +56,40 @@ def test_merge_resumes_and_equals_one_batch(spark, root, tmp_path):
     assert final.count() == final.select("record_id").distinct().count()
     again = merge_usage_records_into(spark, usage, target)
     _same(again, whole)
+
+
+def _split_by_dates(spark, root, name, date_col, out_root, cuts):
+    """Write ``name`` as several files whose date ranges overlap, one file per
+    range, so a stream reads it in several batches."""
+    import os
+
+    from pyspark.sql import functions as F
+    df = spark.read.parquet(f"{root}/{name}.parquet")
+    folder = os.path.join(out_root, f"{name}.parquet")
+    bounds = list(zip(["0001-01-01", *[c[0] for c in cuts]], [*[c[1] for c in cuts], "9999-12-31"]))
+    taken = None
+    for i, (lo, hi) in enumerate(bounds):
+        part = df.where(F.col(date_col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+        if taken is not None:
+            part = part.exceptAll(taken)
+        taken = part if taken is None else taken.unionByName(part)
+        part.coalesce(1).write.parquet(os.path.join(out_root, f"_tmp_{name}_{i}"))
+        src = [f for f in os.listdir(os.path.join(out_root, f"_tmp_{name}_{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.replace(os.path.join(out_root, f"_tmp_{name}_{i}", src), os.path.join(folder, f"part-{i}.parquet"))
+    return out_root
+
+
+def test_streams_over_several_batches_equal_batch_jobs(spark, root, tmp_path):
+    from tabassure.streaming.fold import VersionedTable
+    from pyspark.sql import functions as F
+    cuts = [("2024-03-01", "2024-08-31"), ("2024-06-01", "2025-02-28")]
+    tables = _split_by_dates(spark, root, "station_readings", "observation_date", str(tmp_path / "tables"), cuts)
+    state = str(tmp_path / "sq")
+    _same(jobs.stream_station_quality_at(spark, tables, state), jobs.station_quality_batch(spark, tables))
+    versions = VersionedTable(spark, f"{state}/state", F.lit(None)).versions()
+    # months before the first cut were written by the first batch only
+    assert len(set(versions.values())) == 3 and versions["2023-01-01"] == 0
+    _split_by_dates(spark, root, "usage_records", "usage_date", str(tmp_path / "tables"), cuts)
+    _same(jobs.stream_chargeback_monthly_at(spark, tables, str(tmp_path / "cb")),
+          finops.chargeback_monthly(spark, tables))
