@@ -92,7 +92,7 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def _run_ids(df: DataFrame, value_col: str, partition_by: Sequence[str], order_by: Sequence[str],
-             name: str = "__run", keep_position: bool = False) -> DataFrame:
+             name: str = "__run", keep_position: bool = False, number_runs: bool = True) -> DataFrame:
     """Number runs of equal consecutive values within each entity; each null
     is a run of its own.  Run numbers increase along the scan order, so a run
     is identified by (entity, number).  Uses an ordered scan that splits a
@@ -100,7 +100,9 @@ def _run_ids(df: DataFrame, value_col: str, partition_by: Sequence[str], order_b
     r = with_previous(ordered(df, partition_by, order_by), partition_by, [value_col])
     v, prev = F.col(value_col), F.col(f"__prev_{value_col}")
     change = ~F.col("__same_entity") | v.isNull() | prev.isNull() | (v != prev)
-    r = global_running(r.withColumn("__chg", F.when(change, 1).otherwise(0)), "__chg", name)
+    r = r.withColumn("__chg", F.when(change, 1).otherwise(0))
+    if number_runs:
+        r = global_running(r, "__chg", name)
     if keep_position:
         r = global_running(r, F.lit(1), "__gpos")
         r = global_running(r, F.when(F.col("__chg") == 1, F.col("__gpos")), "__run_start", how="max")
@@ -146,9 +148,9 @@ def consecutive_at_level(df: DataFrame, value_col: str, partition_by: Sequence[s
                          order_by: Sequence[str], name: str = "consecutive_days_at_level") -> DataFrame:
     """Position of each row within its current run of equal values, restarting
     at 1 when the value changes; a null starts a new run."""
-    runs = _run_ids(df, value_col, partition_by, order_by, keep_position=True)
+    runs = _run_ids(df, value_col, partition_by, order_by, keep_position=True, number_runs=False)
     return runs.withColumn(name, (F.col("__gpos") - F.col("__run_start") + 1).cast("long")) \
-        .drop("__run", "__gpos", "__run_start")
+        .drop("__gpos", "__run_start")
 
 
 def peer_deviation(df: DataFrame, value_col: str, entity: str, peer_group: str) -> DataFrame:
