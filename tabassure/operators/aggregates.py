@@ -304,3 +304,43 @@ def settlement_lag(df: DataFrame, period_start: str, period_end: str, fetched_at
     return per.select(period_start, period_end, "fetches", "fetches_with_actual", "first_fetched_at",
                       "first_actual_at", F.col("first_actual_at").isNotNull().alias("settled"),
                       lag.alias("settlement_lag_hours"))
+
+
+def reduction_impact(df: DataFrame, owner: str, selected, cost: str, reduction: float) -> DataFrame:
+    """Per owner: all spend, spend on the rows ``selected`` picks, its share,
+    and what cutting that spend by ``reduction`` saves, also as a share of the
+    owner's spend.  One aggregate per owner, combined map-side."""
+    per = df.groupBy(owner).agg(
+        F.coalesce(money_total(cost), F.lit(0)).alias("__t"),
+        F.coalesce(money_total(F.when(selected, F.col(cost))), F.lit(0)).alias("__s"))
+    t, s = F.col("__t").cast("double"), F.col("__s").cast("double")
+    return per.select(
+        owner, F.round(F.col("__t"), 2).cast("double").alias("total_cost_gbp"),
+        F.round(F.col("__s"), 2).cast("double").alias("selected_cost_gbp"),
+        F.round(F.try_divide(F.lit(100.0) * s, t), 2).alias("selected_share_pct"),
+        F.round(F.col("__s") * F.lit(reduction), 2).cast("double").alias("saving_gbp"),
+        F.round(F.try_divide(F.lit(100.0 * reduction) * s, t), 2).alias("saving_pct_of_total"),
+        (F.col("__s") > 0).alias("affected"))
+
+
+def month_end_peaks(df: DataFrame, group: str, date: str, cost: str, days: int = 3) -> DataFrame:
+    """Per group: mean daily cost on the last ``days`` calendar days of each
+    month against other days with cost, their ratio, and the month-end excess
+    (month-end days times the difference of the means), which is what
+    smoothing month-end work to an ordinary day would be worth.
+
+    Costs are summed per (group, day) first, so the comparison runs over one
+    row per day."""
+    daily = df.where(F.col(date).isNotNull() & F.col(cost).isNotNull()).groupBy(group, date).agg(
+        money_total(cost).cast("double").alias("__c"))
+    month_end = F.datediff(F.last_day(F.col(date)), F.col(date)) < F.lit(days)
+    per = daily.groupBy(group).agg(
+        F.count_if(month_end).cast("long").alias("month_end_days"),
+        F.count_if(~month_end).cast("long").alias("other_days"),
+        F.avg(F.when(month_end, F.col("__c"))).alias("__me"),
+        F.avg(F.when(~month_end, F.col("__c"))).alias("__ot"))
+    return per.select(
+        group, "month_end_days", "other_days",
+        F.round("__me", 2).alias("mean_daily_cost_month_end"), F.round("__ot", 2).alias("mean_daily_cost_other"),
+        F.round(F.try_divide(F.col("__me"), F.col("__ot")), 4).alias("peak_ratio"),
+        F.round((F.col("__me") - F.col("__ot")) * F.col("month_end_days"), 2).alias("month_end_excess_gbp"))

@@ -146,3 +146,25 @@ def usage_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
                       F.round(F.try_divide(F.lit(100.0) * F.col("__cost").cast("double"),
                                            unit_total.cast("double")), 2).alias("share_of_unit_cost_pct"),
                       "after_month_close")
+
+
+# Platforms whose name starts with this are the mainframe estate.
+MAINFRAME_PREFIX = "mainframe"
+MAINFRAME_REDUCTION = 0.10
+MONTH_END_DAYS = 3
+
+
+def mainframe_reduction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Which business units a 10% cut in mainframe spend would affect, and by
+    how much of each unit's spend."""
+    out = agg.reduction_impact(usage(spark, root), "business_unit",
+                               F.col("platform").startswith(MAINFRAME_PREFIX), "cost_gbp", MAINFRAME_REDUCTION)
+    return out.withColumnsRenamed({"selected_cost_gbp": "mainframe_cost_gbp",
+                                   "selected_share_pct": "mainframe_share_pct",
+                                   "saving_pct_of_total": "saving_pct_of_unit_cost"})
+
+
+def platform_month_end_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform, mean daily cost in the last three days of each month
+    against other days, and what smoothing the month-end peak would be worth."""
+    return agg.month_end_peaks(usage(spark, root), "platform", "usage_date", "cost_gbp", MONTH_END_DAYS)

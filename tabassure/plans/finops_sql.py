@@ -160,3 +160,29 @@ SELECT business_unit, lateness_band, records, round(cost, 2)::DOUBLE AS cost_gbp
        after_month_close
 FROM g
 """
+
+MAINFRAME_REDUCTION_IMPACT = """
+WITH p AS (
+  SELECT business_unit, coalesce(sum(cost_gbp::DECIMAL(38,10)), 0) AS t,
+         coalesce(sum(CASE WHEN starts_with(platform, 'mainframe') THEN cost_gbp::DECIMAL(38,10) END), 0) AS s
+  FROM usage_records GROUP BY business_unit)
+SELECT business_unit, round(t, 2)::DOUBLE AS total_cost_gbp, round(s, 2)::DOUBLE AS mainframe_cost_gbp,
+       round(CASE WHEN t <> 0 THEN 100.0 * s::DOUBLE / t::DOUBLE END, 2) AS mainframe_share_pct,
+       round(s * 0.10, 2)::DOUBLE AS saving_gbp,
+       round(CASE WHEN t <> 0 THEN 10.0 * s::DOUBLE / t::DOUBLE END, 2) AS saving_pct_of_unit_cost,
+       s > 0 AS affected
+FROM p
+"""
+
+PLATFORM_MONTH_END_PEAKS = """
+WITH d AS (
+  SELECT platform, usage_date, sum(cost_gbp::DECIMAL(38,10))::DOUBLE AS c
+  FROM usage_records WHERE usage_date IS NOT NULL AND cost_gbp IS NOT NULL GROUP BY platform, usage_date),
+f AS (SELECT *, (last_day(usage_date) - usage_date) < 3 AS me FROM d),
+g AS (SELECT platform, count(*) FILTER (WHERE me) AS month_end_days, count(*) FILTER (WHERE NOT me) AS other_days,
+             avg(c) FILTER (WHERE me) AS m, avg(c) FILTER (WHERE NOT me) AS o FROM f GROUP BY platform)
+SELECT platform, month_end_days, other_days, round(m, 2) AS mean_daily_cost_month_end,
+       round(o, 2) AS mean_daily_cost_other, round(CASE WHEN o <> 0 THEN m / o END, 4) AS peak_ratio,
+       round((m - o) * month_end_days, 2) AS month_end_excess_gbp
+FROM g
+"""

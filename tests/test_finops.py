@@ -18,6 +18,8 @@ CASES = [
     (finops.usage_calendar_features, finops_sql.USAGE_CALENDAR_FEATURES),
     (finops.service_domain_diff, finops_sql.SERVICE_DOMAIN_DIFF),
     (finops.usage_late_arrivals, finops_sql.USAGE_LATE_ARRIVALS),
+    (finops.mainframe_reduction_impact, finops_sql.MAINFRAME_REDUCTION_IMPACT),
+    (finops.platform_month_end_peaks, finops_sql.PLATFORM_MONTH_END_PEAKS),
 ]
 
 # Rounded outputs whose last digit may differ where the unrounded double lies
