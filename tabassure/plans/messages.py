@@ -11,6 +11,7 @@ from tabassure.operators import defects as D
 from tabassure.operators import evaluate as M
 from tabassure.operators.aggregates import segment_lift, segment_summary
 from tabassure.operators.checks import evaluate_rules, forbidden_pattern_rule
+from tabassure.operators.text import tfidf_by_class
 from tabassure.sources.tables import table
 
 LABEL = "is_flagged"
@@ -123,3 +124,10 @@ def message_flag_classifier(spark: SparkSession, root: str) -> DataFrame:
         scored = M.fit_logistic(train, test, names, LABEL, "message_id", balanced)
         parts.append(scored.select("message_id", F.lit(weighting).alias("weighting"), "probability", "prediction"))
     return parts[0].unionByName(parts[1])
+
+
+def message_term_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF of every term in message text, and its mean weight in flagged
+    and unflagged messages.  The text is templated, so this checks the text
+    pipeline rather than measuring language."""
+    return tfidf_by_class(messages(spark, root), "message_id", "text", LABEL)

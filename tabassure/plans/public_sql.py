@@ -160,3 +160,25 @@ SELECT source_id,
             THEN 'licence_not_open' END AS reason
 FROM source_licences
 """
+
+MESSAGE_TERM_WEIGHTS = """
+WITH d AS (SELECT message_id, is_flagged, text FROM messages),
+n AS (SELECT count(*)::DOUBLE AS n, count(*) FILTER (WHERE is_flagged)::DOUBLE AS npos,
+             count(*) FILTER (WHERE NOT is_flagged)::DOUBLE AS nneg FROM d),
+t AS (SELECT message_id, is_flagged, unnest(regexp_split_to_array(lower(text), '[^a-z0-9]+')) AS term FROM d),
+c AS (SELECT message_id, is_flagged, term, count(*) AS tf FROM t WHERE length(term) > 0
+      GROUP BY message_id, is_flagged, term),
+f AS (SELECT term, count(*) AS documents, count(*) FILTER (WHERE is_flagged) AS flagged_documents
+      FROM c GROUP BY term),
+i AS (SELECT term, documents, flagged_documents, ln((1 + n) / (1 + documents)) + 1 AS idf FROM f, n),
+w AS (SELECT c.message_id, c.is_flagged, c.term, c.tf * i.idf AS w FROM c JOIN i USING (term)),
+nm AS (SELECT message_id, sqrt(sum(w * w)) AS norm FROM w GROUP BY message_id),
+u AS (SELECT w.term, w.is_flagged, w.w / nm.norm AS u FROM w JOIN nm USING (message_id)),
+p AS (SELECT term, coalesce(sum(u) FILTER (WHERE is_flagged), 0) AS sp,
+             coalesce(sum(u) FILTER (WHERE NOT is_flagged), 0) AS sn FROM u GROUP BY term)
+SELECT i.term, documents, flagged_documents, idf,
+       CASE WHEN npos > 0 THEN sp / npos END AS mean_tfidf_flagged,
+       CASE WHEN nneg > 0 THEN sn / nneg END AS mean_tfidf_unflagged,
+       CASE WHEN npos > 0 THEN sp / npos END - CASE WHEN nneg > 0 THEN sn / nneg END AS difference
+FROM i JOIN p USING (term), n
+"""

@@ -222,3 +222,31 @@ def test_money_total_is_exact_and_widens_past_a_long(spark):
     big = [(5.0e11,)] * 3 + [(0.01,)]
     got = spark.createDataFrame(big, "c double").repartition(3).agg(money_total("c").alias("t")).first().t
     assert got == Decimal("1500000000000.01")
+
+
+def test_tfidf_by_class_against_a_direct_computation(spark):
+    import math
+
+    from tabassure.operators.text import tfidf_by_class
+    docs = [("a", True, "Red red, blue!"), ("b", False, "blue green"), ("c", False, ""), ("d", None, "red"),
+            ("e", True, None)]
+    df = spark.createDataFrame(docs, "id string, y boolean, t string")
+    got = {r.term: r for r in tfidf_by_class(df, "id", "t", "y").collect()}
+    n = len(docs)
+    toks = {i: [w for w in (t or "").lower().replace(",", " ").replace("!", " ").split() if w] for i, _, t in docs}
+    terms = {w for ws in toks.values() for w in ws}
+    dfreq = {w: sum(1 for ws in toks.values() if w in ws) for w in terms}
+    idf = {w: math.log((1 + n) / (1 + dfreq[w])) + 1 for w in terms}
+    unit = {}
+    for i, ws in toks.items():
+        raw = {w: ws.count(w) * idf[w] for w in set(ws)}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        unit[i] = {w: v / norm for w, v in raw.items()}
+    pos = [i for i, y, _ in docs if y is True]
+    neg = [i for i, y, _ in docs if y is False]
+    assert set(got) == terms
+    for w in terms:
+        r = got[w]
+        assert r.documents == dfreq[w] and math.isclose(r.idf, idf[w])
+        assert math.isclose(r.mean_tfidf_flagged, sum(unit[i].get(w, 0.0) for i in pos) / len(pos))
+        assert math.isclose(r.mean_tfidf_unflagged, sum(unit[i].get(w, 0.0) for i in neg) / len(neg))

@@ -7,6 +7,7 @@ CASES = [
     (messages.message_segment_summary, public_sql.MESSAGE_SEGMENT_SUMMARY),
     (messages.message_segment_lift, public_sql.MESSAGE_SEGMENT_LIFT),
     (messages.message_text_features, public_sql.MESSAGE_TEXT_FEATURES),
+    (messages.message_term_weights, public_sql.MESSAGE_TERM_WEIGHTS),
     (messages.defect_flag_rate, public_sql.DEFECT_FLAG_RATE),
     (messages.defect_hard_negative_overlap, public_sql.DEFECT_HARD_NEGATIVE_OVERLAP),
     (messages.defect_rare_categories, public_sql.DEFECT_RARE_CATEGORIES),
