@@ -232,24 +232,29 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_on: Sequence[st
     """Child rows whose key has no parent row (a null key part is an orphan),
     and distinct orphan keys (null counted once).
 
-    The child is reduced to per-key counts and anti-joined to the parent's
-    distinct keys, so only keys cross the network.
+    The child is reduced to per-key counts and left-joined to the parent's
+    distinct keys, so only keys cross the network, and one aggregate over the
+    joined keys gives both the rows checked and the orphans (the child is
+    scanned once).
     """
     names = [f"__k{i}" for i in range(len(child_on))]
     keys = child.groupBy(*[F.col(c).alias(n) for c, n in zip(child_on, names)]).agg(
         F.count(F.lit(1)).alias("__n"))
-    parents = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_on, names)]).distinct()
-    orphans = keys.join(parents, names, "left_anti")
+    parents = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_on, names)]).distinct() \
+        .withColumn("__found", F.lit(True))
+    joined = keys.join(parents, names, "left")
+    orphan = F.col("__found").isNull()
     has_null = F.lit(False)
     for n in names:
         has_null = has_null | F.col(n).isNull()
-    stats = orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("unexpected_count"),
-                        (F.count_if(~has_null) + F.max(F.when(has_null, 1).otherwise(0))).alias("__ok"))
-    stats = stats.select("unexpected_count", F.coalesce(F.col("__ok"), F.lit(0)).cast("long").alias("orphan_keys"))
-    rows = keys.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("element_count"))
-    return with_totals(rows, stats).select(F.lit(relationship).alias("relationship"), "element_count",
-                                           "unexpected_count", "orphan_keys",
-                                           (F.col("unexpected_count") == 0).alias("success"))
+    stats = joined.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("element_count"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("long").alias("unexpected_count"),
+        (F.count_if(orphan & ~has_null) + F.coalesce(F.max(F.when(orphan & has_null, 1)), F.lit(0)))
+        .cast("long").alias("orphan_keys"))
+    return stats.select(F.lit(relationship).alias("relationship"), "element_count",
+                        "unexpected_count", "orphan_keys",
+                        (F.col("unexpected_count") == 0).alias("success"))
 
 
 def rank_permutation_and_decile(df: DataFrame, rank: str, decile: str) -> DataFrame:
