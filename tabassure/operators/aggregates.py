@@ -68,13 +68,22 @@ def unallocated_share(df: DataFrame, owner: str, sentinel: str, entity: str, cos
         F.try_divide(F.col("__ucost").cast("double"), F.col("__tcost").cast("double")).alias("cost_share"))
 
 
+def _grand_total(per: DataFrame) -> DataFrame:
+    """The exact total of per-group money units, as ``__total`` in currency.
+    When ``per`` holds nothing but its group and ``__units``, both branches
+    share one aggregate, Spark reuses its shuffle and the input is read once."""
+    return per.agg(money_value(F.sum("__units")).cast("double").alias("__total"))
+
+
 def unit_economics(df: DataFrame, group: str, cost: str, units: str, utilisation: str) -> DataFrame:
     """Per group: cost, units, cost per unit as a ratio of sums, unweighted mean
     utilisation and share of all spend; highest unit cost first."""
-    per = df.groupBy(group).agg(money_sum(cost).alias("cost_gbp"), F.sum(units).alias("vcpu_hours"),
-                                F.avg(utilisation).alias("mean_utilisation_pct"))
-    total = df.agg(money_sum(cost).alias("__total"))
-    out = with_totals(per, total)
+    per = df.groupBy(group).agg(F.sum(money_units(cost)).alias("__units"), F.sum(units).alias("vcpu_hours"),
+                                F.avg(utilisation).alias("mean_utilisation_pct")) \
+        .withColumn("cost_gbp", money_value("__units").cast("double"))
+    # the total reads the cost column alone; taken from ``per`` it would add a
+    # shuffle by group, since pruning leaves that branch a different aggregate
+    out = with_totals(per, df.agg(money_sum(cost).alias("__total")))
     return out.select(
         group, "cost_gbp", "vcpu_hours",
         F.try_divide(F.col("cost_gbp"), F.col("vcpu_hours")).alias("cost_per_vcpu_hour"),
@@ -88,13 +97,13 @@ def idle_entities(df: DataFrame, entity: str, cost: str, utilisation: str, below
     """The ``k`` most costly entities with mean utilisation strictly below the cut,
     with their share of all spend."""
     per = df.groupBy(entity).agg(F.avg(utilisation).alias("mean_utilisation_pct"),
-                                 money_sum(cost).alias("cost_gbp"))
+                                 F.sum(money_units(cost)).alias("__units")) \
+        .withColumn("cost_gbp", money_value("__units").cast("double"))
     idle = per.where(F.col("mean_utilisation_pct") < F.lit(below))
     top = idle.orderBy(F.col("cost_gbp").desc_nulls_last(), F.col(entity)).limit(k)
     w = Window.orderBy(F.col("cost_gbp").desc_nulls_last(), F.col(entity))
     ranked = top.withColumn("rank", F.row_number().over(w).cast("long"))
-    total = df.agg(money_sum(cost).alias("__total"))
-    return with_totals(ranked, total).select(
+    return with_totals(ranked, df.agg(money_sum(cost).alias("__total"))).select(
         "rank", entity, "mean_utilisation_pct", "cost_gbp",
         F.try_divide(F.lit(100.0) * F.col("cost_gbp"), F.col("__total")).alias("share_of_total_pct"))
 
@@ -280,10 +289,10 @@ def share_of_total(df: DataFrame, group: str, measure: str, k: int) -> DataFrame
     """The ``k`` groups with the largest sum, each with its percent of the grand
     total taken before the limit; ties by group."""
     from tabassure.operators.topk import top_k
-    per = df.groupBy(group).agg(money_sum(measure).alias(measure))
-    total = df.agg(money_sum(measure).alias("__total"))
+    per = df.groupBy(group).agg(F.sum(money_units(measure)).alias("__units")) \
+        .withColumn(measure, money_value("__units").cast("double"))
     top = top_k(per, [F.col(measure).desc_nulls_last(), F.col(group).asc()], k)
-    return with_totals(top, total).select(
+    return with_totals(top, _grand_total(per)).select(
         "rank", group, measure, F.try_divide(F.lit(100.0) * F.col(measure), F.col("__total")).alias("pct_of_total"))
 
 
