@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabassure.functions.guarded import money_sum, money_total, money_units, money_value, safe_corr
 from tabassure.operators.ordering import exact_quantiles
-from tabassure.operators.windows import dedupe_first, month_index, with_totals
+from tabassure.operators.windows import _asc_nulls_last_key, month_index, with_totals
 
 
 def grain_summary(df: DataFrame, entity: str, time: str, measure: str | None = None) -> DataFrame:
@@ -39,11 +39,17 @@ def grain_summary(df: DataFrame, entity: str, time: str, measure: str | None = N
 
 
 def dedupe_impact(df: DataFrame, keys: Sequence[str], measure: str, order_by: Sequence[str]) -> DataFrame:
-    """Mean of ``measure`` before and after keeping one row per key, and rows removed."""
-    naive = df.agg(F.avg(measure).alias("naive_mean"), F.count(F.lit(1)).alias("__rows"))
-    deduped = dedupe_first(df.select(*keys, *{measure, *order_by}), keys, order_by)
-    dedup = deduped.agg(F.avg(measure).alias("dedup_mean"), F.count(F.lit(1)).alias("__kept"))
-    both = with_totals(naive, dedup)
+    """Mean of ``measure`` before and after keeping one row per key (the first
+    in ``order_by``, as ``dedupe_first`` keeps), and rows removed.
+
+    One aggregate per key gives both: its row count and sum for the plain
+    mean, and the kept row's value by ``min_by``; the input is read once."""
+    x = F.col(measure)
+    per = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.sum(x).alias("__s"), F.count(x).alias("__c"),
+                                F.min_by(x, _asc_nulls_last_key(order_by)).alias("__first"))
+    both = per.agg(F.try_divide(F.sum("__s"), F.sum("__c")).alias("naive_mean"),
+                   F.avg("__first").alias("dedup_mean"),
+                   F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"), F.count(F.lit(1)).alias("__kept"))
     return both.select("naive_mean", "dedup_mean",
                        (F.col("naive_mean") - F.col("dedup_mean")).alias("difference"),
                        (F.col("__rows") - F.col("__kept")).cast("long").alias("rows_removed"))
