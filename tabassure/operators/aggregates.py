@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabassure.functions.guarded import money_sum, money_total, money_units, money_value, safe_corr
 from tabassure.operators.ordering import exact_quantiles
-from tabassure.operators.windows import _asc_nulls_last_key, month_index, with_totals
+from tabassure.operators.windows import asc_nulls_last_key, month_index, with_totals
 
 
 def grain_summary(df: DataFrame, entity: str, time: str, measure: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def dedupe_impact(df: DataFrame, keys: Sequence[str], measure: str, order_by: Se
     mean, and the kept row's value by ``min_by``; the input is read once."""
     x = F.col(measure)
     per = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.sum(x).alias("__s"), F.count(x).alias("__c"),
-                                F.min_by(x, _asc_nulls_last_key(order_by)).alias("__first"))
+                                F.min_by(x, asc_nulls_last_key(order_by)).alias("__first"))
     both = per.agg(F.try_divide(F.sum("__s"), F.sum("__c")).alias("naive_mean"),
                    F.avg("__first").alias("dedup_mean"),
                    F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"), F.count(F.lit(1)).alias("__kept"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabassure.operators.ordering import drop_scan_columns, global_running, ordered, sequence_rows, with_previous
 
 
-def _asc_nulls_last_key(order_cols: Sequence[str]) -> Column:
+def asc_nulls_last_key(order_cols: Sequence[str]) -> Column:
     """A struct that compares like ``ORDER BY c1, c2, ... ASC NULLS LAST``."""
     fields = []
     for i, c in enumerate(order_cols):
@@ -44,7 +44,7 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), _asc_nulls_last_key(order_by)).alias("__row"))
+        F.min_by(F.struct(*[F.col(c) for c in others]), asc_nulls_last_key(order_by)).alias("__row"))
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
@@ -58,7 +58,7 @@ def lookup_first(left: DataFrame, right: DataFrame, left_on: Sequence[str], righ
         has_key = has_key & F.col(k).isNotNull()
     firsts = (right.where(has_key)
               .groupBy(*right_on)
-              .agg(F.min_by(F.struct(*[F.col(v) for v in values]), _asc_nulls_last_key(order_by)).alias("__r")))
+              .agg(F.min_by(F.struct(*[F.col(v) for v in values]), asc_nulls_last_key(order_by)).alias("__r")))
     firsts = firsts.select(*[F.col(k).alias(f"__rk{i}") for i, k in enumerate(right_on)],
                            *[F.col(f"__r.{v}").alias(v) for v in values])
     cond = None
@@ -79,7 +79,7 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     keys = list(keys)
     groups = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.min_by(F.col(id_col), _asc_nulls_last_key(order_by)).alias("__first_id"))
+        F.min_by(F.col(id_col), asc_nulls_last_key(order_by)).alias("__first_id"))
     g = groups.select(*[F.col(k).alias(f"__g_{k}") for k in keys], "__n", "__first_id")
     cond = None
     for k in keys:
