@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabassure.functions.guarded import money_sum, money_total, money_units, money_value, safe_corr
 from tabassure.operators.ordering import exact_quantiles
+from tabassure.session import cut_lineage
 from tabassure.operators.windows import asc_nulls_last_key, month_index, with_totals
 
 
@@ -165,7 +166,12 @@ def denominator_correlation(df: DataFrame, count: str, rate: str, population: st
 
 def small_area_variance(df: DataFrame, size: str, rate: str, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Sample variance of the rate strictly below the low size quantile and
-    strictly above the high one (quantiles interpolated exactly)."""
+    strictly above the high one (quantiles interpolated exactly).
+
+    The input (typically one row per area, aggregated from a larger table) is
+    checkpointed once, so the quantiles and the variances read that copy
+    instead of recomputing it."""
+    df = cut_lineage(df.sparkSession, df.select(size, rate))
     qs = exact_quantiles(df, size, [low, high]).groupBy().agg(
         F.max(F.when(F.col("q") == low, F.col("value"))).alias("low_cut"),
         F.max(F.when(F.col("q") == high, F.col("value"))).alias("high_cut"))
@@ -182,6 +188,8 @@ def entity_summary(df: DataFrame, entity: str, value: str, order_by: str, group:
     firsts = (df.where(F.col(value).isNotNull())
               .groupBy(group, entity)
               .agg(F.min_by(F.col(value), F.col(order_by)).alias("__v")))
+    # one row per entity, read by the moments and the quantiles: kept once
+    firsts = cut_lineage(df.sparkSession, firsts)
     stats = firsts.groupBy(group).agg(
         F.count(F.lit(1)).cast("long").alias("fields"), F.avg("__v").alias("mean"),
         F.stddev_samp("__v").alias("std"), F.min("__v").alias("min"), F.max("__v").alias("max"),
