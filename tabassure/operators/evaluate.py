@@ -124,31 +124,47 @@ def feature_overlap(df: DataFrame, label: str, text_features: Sequence[str],
                     numeric_features: Sequence[str], min_share: float = 0.25) -> DataFrame:
     """Label-leak test per feature.  Text: passes when some value occurs in both
     classes.  Numeric: the overlap ``[max of minima, min of maxima]`` must be
-    non-empty and hold at least ``min_share`` of the non-null rows."""
+    non-empty and hold at least ``min_share`` of the non-null rows.
+
+    All text features are tested in one pass over (feature, value) pairs, and
+    all numeric features in two: one for the class ranges, one for the share
+    of values inside each overlap."""
     y = F.col(label).cast("boolean")
+    spark = df.sparkSession
     parts = []
-    for f in text_features:
-        per = df.where(F.col(f).isNotNull() & y.isNotNull()).groupBy(f).agg(
-            F.max(y.cast("int")).alias("__any_pos"), F.min(y.cast("int")).alias("__any_neg_inv"))
-        shared = per.agg(F.count_if((F.col("__any_pos") == 1) & (F.col("__any_neg_inv") == 0)).alias("__shared"))
-        parts.append(shared.select(
-            F.lit(f).alias("feature"), F.lit("text").alias("kind"), F.lit(None).cast("double").alias("overlap_low"),
+    if text_features:
+        pairs = df.where(y.isNotNull()).select(y.cast("int").alias("__y"), F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in text_features
+        ])).alias("__p")).select("__p.feature", "__p.value", "__y").where(F.col("value").isNotNull())
+        per = pairs.groupBy("feature", "value").agg(F.max("__y").alias("__any_pos"), F.min("__y").alias("__min"))
+        shared = per.groupBy("feature").agg(
+            F.count_if((F.col("__any_pos") == 1) & (F.col("__min") == 0)).alias("__shared"))
+        # one row per declared feature, also for a feature with no values
+        names = spark.createDataFrame([(f,) for f in text_features], "feature string")
+        parts.append(names.join(shared, "feature", "left").select(
+            "feature", F.lit("text").alias("kind"), F.lit(None).cast("double").alias("overlap_low"),
             F.lit(None).cast("double").alias("overlap_high"), F.lit(None).cast("double").alias("width"),
-            F.lit(None).cast("double").alias("share_in_overlap"), (F.col("__shared") > 0).alias("passes")))
-    for f in numeric_features:
-        v = F.col(f).cast("double")
-        ranges = df.agg(F.min(F.when(y, v)).alias("__pmin"), F.max(F.when(y, v)).alias("__pmax"),
-                        F.min(F.when(~y, v)).alias("__nmin"), F.max(F.when(~y, v)).alias("__nmax"))
-        lo = F.greatest("__pmin", "__nmin")
-        hi = F.least("__pmax", "__nmax")
-        bounds = ranges.select(lo.alias("overlap_low"), hi.alias("overlap_high"))
-        share = with_totals(df.select(v.alias("__v")).where(F.col("__v").isNotNull()), bounds).agg(
-            F.first("overlap_low").alias("overlap_low"), F.first("overlap_high").alias("overlap_high"),
-            F.try_divide(F.count_if((F.col("__v") >= F.col("overlap_low")) & (F.col("__v") <= F.col("overlap_high")))
-                         .cast("double"), F.count(F.lit(1))).alias("share_in_overlap"))
-        bounds_all = with_totals(bounds, share.select("share_in_overlap"))
-        parts.append(bounds_all.select(
-            F.lit(f).alias("feature"), F.lit("numeric").alias("kind"), "overlap_low", "overlap_high",
+            F.lit(None).cast("double").alias("share_in_overlap"),
+            (F.coalesce(F.col("__shared"), F.lit(0)) > 0).alias("passes")))
+    if numeric_features:
+        vals = [F.col(f).cast("double") for f in numeric_features]
+        ranges = df.agg(*[a for i, v in enumerate(vals) for a in (
+            F.min(F.when(y, v)).alias(f"__pmin{i}"), F.max(F.when(y, v)).alias(f"__pmax{i}"),
+            F.min(F.when(~y, v)).alias(f"__nmin{i}"), F.max(F.when(~y, v)).alias(f"__nmax{i}"))])
+        bounds = ranges.select(*[c for i in range(len(vals)) for c in (
+            F.greatest(f"__pmin{i}", f"__nmin{i}").alias(f"__lo{i}"),
+            F.least(f"__pmax{i}", f"__nmax{i}").alias(f"__hi{i}"))])
+        rows = with_totals(df.select(*[v.alias(f"__v{i}") for i, v in enumerate(vals)]), bounds)
+        share = rows.agg(*[a for i in range(len(vals)) for a in (
+            F.max(f"__lo{i}").alias(f"__lo{i}"), F.max(f"__hi{i}").alias(f"__hi{i}"),
+            F.try_divide(F.count_if((F.col(f"__v{i}") >= F.col(f"__lo{i}")) & (F.col(f"__v{i}") <= F.col(f"__hi{i}")))
+                         .cast("double"), F.count(f"__v{i}")).alias(f"__s{i}"))])
+        entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"__lo{i}").alias("overlap_low"),
+                                     F.col(f"__hi{i}").alias("overlap_high"), F.col(f"__s{i}").alias("share_in_overlap"))
+                            for i, f in enumerate(numeric_features)])
+        each = share.select(F.inline(entries))
+        parts.append(each.select(
+            "feature", F.lit("numeric").alias("kind"), "overlap_low", "overlap_high",
             (F.col("overlap_high") - F.col("overlap_low")).alias("width"), "share_in_overlap",
             F.coalesce((F.col("overlap_low") <= F.col("overlap_high")) & (F.col("share_in_overlap") >= min_share),
                        F.lit(False)).alias("passes")))
