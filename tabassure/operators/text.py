@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabassure.operators.windows import with_totals
+from tabassure.session import cut_lineage
 
 # Tokens are runs of lower-case letters and digits.
 TOKEN_SPLIT = r"[^a-z0-9]+"
@@ -26,16 +27,18 @@ def tfidf_by_class(df: DataFrame, id_col: str, text_col: str, label_col: str) ->
     (documents without the term weigh 0).  A document's weights are its term
     counts times idf, scaled to unit length.
 
-    Every document counts in N, including those with no text.  Counts are
-    aggregated per (document, term) before any join; the join on term meets a
-    table with one row per term, and adaptive execution splits a term found in
-    most documents.
+    Every document counts in N, including those with no text.  Text is
+    tokenised once, and counts are aggregated per (document, term) before any
+    join; the join on term meets a table with one row per term, and adaptive
+    execution splits a term found in most documents.
     """
     docs = df.select(id_col, label_col, text_col)
     sizes = docs.agg(F.count(F.lit(1)).alias("__N"),
                      F.count_if(F.col(label_col)).alias("__Npos"),
                      F.count_if(~F.col(label_col)).alias("__Nneg"))
-    counts = term_counts(docs, id_col, text_col, [label_col])
+    # tokenising is the costly step and four branches read its result, so the
+    # (document, term) counts are written once to the shared folder
+    counts = cut_lineage(df.sparkSession, term_counts(docs, id_col, text_col, [label_col]))
     freq = counts.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("documents"),
                                       F.count_if(F.col(label_col)).cast("long").alias("flagged_documents"))
     freq = with_totals(freq, sizes).withColumn(
