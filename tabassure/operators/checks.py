@@ -202,18 +202,21 @@ def check_row_count(df: DataFrame, table_name: str, declared_rows: int | None, t
 
 def check_unique(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
     """Rows whose key occurs more than once (every member counts) and how many
-    keys repeat.  Rows whose key columns are all null are skipped."""
+    keys repeat.  Rows whose key columns are all null are skipped, but counted
+    among the rows checked.  One aggregate per key gives all three numbers, so
+    the table is read once."""
     any_key = F.lit(False)
     for k in key:
         any_key = any_key | F.col(k).isNotNull()
-    counts = df.where(any_key).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    stats = counts.agg(F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("long")
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = any_key & (F.col("__n") > 1)
+    stats = counts.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("element_count"),
+                       F.coalesce(F.sum(F.when(repeated, F.col("__n"))), F.lit(0)).cast("long")
                        .alias("unexpected_count"),
-                       F.count_if(F.col("__n") > 1).cast("long").alias("duplicate_keys"))
-    rows = df.agg(F.count(F.lit(1)).cast("long").alias("element_count"))
-    return with_totals(rows, stats).select(F.lit(table_name).alias("table_name"), "element_count",
-                                           "unexpected_count", "duplicate_keys",
-                                           (F.col("unexpected_count") == 0).alias("success"))
+                       F.count_if(repeated).cast("long").alias("duplicate_keys"))
+    return stats.select(F.lit(table_name).alias("table_name"), "element_count",
+                        "unexpected_count", "duplicate_keys",
+                        (F.col("unexpected_count") == 0).alias("success"))
 
 
 def check_constant(df: DataFrame, col: str, check_id: str) -> DataFrame:

@@ -63,3 +63,13 @@ def test_pair_order_and_check_rules(spark):
     parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
     fk = check_foreign_key(child, parent, ["k"], ["k"], "c->p").collect()[0]
     assert (fk.unexpected_count, fk.orphan_keys) == (2, 2)
+
+
+def test_check_unique_skips_all_null_keys_but_counts_their_rows(spark):
+    from tabassure.operators.checks import check_unique
+    rows = [("a", 1), ("a", 1), ("a", 1), ("b", None), ("b", None), (None, 2), (None, None), (None, None), ("c", 3)]
+    df = spark.createDataFrame(rows, "k1 string, k2 int")
+    r = check_unique(df, "t", ["k1", "k2"]).collect()[0]
+    assert (r.element_count, r.unexpected_count, r.duplicate_keys, r.success) == (9, 5, 2, False)
+    empty = check_unique(df.limit(0), "t", ["k1", "k2"]).collect()[0]
+    assert (empty.element_count, empty.unexpected_count, empty.duplicate_keys, empty.success) == (0, 0, 0, True)
