@@ -250,3 +250,26 @@ def test_tfidf_by_class_against_a_direct_computation(spark):
         assert r.documents == dfreq[w] and math.isclose(r.idf, idf[w])
         assert math.isclose(r.mean_tfidf_flagged, sum(unit[i].get(w, 0.0) for i in pos) / len(pos))
         assert math.isclose(r.mean_tfidf_unflagged, sum(unit[i].get(w, 0.0) for i in neg) / len(neg))
+
+
+def test_dedupe_impact_against_a_direct_computation(spark):
+    import random
+
+    from tabassure.operators.aggregates import dedupe_impact
+    rnd = random.Random(17)
+    rows = [("hot", 1, rnd.choice([None, 1.0, 2.0, 5.0]), rnd.randint(0, 3)) for _ in range(2000)]
+    rows += [("b", d, rnd.choice([None, 3.0]), rnd.randint(0, 1)) for d in range(30) for _ in range(rnd.randint(1, 3))]
+    rows += [(None, 2, 7.0, 0), (None, 2, 9.0, 1), ("c", None, None, 0)]
+    df = spark.createDataFrame(rows, "k string, d int, v double, o int").repartition(5)
+    got = dedupe_impact(df, ["k", "d"], "v", ["o", "v"]).collect()[0]
+    vals = [r[2] for r in rows if r[2] is not None]
+    naive = sum(vals) / len(vals)
+    first = {}
+    for k, d, v, o in rows:
+        order = (o, v is None, v if v is not None else 0.0)
+        if (k, d) not in first or order < first[(k, d)][0]:
+            first[(k, d)] = (order, v)
+    kept = [v for _, v in first.values() if v is not None]
+    assert abs(got.naive_mean - naive) < 1e-9
+    assert abs(got.dedup_mean - sum(kept) / len(kept)) < 1e-9
+    assert got.rows_removed == len(rows) - len(first)
