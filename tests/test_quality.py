@@ -73,3 +73,19 @@ def test_check_unique_skips_all_null_keys_but_counts_their_rows(spark):
     assert (r.element_count, r.unexpected_count, r.duplicate_keys, r.success) == (9, 5, 2, False)
     empty = check_unique(df.limit(0), "t", ["k1", "k2"]).collect()[0]
     assert (empty.element_count, empty.unexpected_count, empty.duplicate_keys, empty.success) == (0, 0, 0, True)
+
+
+def test_foreign_key_with_two_columns_and_null_parts(spark):
+    from tabassure.operators.checks import check_foreign_key
+    child = [("a", 1)] * 4 + [("a", 2), ("b", 1), ("b", 1), (None, 1), ("a", None), (None, None), ("z", 9)]
+    parent = [("a", 1), ("b", 1), ("b", 1), (None, 1)]
+    c = spark.createDataFrame(child, "x string, y int").repartition(3)
+    p = spark.createDataFrame(parent, "px string, py int")
+    r = check_foreign_key(c, p, ["x", "y"], ["px", "py"], "c->p").collect()[0]
+    parents = {k for k in parent if None not in k}
+    orphans = [k for k in child if None in k or k not in parents]
+    null_keys = {k for k in orphans if None in k}
+    assert r.element_count == len(child)
+    assert r.unexpected_count == len(orphans)
+    assert r.orphan_keys == len({k for k in orphans if None not in k}) + (1 if null_keys else 0)
+    assert r.success is False
