@@ -66,3 +66,17 @@ def test_profile_drift_grades(spark, root):
     got = {(r.column_name, r.difference, r.detail) for r in profile_drift(a, b).collect()}
     assert ("c", "category_vanished", "y") in got and ("c", "category_appeared", "z") in got
     assert ("v", "null_rate_changed", None) in got and ("v", "max_moved", None) in got
+
+
+def test_profile_table_counts_nan_as_missing_and_rates_booleans(spark):
+    from tabassure.operators.profile import profile_table
+    rows = [(1.0, True, "a"), (float("nan"), False, "a"), (None, True, None), (2.0, None, "b"), (2.0, True, "b")]
+    df = spark.createDataFrame(rows, "x double, f boolean, s string")
+    got = {r.column_name: r for r in profile_table(df, "t").collect()}
+    assert (got["x"].row_count, got["x"].null_count, got["x"].distinct_count) == (5, 2, 2)
+    assert got["x"].null_rate == 0.4 and got["x"].true_rate is None
+    assert (got["f"].null_count, got["f"].distinct_count, got["f"].true_rate) == (1, 2, 0.75)
+    assert (got["s"].null_count, got["s"].distinct_count, got["s"].type_kind) == (1, 2, "string")
+    empty = {r.column_name: r for r in profile_table(df.limit(0), "t").collect()}
+    assert set(empty) == {"x", "f", "s"}
+    assert all(r.row_count == 0 and r.null_rate == 0.0 and r.distinct_count == 0 for r in empty.values())
