@@ -70,16 +70,20 @@ def check_json_shape(df: DataFrame, id_col: str, json_col: str, shape=ELEMENT_SH
     Keys under an object that is missing or not an object are not reported
     again.  An invalid payload gives one row with path ``$``."""
     parsed = parse_payload(df, json_col)
-    invalid = parsed.where(F.col("__doc").isNull()).select(
-        id_col, F.lit(None).cast("long").alias("position"), F.lit("$").alias("path"),
-        F.lit("invalid_json").alias("issue"))
-    no_data = parsed.where(F.col("__doc").isNotNull() & F.col("__data").isNull()).select(
-        id_col, F.lit(None).cast("long").alias("position"), F.lit("$.data").alias("path"),
-        F.when(F.variant_get("__doc", "$.data", "variant").isNull(), F.lit("missing_key")).otherwise(F.lit("wrong_type"))
-        .alias("issue"))
-    elems = parsed.where(F.col("__data").isNotNull()).select(
-        id_col, F.posexplode("__data").alias("position", "e")).withColumn("position", F.col("position").cast("long"))
-    issues = []
+    # Each payload is parsed once: its elements (none for an empty array, one
+    # empty row for a payload without a data array) come from the same pass.
+    rows = parsed.select(id_col, "__doc", "__data", F.posexplode_outer("__data").alias("__pos", "e"))
+    # A payload-level problem, if any, stands for the whole payload; it is null
+    # whenever the payload has a data array.
+    doc_missing = F.col("__doc").isNull()
+    top_issue = (F.when(doc_missing, F.lit("invalid_json"))
+                 .when(F.col("__data").isNull(),
+                       F.when(F.variant_get("__doc", "$.data", "variant").isNull(), F.lit("missing_key"))
+                       .otherwise(F.lit("wrong_type"))))
+    issues = [F.struct(F.lit(None).cast("long").alias("position"),
+                       F.when(doc_missing, F.lit("$")).otherwise(F.lit("$.data")).alias("path"),
+                       top_issue.alias("issue"))]
+    is_element = F.col("__pos").isNotNull()
     for path, types, nullable in shape:
         v = F.variant_get("e", path, "variant")
         kind = F.schema_of_variant(v)
@@ -87,9 +91,9 @@ def check_json_shape(df: DataFrame, id_col: str, json_col: str, shape=ELEMENT_SH
         ok_type = base | (F.is_variant_null(v) & F.lit(nullable))
         parent = path.rsplit(".", 1)[0]
         parent_ok = F.lit(True) if parent == "$" else F.schema_of_variant(F.variant_get("e", parent, "variant")).startswith("OBJECT")
-        issue = F.when(~parent_ok, F.lit(None)).when(v.isNull(), F.lit("missing_key")) \
+        issue = F.when(~is_element | ~parent_ok, F.lit(None)).when(v.isNull(), F.lit("missing_key")) \
             .when(~ok_type, F.lit("wrong_type"))
-        issues.append(F.struct(F.lit(path).alias("path"), issue.alias("issue")))
-    found = elems.select(id_col, "position", F.explode(F.array(*issues)).alias("i")) \
-        .where(F.col("i.issue").isNotNull()).select(id_col, "position", "i.path", "i.issue")
-    return found.unionByName(invalid).unionByName(no_data)
+        issues.append(F.struct(F.col("__pos").cast("long").alias("position"), F.lit(path).alias("path"),
+                               issue.alias("issue")))
+    found = rows.select(id_col, F.explode(F.array(*issues)).alias("i"))
+    return found.where(F.col("i.issue").isNotNull()).select(id_col, "i.position", "i.path", "i.issue")
