@@ -103,7 +103,8 @@ def _pack_bucket(capacity: int):
             fields=list(flat.type)).take(pa.array(order))
         begins = np.concatenate(([0], np.cumsum(np.bincount(bins[item])))).astype(np.int32)
         total = np.bincount(bins, weights=used).astype(np.int64)
-        return pa.table({"members": pa.ListArray.from_arrays(pa.array(begins), moved), "used": pa.array(total)})
+        return pa.table({"members": pa.ListArray.from_arrays(pa.array(begins), moved, type=members.type),
+                         "used": pa.array(total)})
     return pack
 
 
