@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import encoding, packing, perplexity, quality, urls
+from tabassure.llm import encoding, packing, perplexity, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -72,3 +72,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     coded = encoding.round_trip(table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"), ["doc_id"])
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"))
