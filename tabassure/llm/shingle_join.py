@@ -8,7 +8,8 @@ non-empty partition of a set gives one signature: a hash of what the set has
 there.  Sets of one size band that are similar enough differ in few elements.
 Every differing element spoils at most one partition, so some signatures
 survive.  Of its signatures a set needs to give only as many as can be spoiled
-and one more, if all sets choose them in the same order.  Rare ones come first,
+and k more, if all sets choose them in the same order; similar sets then share
+at least k, which rules out sets that have a single passage in common.  Rare ones come first,
 so passages that many documents share gather no large groups.  Which shingles
 are common is estimated from a sample; that affects speed, never the result.
 A set with too few non-empty partitions gives all of its shingles instead: any
@@ -55,14 +56,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(texts.mix(total).view(np.int64)[0])
 
 
-def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The PartEnum signatures of a set, for every size band in which a similar set may lie.
+def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The PartEnum signatures of a set for every size band in which a similar set may lie, and how many of them it
+    shares at least with a similar set that needs no more.
 
     Bands end at sizes 8, 32, 128 and so on.  Sets at the top of a band may be similar to larger ones of the next.
     """
     size = len(shingles)
     largest = size * 100 // percent
-    out, top = [], 8
+    out, least, top = [], max(1, -(-size * percent // 100) // 16), 8
     while top < size:
         top *= 4
     rare = np.ones(size, bool)
@@ -78,11 +80,13 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
         if len(first) > differing:
             found = texts.mix(np.add.reduceat(mixed, first) + np.uint64(top))
             order = np.lexsort((found, ~np.logical_or.reduceat(rare, first)))
-            out.append(found[order[:differing + 1]])
+            out.append(found[order[:differing + max(1, size // 16)]])
+            least = min(least, len(first) - differing)
         else:
             out.append(texts.mix(shingles + np.uint64(top)))
+            least = 1
         if largest <= top:
-            return np.concatenate(out)
+            return np.concatenate(out), least
         top *= 4
         mixed = texts.mix(shingles ^ np.uint64(top))
 
@@ -118,7 +122,7 @@ def _maybe_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, signatures``; a set's signatures stand once per task."""
+    """``doc_id, n_shingles, set_id, least, signatures``; a set's signatures stand once per task."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text_col))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,20 +135,23 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFram
                 for key, s in zip(keys, sets):
                     new = key is not None and key not in seen
                     seen.add(key)
-                    found.append(signatures(s, common.value, percent) if new else np.zeros(0, np.uint64))
+                    found.append(signatures(s, common.value, percent) if new else (np.zeros(0, np.uint64), None))
+                found, least = zip(*found)
                 begins = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
                 flat = pa.array(np.concatenate(found).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(id_col), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(begins), flat)], ["doc_id", "n_shingles", "set_id", "signatures"])
+                     pa.array(least, pa.int32()), pa.ListArray.from_arrays(pa.array(begins), flat)], ["doc_id", "n_shingles", "set_id", "least", "signatures"])
 
     schema = docs.select(F.col(id_col).alias("doc_id")).schema
-    schema = schema.add("n_shingles", "long").add("set_id", "long").add("signatures", ArrayType(LongType()))
+    schema = schema.add("n_shingles", "long").add("set_id", "long") \
+        .add("least", "integer").add("signatures", ArrayType(LongType()))
     return docs.select(id_col, text_col).mapInArrow(build, schema)
 
 
 def _members(sets: DataFrame) -> DataFrame:
     """``sig, set_id`` of the signatures that different sets share (and a few others, which do no harm)."""
+
     rows = sets.select("set_id", F.explode("signatures").alias("sig"))
     shared = rows.groupBy("sig").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi")
     bits = sets.sparkSession.sparkContext.broadcast(_filter_of(shared, "sig"))
@@ -197,16 +204,19 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Distinct pairs of sets that share a signature but lie in different components.
+def _enough(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` that stand in ``pairs`` once for each of the signatures they must share, at least."""
+    return pairs.groupBy("a", "b").agg(F.count("a").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least")) \
+        .where("shared >= least").select("a", "b")
 
-    Each set of a group meets the other components' sets through the group's list of them.
-    """
+
+def _pairs_across(members: DataFrame) -> DataFrame:
+    """Pairs of sets that share enough signatures but lie in different components."""
     groups = members.groupBy("sig").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     open_rows = members.join(groups.select("sig"), "sig")
-    other = open_rows.select("sig", F.col("set_id").alias("b"), F.col("component").alias("c"), F.col("n").alias("m"))
-    return open_rows.join(other, "sig").where("set_id < b and component <> c") \
-        .select(F.col("set_id").alias("a"), "b").distinct()
+    other = open_rows.select("sig", F.col("set_id").alias("b"), F.col("component").alias("c"), F.col("least").alias("least_b"))
+    return _enough(open_rows.join(other, "sig").where("set_id < b and component <> c")
+                   .select(F.col("set_id").alias("a"), "b", F.col("least").alias("least_a"), "least_b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -217,21 +227,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     sets = written(_sets(docs, id_col, text_col, percent), "shingle_sets")
     classes = written(sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "shingle_classes")
+        F.min("doc_id").alias("doc_id"), F.min("least").alias("least")), "shingle_classes")
     members = written(_members(sets), "shingle_members")
-
-    degree = members.groupBy("set_id").agg(F.count("sig").alias("degree"))
-    contents = written(_contents(docs, id_col, text_col, degree.join(classes, "set_id")), "shingle_contents")
-    hubs = members.join(degree, "set_id").groupBy("sig").agg(F.max(F.struct("degree", "set_id"))["set_id"].alias("b"))
-    stars = members.join(hubs, "sig").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    degree = members.groupBy("set_id").agg(F.count("sig").alias("degree")).join(classes, "set_id") \
+        .where("degree >= least")
+    members = written(members.join(degree.select("set_id", "degree", "least"), "set_id"), "shingle_members")
+
+    hub = F.max(F.struct("degree", "set_id", "least"))
+    hubs = members.groupBy("sig").agg(hub.alias("hub")).select("sig", "hub.set_id", "hub.least").toDF("sig", "b", "least_b")
+    stars = written(_enough(members.join(hubs, "sig").where("set_id <> b").select(
+        F.col("set_id").alias("a"), "b", F.col("least").alias("least_a"), "least_b")), "shingle_pairs")
+    contents = written(_contents(docs, id_col, text_col, degree), "shingle_contents")
     links = written(_linked(stars, contents, percent), "shingle_links")
     joined = components(links, "a", "b")
 
-    labelled = members.join(joined, members.set_id == joined.node, "left").join(classes.select("set_id", "n"), "set_id") \
-        .select("sig", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    labelled = members.join(joined, members.set_id == joined.node, "left") \
+        .select("sig", "set_id", "least", F.coalesce("component", "set_id").alias("component"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = written(_linked(_pairs_across(labelled).join(tried, ["a", "b"], "left_anti"), contents, percent), "shingle_links")
-    joined = components(links.union(more), "a", "b")
+    more = _pairs_across(labelled).join(tried, ["a", "b"], "left_anti")
+    links = links.union(written(_linked(more, contents, percent), "shingle_links"))
+    joined = components(links, "a", "b")
 
     in_component = classes.join(joined, classes.set_id == joined.node, "left") \
         .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
