@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import encoding, packing, perplexity, quality, shingle_join, urls
+from tabassure.llm import encoding, lattice, packing, perplexity, ppm, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -77,3 +77,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return shingle_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a byte model of six sevenths of them."""
+    return ppm.score(table(spark, folder, "documents"), _fold("doc_id", 7) != 2)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each embedding belongs to."""
+    return lattice.near_duplicates(table(spark, folder, "embeddings"))

@@ -15,9 +15,10 @@ are common is estimated from a sample; that affects speed, never the result.
 A set with too few non-empty partitions gives all of its shingles instead: any
 set that shares none of its signatures but is similar does so too.
 
-Sets that share a signature are candidates.  They are compared exactly, first
-with the best connected set of each group.  Pairs that are connected by then
-need no comparison; the other pairs of a group get one.
+Sets that share enough signatures are candidates and are compared exactly: first
+with the best connected set of each group, its hub.  Sets then cluster around
+the hubs.  Within a cluster, those not connected by then are compared in blocks,
+so the pairs of a large group of near copies are never written out as rows.
 
 Exact copies form one class from the start.  Null texts and texts without
 words have no shingles and link with nothing.
@@ -204,19 +205,74 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` that stand in ``pairs`` once for each of the signatures they must share, at least."""
-    return pairs.groupBy("a", "b").agg(F.count("a").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least")) \
-        .where("shared >= least").select("a", "b")
-
+def _linked_in_clusters(sets: DataFrame, percent: int, tile_sets: int = 500, tiles_at_once: int = 200) -> DataFrame:
+    """Links ``a, b`` between the components of a cluster; of ``sets`` (``set_id, cluster, component, shingles``).
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Pairs of sets that share enough signatures but lie in different components."""
-    groups = members.groupBy("sig").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    open_rows = members.join(groups.select("sig"), "sig")
-    other = open_rows.select("sig", F.col("set_id").alias("b"), F.col("component").alias("c"), F.col("least").alias("least_b"))
-    return _enough(open_rows.join(other, "sig").where("set_id < b and component <> c")
-                   .select(F.col("set_id").alias("a"), "b", F.col("least").alias("least_a"), "least_b"))
+    A cluster is cut into blocks of about ``tile_sets`` sets, and each pair of blocks is compared by itself, as one
+    matrix product.  Of the links between two components one is returned for each pair of blocks.
+    """
+    sizes = sets.groupBy("cluster").agg(F.count("set_id").alias("n"), F.min("component").alias("lo"),
+                                        F.max("component").alias("hi")) \
+        .where("n > 2 and lo <> hi").select("cluster", F.ceil(F.col("n") / tile_sets).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    tiled = sets.join(sizes, "cluster").withColumn("block", block) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("tile", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("tile")
+        tile, block, component, ids = (table.column(c).to_numpy() for c in ("tile", "block", "component", "set_id"))
+        shingles, begins = texts.flat_bytes(table.column("shingles"))
+        shingles, begins = shingles.view(np.uint64), begins // 8
+        edges = np.flatnonzero(np.concatenate(([True], tile[1:] != tile[:-1], [True])))
+        found = [np.zeros((0, 2), np.int64)]
+        for i, j in zip(edges[:-1], edges[1:]):
+            part = shingles[begins[i]:begins[j]]
+            size = np.diff(begins[i:j + 1])
+            shared = _shared(part, np.repeat(np.arange(j - i), size), j - i)
+            near = 100 * shared >= percent * (size[:, None] + size - shared)
+            near &= component[i:j, None] != component[i:j]
+            if block[i:j].min() != block[i:j].max():
+                near &= block[i:j, None] != block[i:j]
+            x, y = np.nonzero(np.triu(near))
+            _, one = np.unique(np.sort(component[i:j][np.column_stack((x, y))], axis=1), axis=0, return_index=True)
+            found.append(ids[i:j][np.column_stack((x[one], y[one]))])
+        both = np.concatenate(found)
+        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+    return tiled.groupBy(F.pmod("tile", F.lit(tiles_at_once)).alias("tiles")) \
+        .applyInArrow(compare, "a long, b long")
+
+
+def _shared(shingles: np.ndarray, owner: np.ndarray, n: int, columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of n sets have in common."""
+    _, which, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1
+    several = count[which] > 1
+    at, owner = column[which[several]], owner[several]
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    out = np.zeros((n, n), np.float32)
+    for first in range(0, int((count > 1).sum()), columns):
+        here = slice(*np.searchsorted(at, (first, first + columns)))
+        has = np.zeros((n, columns), np.float32)
+        has[owner[here], at[here] - first] = 1
+        out += has @ has.T
+    return out.astype(np.int64)
+
+
+def _pairs_between(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs of sets from different clusters that share enough signatures.
+
+    In most groups all sets belong to the hub's cluster.  The other sets meet the whole group.
+    """
+    strangers = members.join(hubs.select("sig", "hub_cluster"), "sig").where("cluster <> hub_cluster") \
+        .select("sig", F.col("set_id").alias("s"), F.col("cluster").alias("c"), F.col("least").alias("least_s"))
+    met = strangers.join(members, "sig").where("c <> cluster")
+    pairs = met.select("sig", F.least("s", "set_id").alias("a"), F.greatest("s", "set_id").alias("b"),
+                       F.least("least_s", "least").alias("least")).distinct()
+    return pairs.groupBy("a", "b").agg(F.count("a").alias("shared"), F.min("least").alias("least")) \
+        .where("shared >= least").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -233,19 +289,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("degree >= least")
     members = written(members.join(degree.select("set_id", "degree", "least"), "set_id"), "shingle_members")
 
-    hub = F.max(F.struct("degree", "set_id", "least"))
-    hubs = members.groupBy("sig").agg(hub.alias("hub")).select("sig", "hub.set_id", "hub.least").toDF("sig", "b", "least_b")
-    stars = written(_enough(members.join(hubs, "sig").where("set_id <> b").select(
-        F.col("set_id").alias("a"), "b", F.col("least").alias("least_a"), "least_b")), "shingle_pairs")
+    hubs = members.groupBy("sig").agg(F.max(F.struct("degree", "set_id", "least")).alias("hub"))
+    hubs = hubs.select("sig", F.col("hub.set_id").alias("b"), F.col("hub.least").alias("least_b"))
+    stars = members.join(hubs, "sig").where("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").agg(
+        F.count("sig").alias("shared"), F.min(F.least("least", "least_b")).alias("least"))
+    stars = written(stars, "shingle_pairs")
     contents = written(_contents(docs, id_col, text_col, degree), "shingle_contents")
-    links = written(_linked(stars, contents, percent), "shingle_links")
-    joined = components(links, "a", "b")
-
-    labelled = members.join(joined, members.set_id == joined.node, "left") \
-        .select("sig", "set_id", "least", F.coalesce("component", "set_id").alias("component"))
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _pairs_across(labelled).join(tried, ["a", "b"], "left_anti")
-    links = links.union(written(_linked(more, contents, percent), "shingle_links"))
+    links = written(_linked(stars.where("shared >= least").select("a", "b"), contents, percent), "shingle_links")
+
+    def placed(rows: DataFrame, groups: DataFrame, name: str, key: str = "set_id") -> DataFrame:
+        """Add each set's group as ``name``; a set without links is its own."""
+        named = groups.select(F.col("node").alias(key), F.col("component").alias(name))
+        return rows.join(named, key, "left").withColumn(name, F.coalesce(name, key))
+
+    # sets cluster around the hub with which they share most
+    nearest = stars.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
+    clusters = components(nearest, "a", "b")
+    more = _linked_in_clusters(placed(placed(contents, clusters, "cluster"), components(links, "a", "b"), "component"), percent)
+    between = _pairs_between(placed(members, clusters, "cluster"), placed(hubs, clusters, "hub_cluster", "b"))
+    links = written(links.union(more).union(_linked(between, contents, percent)), "shingle_links")
     joined = components(links, "a", "b")
 
     in_component = classes.join(joined, classes.set_id == joined.node, "left") \
