@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import encoding, lattice, packing, perplexity, ppm, quality, shingle_join, urls
+from tabassure.llm import encoding, lattice, licenses, packing, perplexity, ppm, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -87,3 +87,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each embedding belongs to."""
     return lattice.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def license_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold license texts or notices."""
+    return licenses.scan(table(spark, folder, "documents"))
