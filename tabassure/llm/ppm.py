@@ -68,9 +68,9 @@ def _keys_of_block(order: int):
                 raw = texts.flat_bytes(piece.column("text"))
                 for is_word, (keys, begins) in ((True, _words(*raw)), (False, context_codes(*raw, order))):
                     counted = np.repeat(learn, np.diff(begins))
-                    own, inverse = np.unique(keys, return_inverse=True)
-                    found[is_word].append((own, np.bincount(inverse, weights=counted, minlength=len(own))))
-                if len(found[False]) > 8:
+                    other = np.unique(keys[~counted])
+                    found[is_word] += [np.unique(keys[counted], return_counts=True), (other, np.zeros(len(other), np.int64))]
+                if len(found[False]) > 16:
                     found = {k: [_merge(v)] for k, v in found.items()}
         merged = {k: _merge(v) for k, v in found.items()}
         keys = np.concatenate([merged[True][0], merged[False][0]]).view(np.int64)
@@ -147,7 +147,7 @@ def _score_block(order: int, end_value: float, train_tokens: int):
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 5,
-          block_bytes: int = 48 << 20) -> DataFrame:
+          block_bytes: int = 64 << 20) -> DataFrame:
     """log10 probabilities of every text, from a model of the texts for which ``learn`` holds.
 
     ``score`` is that of the byte model, the end of the text included.  ``base_score`` is that of single lower-cased

@@ -304,7 +304,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # sets cluster around the hub with which they share most
     nearest = stars.groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b"))
-    clusters = components(nearest, "a", "b")
+    clusters = components(nearest.union(stars.where("shared >= least").select("a", "b")), "a", "b")
     more = _linked_in_clusters(placed(placed(contents, clusters, "cluster"), components(links, "a", "b"), "component"), percent)
     between = _pairs_between(placed(members, clusters, "cluster"), placed(hubs, clusters, "hub_cluster", "b"))
     links = written(links.union(more).union(_linked(between, contents, percent)), "shingle_links")
