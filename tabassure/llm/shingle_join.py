@@ -12,8 +12,8 @@ and k more, if all sets choose them in the same order; similar sets then share
 at least k, which rules out sets that have a single passage in common.  Rare ones come first,
 so passages that many documents share gather no large groups.  Which shingles
 are common is estimated from a sample; that affects speed, never the result.
-A set with too few non-empty partitions gives all of its shingles instead: any
-set that shares none of its signatures but is similar does so too.
+A set with too few non-empty partitions gives all of its signatures and all of
+its shingles: a similar set that shares none of the former also gives the latter.
 
 Sets that share enough signatures are candidates and are compared exactly: first
 with the best connected set of each group, its hub.  Sets then cluster around
@@ -78,13 +78,13 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[
         differing = (size + min(largest, top)) * (100 - percent) // (100 + percent)
         part = (shingles >> np.uint64(32)) * np.uint64(top // 2) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        found = texts.mix(np.add.reduceat(mixed, first) + np.uint64(top))
         if len(first) > differing:
-            found = texts.mix(np.add.reduceat(mixed, first) + np.uint64(top))
             order = np.lexsort((found, ~np.logical_or.reduceat(rare, first)))
             out.append(found[order[:differing + max(1, size // 16)]])
             least = min(least, len(first) - differing)
         else:
-            out.append(texts.mix(shingles + np.uint64(top)))
+            out += [found, texts.mix(shingles + np.uint64(top))]
             least = 1
         if largest <= top:
             return np.concatenate(out), least
@@ -154,7 +154,8 @@ def _members(sets: DataFrame) -> DataFrame:
     """``sig, set_id`` of the signatures that different sets share (and a few others, which do no harm)."""
 
     rows = sets.select("set_id", F.explode("signatures").alias("sig"))
-    shared = rows.groupBy("sig").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi")
+    half = F.col("set_id").bitwiseAND(0x7FFFFFFF).cast("int")  # enough to tell two sets apart, and less to shuffle
+    shared = rows.groupBy("sig").agg(F.min(half).alias("lo"), F.max(half).alias("hi")).where("lo <> hi")
     bits = sets.sparkSession.sparkContext.broadcast(_filter_of(shared, "sig"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
