@@ -36,7 +36,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tabassure.llm import texts
 from tabassure.llm.components import components
-from tabassure.llm.tables import written
+from tabassure.llm.tables import temporary, written
 
 WIDTH = 5
 _BITS = 27  # of the filters that are sent to the tasks: 16 MB each
@@ -282,10 +282,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents link at a Jaccard similarity of ``percent`` / 100 or more.  ``component_id`` is the smallest id reachable
     by links, the document's own included.  Rows that repeat an id are documents of their own with that id.
     """
-    sets = written(_sets(docs, id_col, text_col, percent), "shingle_sets")
+    with temporary(_sets(docs, id_col, text_col, percent), "shingle_signatures") as signed:
+        sets = written(signed.drop("signatures"), "shingle_sets")
+        members = written(_members(signed), "shingle_members")
     classes = written(sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("least").alias("least")), "shingle_classes")
-    members = written(_members(sets), "shingle_members")
     degree = members.groupBy("set_id").agg(F.count("sig").alias("degree")).join(classes, "set_id") \
         .where("degree >= least")
     members = written(members.join(degree.select("set_id", "degree", "least"), "set_id"), "shingle_members")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tabassure.session import fresh_path
@@ -16,3 +19,14 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     path = fresh_path(df.sparkSession, kind)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary(df: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """``df`` as a table that is deleted at the end of the block.  What is made from it must be written by then."""
+    spark = df.sparkSession
+    path = fresh_path(spark, kind)
+    df.write.option("compression", "zstd").parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
