@@ -49,14 +49,16 @@ class MonthlyTarget:
 
     def commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch long, month date").option("recursiveFileLookup", "true") \
+            return self.spark.read.schema("batch long, month date, loaded_through long").option("recursiveFileLookup", "true") \
                 .json(f"{self.path}/commits")
         except AnalysisException:
             return None
 
-    def last_batch(self) -> int | None:
+    def progress(self) -> tuple[int, int | None]:
+        """The number of the last batch (-1 if none) and the latest ``loaded_at`` merged, in microseconds."""
         c = self.commits()
-        return None if c is None else c.agg(F.max("batch").alias("b")).collect()[0].b
+        last = None if c is None else c.agg(F.max("batch").alias("b"), F.max("loaded_through").alias("t")).first()
+        return (-1, None) if last is None or last.b is None else (last.b, last.t)
 
     def month_versions(self) -> dict:
         """For each usage month, the batch that last wrote it (one row per month)."""
@@ -79,38 +81,44 @@ class MonthlyTarget:
             out = out.unionByName(p)
         return out
 
-    def commit(self, rows: DataFrame, batch: int, months) -> None:
+    def commit(self, rows: DataFrame, batch: int, months, loaded_through: int) -> None:
         rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.path}/v={batch}")
-        self.spark.createDataFrame([(batch, m) for m in months], "batch long, month date").coalesce(1) \
+        self.spark.createDataFrame([(batch, m, loaded_through) for m in months],
+                                   "batch long, month date, loaded_through long").coalesce(1) \
             .write.mode("overwrite").json(f"{self.path}/commits/{batch}")
 
 
 def merge_usage_records_into(spark: SparkSession, usage: DataFrame, target_dir: str,
                              shared_workload: str = SHARED_WORKLOAD, max_batches: int | None = None,
                              batch_unit: str = "quarter") -> DataFrame:
-    """Load ``usage`` into the target at ``target_dir`` batch by batch, resuming
-    after the last committed batch; returns the target's current rows.
-    ``max_batches`` stops after that many new batches (as a stopped run would)."""
+    """Load ``usage`` into the target at ``target_dir`` batch by batch; returns
+    the target's current rows.
+
+    Progress is the latest ``loaded_at`` merged.  A later run takes the records
+    from that moment on, that moment included: another record may have arrived
+    in it, and merging one twice changes nothing.  ``max_batches`` stops after
+    that many batches (as a stopped run would)."""
     columns = usage.columns
-    keyed = _keyed(usage, shared_workload).withColumn("__batch", F.trunc("loaded_at", batch_unit))
-    # one row per arrival period: the batch boundaries
-    batches = [r.b for r in keyed.select(F.col("__batch").alias("b")).distinct().orderBy("b").collect()]
     target = MonthlyTarget(spark, target_dir)
-    last = target.last_batch()
-    done = 0
-    for i, b in enumerate(batches):
-        if last is not None and i <= last:
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = keyed.where(F.col("__batch") == F.lit(b)).drop("__batch")
+    last, since = target.progress()
+    kind = usage.schema["loaded_at"].dataType
+
+    def moment(micros: int):
+        return F.timestamp_micros(F.lit(micros)).cast(kind)
+
+    fresh = usage if since is None else usage.where(F.col("loaded_at") >= moment(since))
+    at = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    # one row per arrival period: the batch boundaries
+    periods = fresh.groupBy(F.trunc("loaded_at", batch_unit)).agg(F.min(at).alias("low"), F.max(at).alias("high")) \
+        .where("low is not null").orderBy("low").collect()
+    for number, period in enumerate(periods[:max_batches], last + 1):
+        batch = _keyed(usage.where(F.col("loaded_at").between(moment(period.low), moment(period.high))), shared_workload)
         months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
         current = target.read(set(months))
         rows = batch.select(*columns, MONTH, "__rk", "__o1", "__o2")
         if current is not None:
             rows = rows.unionByName(current.select(*columns, MONTH, "__rk", "__o1", "__o2"))
-        target.commit(latest_per_key(rows, columns), i, months)
-        done += 1
+        target.commit(latest_per_key(rows, columns), number, months, period.high)
     out = target.read()
     if out is None:
         return spark.createDataFrame([], usage.schema)

@@ -58,6 +58,19 @@ def test_merge_resumes_and_equals_one_batch(spark, root, tmp_path):
     _same(again, whole)
 
 
+def test_merge_takes_records_that_arrive_later_in_a_merged_quarter(spark, root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tabassure.streaming.merge import merge_all_at_once, merge_usage_records_into
+    usage = spark.read.parquet(f"{root}/usage_records.parquet")
+    middle = usage.where("loaded_at < timestamp_ntz'2024-08-10'").agg(F.max("loaded_at")).first()[0]
+    target = str(tmp_path / "target")
+    # of the records loaded at the last moment only some have arrived by then
+    first = usage.where((F.col("loaded_at") < F.lit(middle)) | ((F.col("loaded_at") == F.lit(middle)) & (F.col("record_id") % 2 == 0)))
+    merge_usage_records_into(spark, first, target)
+    _same(merge_usage_records_into(spark, usage, target), merge_all_at_once(usage))
+
+
 def _split_by_dates(spark, root, name, date_col, out_root, cuts):
     """Write ``name`` as several files whose date ranges overlap, one file per
     range, so a stream reads it in several batches."""
