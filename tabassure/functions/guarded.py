@@ -34,8 +34,8 @@ def safe_div(num, den) -> Column:
 
 
 def money_units(c) -> Column:
-    """A money value as whole micro-units, ``DECIMAL(18,0)``; null stays null."""
-    return F.rint(col(c) * F.lit(float(MICRO_UNITS))).cast("long").cast("decimal(18,0)")
+    """A money value as whole micro-units, ``DECIMAL(18,0)``; null and NaN give null."""
+    return F.rint(nan_to_null(col(c).cast("double")) * F.lit(float(MICRO_UNITS))).cast("long").cast("decimal(18,0)")
 
 
 def money_value(units) -> Column:

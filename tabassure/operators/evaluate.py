@@ -151,9 +151,14 @@ def feature_overlap(df: DataFrame, label: str, text_features: Sequence[str],
         ranges = df.agg(*[a for i, v in enumerate(vals) for a in (
             F.min(F.when(y, v)).alias(f"__pmin{i}"), F.max(F.when(y, v)).alias(f"__pmax{i}"),
             F.min(F.when(~y, v)).alias(f"__nmin{i}"), F.max(F.when(~y, v)).alias(f"__nmax{i}"))])
+
+        def both(i: int):
+            """Each class has values; otherwise there is no overlap to speak of."""
+            return F.col(f"__pmin{i}").isNotNull() & F.col(f"__nmin{i}").isNotNull()
+
         bounds = ranges.select(*[c for i in range(len(vals)) for c in (
-            F.greatest(f"__pmin{i}", f"__nmin{i}").alias(f"__lo{i}"),
-            F.least(f"__pmax{i}", f"__nmax{i}").alias(f"__hi{i}"))])
+            F.when(both(i), F.greatest(f"__pmin{i}", f"__nmin{i}")).alias(f"__lo{i}"),
+            F.when(both(i), F.least(f"__pmax{i}", f"__nmax{i}")).alias(f"__hi{i}"))])
         rows = with_totals(df.select(*[v.alias(f"__v{i}") for i, v in enumerate(vals)]), bounds)
         share = rows.agg(*[a for i in range(len(vals)) for a in (
             F.max(f"__lo{i}").alias(f"__lo{i}"), F.max(f"__hi{i}").alias(f"__hi{i}"),

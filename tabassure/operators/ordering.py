@@ -35,6 +35,13 @@ def _names(cols: Sequence) -> list[str]:
     return [c for c in cols if isinstance(c, str)]
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` and on ``groups``, where a null group equals a null group."""
+    own = {c: f"__right_{c}" for c in [*keys, *groups]}
+    match = [F.col(k) == F.col(own[k]) for k in keys] + [F.col(g).eqNullSafe(F.col(own[g])) for g in groups]
+    return left.join(right.withColumnsRenamed(own), match, "inner").drop(*own.values())
+
+
 def sequence_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str] = (),
                   name: str = "row_pos", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n in ``order_cols`` order within each group of
@@ -63,7 +70,7 @@ def sequence_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str]
         _PID, *group_cols, "__first",
         (F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          ).alias("__offset"))
-    joined = ranged.join(offsets, on=[_PID, *group_cols] if group_cols else [_PID], how="inner")
+    joined = _join_groups(ranged, offsets, [_PID], group_cols)
     return joined.withColumn(name, (F.col("__offset") + F.col(_MID) - F.col("__first") + 1).cast("long")) \
         .drop(_PID, _MID, "__offset", "__first")
 
@@ -110,7 +117,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     h = F.col("q") * (F.col("__n") - 1)
     targets = targets.withColumn("__h", h).withColumn(
         "__pos", F.explode(F.array_distinct(F.array(F.floor(h).cast("long") + 1, F.ceil(h).cast("long") + 1))))
-    picked = targets.join(ranked, on=[*group_cols, "__pos"], how="inner")
+    picked = _join_groups(targets, ranked, ["__pos"], group_cols)
     lo = F.floor("__h").cast("long") + 1
     agg = picked.groupBy(*group_cols, "q", "__h").agg(
         F.max(F.when(F.col("__pos") == lo, F.col("__v"))).alias("__vlo"),

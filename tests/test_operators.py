@@ -273,3 +273,18 @@ def test_dedupe_impact_against_a_direct_computation(spark):
     assert abs(got.naive_mean - naive) < 1e-9
     assert abs(got.dedup_mean - sum(kept) / len(kept)) < 1e-9
     assert got.rows_removed == len(rows) - len(first)
+
+
+def test_null_groups_nan_costs_signed_zeros_and_single_classes(spark):
+    from tabassure.functions.guarded import money_sum
+    from tabassure.operators.evaluate import feature_overlap
+    from tabassure.operators.ordering import exact_quantiles, sequence_rows
+    from tabassure.operators.profile import profile_table
+    df = spark.createDataFrame([(i, None if i % 4 == 0 else "g", float(i)) for i in range(20)], "i int, g string, v double")
+    numbered = sequence_rows(df, ["i"], ["g"]).collect()
+    assert sorted(r.row_pos for r in numbered if r.g is None) == [1, 2, 3, 4, 5] and len(numbered) == 20
+    assert {r.g: r.value for r in exact_quantiles(df, "v", [0.5], ["g"]).collect()} == {None: 8.0, "g": 10.0}
+    odd = spark.createDataFrame([(1.25, True), (float("nan"), True), (0.0, True), (-0.0, True)], "v double, y boolean")
+    assert odd.agg(money_sum("v")).first()[0] == 1.25
+    assert profile_table(odd, "t").where("column_name = 'v'").first().distinct_count == 2
+    assert not feature_overlap(odd.where("v < 5"), "y", [], ["v"]).first().passes

@@ -70,3 +70,18 @@ def test_assure_and_triage(spark, root):
     tri = release.triage_findings(spark, root).collect()
     assert all(r.known == (r.matched_entry is not None) for r in tri)
     assert any(r.check_id == "domain:business_unit" and r.known for r in tri)
+
+
+def test_twin_keeps_padding(spark, tmp_path):
+    df = spark.createDataFrame([(1, "Payments "), (2, "  two"), (3, None)], "k int, v string")
+    R.write_csv_twin(df, str(tmp_path / "t.csv"))
+    assert {(int(r.k), r.v) for r in R.read_csv_twin(spark, str(tmp_path / "t.csv")).collect()} == {tuple(r) for r in df.collect()}
+
+
+def test_failed_release_does_not_load(spark, root, tmp_path):
+    specs = release.specs_for(root)
+    cards = spark.read.parquet(f"{root}/rate_cards.parquet")
+    specs["rate_cards"].declared_rows = 10 * cards.count()
+    R.publish_release(spark, {"rate_cards": cards}, specs, str(tmp_path), "cost", "v1")
+    with pytest.raises(ValueError, match="failed"):
+        R.load_release(spark, f"{tmp_path}/cost/v1")
