@@ -31,8 +31,9 @@ def _ordering(order_cols: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
 
 
-def _names(cols: Sequence) -> list[str]:
-    return [c for c in cols if isinstance(c, str)]
+def _ranges(df: DataFrame, partitions: int | None) -> int:
+    """How many ranges to cut the rows into; as many as any other shuffle unless stated."""
+    return max(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
@@ -53,8 +54,7 @@ def sequence_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str]
     """
     group_cols = list(group_cols)
     ordering = [F.col(g).asc_nulls_last() for g in group_cols] + _ordering(order_cols)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(max(n, 1), *ordering)
+    ranged = (df.repartitionByRange(_ranges(df, partitions), *ordering)
               .sortWithinPartitions(*ordering)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
@@ -70,7 +70,8 @@ def sequence_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str]
         _PID, *group_cols, "__first",
         (F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          ).alias("__offset"))
-    joined = _join_groups(ranged, offsets, [_PID], group_cols)
+    # one row per range, and one more wherever a group ends within a range
+    joined = _join_groups(ranged, F.broadcast(offsets), [_PID], group_cols)
     return joined.withColumn(name, (F.col("__offset") + F.col(_MID) - F.col("__first") + 1).cast("long")) \
         .drop(_PID, _MID, "__offset", "__first")
 
@@ -85,16 +86,15 @@ def running_totals(df: DataFrame, order_cols: Sequence, sum_cols: Sequence[str],
     are already aggregated to one row per sort key.
     """
     ordering = _ordering(order_cols)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = cut_lineage(df.sparkSession,
-                         df.repartitionByRange(max(n, 1), *ordering).withColumn(_PID, F.spark_partition_id()))
+                         df.repartitionByRange(_ranges(df, partitions), *ordering).withColumn(_PID, F.spark_partition_id()))
     within = Window.partitionBy(_PID).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"__local_{c}") for c in sum_cols])
     totals = ranged.groupBy(_PID).agg(*[F.sum(c).alias(f"__tot_{c}") for c in sum_cols])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}")
                                     for c in sum_cols])
-    out = local.join(offsets, _PID, "inner")
+    out = local.join(F.broadcast(offsets), _PID, "inner")  # one row per range
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.col(f"__off_{c}") + F.col(f"__local_{c}"))
     return out.drop(_PID, *[f"__local_{c}" for c in sum_cols], *[f"__off_{c}" for c in sum_cols])
@@ -117,7 +117,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     h = F.col("q") * (F.col("__n") - 1)
     targets = targets.withColumn("__h", h).withColumn(
         "__pos", F.explode(F.array_distinct(F.array(F.floor(h).cast("long") + 1, F.ceil(h).cast("long") + 1))))
-    picked = _join_groups(targets, ranked, ["__pos"], group_cols)
+    picked = _join_groups(F.broadcast(targets), ranked, ["__pos"], group_cols)  # a few positions per group
     lo = F.floor("__h").cast("long") + 1
     agg = picked.groupBy(*group_cols, "q", "__h").agg(
         F.max(F.when(F.col("__pos") == lo, F.col("__v"))).alias("__vlo"),
@@ -144,8 +144,7 @@ def ordered(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence[str]
     """Range-partition on entity then order and tag each row with its
     partition (``__scan_pid``) and 0-based position in it (``__scan_pos``)."""
     ordering = [F.col(c).asc_nulls_last() for c in entity_cols] + _ordering(order_cols)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    r = (df.repartitionByRange(max(n, 1), *ordering).sortWithinPartitions(*ordering)
+    r = (df.repartitionByRange(_ranges(df, partitions), *ordering).sortWithinPartitions(*ordering)
          .withColumn(_PID, F.spark_partition_id())
          .withColumn(_MID, F.monotonically_increasing_id()))
     r = r.withColumn(_POS, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)).drop(_MID)
@@ -164,7 +163,7 @@ def with_previous(r: DataFrame, entity_cols: Sequence[str], value_cols: Sequence
     last = r.groupBy(_PID).agg(F.max_by(F.struct(ent.alias("e"), *[F.col(c) for c in value_cols]), _POS)
                                .alias("__last"))
     prev_last = last.select(_PID, F.lag("__last").over(Window.orderBy(_PID)).alias("__pl"))
-    out = r.join(prev_last, _PID, "left")
+    out = r.join(F.broadcast(prev_last), _PID, "left")  # one row per range
     first = F.col(_POS) == 0
     prev_ent = F.when(first, F.col("__pl.e")).otherwise(F.lag(ent).over(w))
     out = out.withColumn("__same_entity", F.coalesce(prev_ent.eqNullSafe(ent) & prev_ent.isNotNull(),
@@ -185,7 +184,7 @@ def global_running(r: DataFrame, value, name: str, how: str = "sum") -> DataFram
     totals = r.groupBy(_PID).agg(agg("__gv").alias("__gt"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, agg("__gt").over(before).alias("__go"))
-    out = local.join(offsets, _PID, "left")
+    out = local.join(F.broadcast(offsets), _PID, "left")  # one row per range
     combined = (F.coalesce(F.col("__go"), F.lit(0)) + F.coalesce(F.col("__gl"), F.lit(0)) if how == "sum"
                 else F.greatest(F.col("__go"), F.col("__gl")))
     return out.withColumn(name, combined).drop("__gv", "__gl", "__go")
