@@ -20,7 +20,7 @@ from tabassure.operators.aggregates import small_area_variance as _small_area_va
 from tabassure.operators.checks import rank_permutation_and_decile
 from tabassure.operators.joins import rate_per_capita
 from tabassure.operators.topk import top_k
-from tabassure.operators.windows import rank_and_decile
+from tabassure.operators.windows import rank_and_decile, with_totals
 from tabassure.sources.tables import table
 
 # The seven domain scores of the deprivation index, in table order.
@@ -112,3 +112,27 @@ def defect_category_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Each required crime category has at least one row."""
     return D.category_coverage(crimes(spark, root), "crime_category", CRIME_CATEGORIES)
 
+
+
+def crime_reporting_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Areas that record clearly more or fewer crimes of a category than their
+    population explains, measured in standard deviations of a Poisson count."""
+    people = areas(spark, root).where("resident_population > 0").select("area_code", "resident_population")
+    counted = crimes(spark, root).distinct().groupBy("area_code", "crime_category") \
+        .agg(F.sum("recorded_count").alias("recorded"))
+    per_category = counted.join(people.withColumn("known", F.lit(True)), "area_code", "left").groupBy("crime_category") \
+        .agg(F.sum(F.when(F.col("known"), F.col("recorded"))).alias("total"))
+    # one row that lists the crime categories, with the population of all areas
+    totals = with_totals(per_category.agg(F.collect_list(F.struct("crime_category", "total")).alias("categories")),
+                         people.agg(F.sum("resident_population").alias("population")))
+    grid = with_totals(people, totals).select("*", F.inline("categories"))
+    rows = grid.join(counted, ["area_code", "crime_category"], "left") \
+        .withColumn("recorded_count", F.coalesce("recorded", F.lit(0))) \
+        .withColumn("expected_count", F.coalesce("total", F.lit(0)) / F.col("population") * F.col("resident_population"))
+    z = F.when(F.col("expected_count") > 0,
+               (F.col("recorded_count") - F.col("expected_count")) / F.sqrt("expected_count"))
+    finding = F.when(F.col("z_score") > 3, "more_reported").when(F.col("z_score") < -3, "fewer_reported")
+    return rows.withColumn("z_score", z).select(
+        "area_code", "crime_category", "recorded_count", "expected_count",
+        (F.col("recorded_count") / F.col("resident_population") * 1000).alias("rate_per_1000"), "z_score",
+        finding.otherwise("as_expected").alias("finding"))

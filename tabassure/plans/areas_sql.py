@@ -92,3 +92,21 @@ FROM (SELECT unnest(['burglary', 'criminal_damage', 'drugs', 'other_theft', 'pub
                      'antisocial']) AS c) r
 LEFT JOIN crime_counts cc ON cc.crime_category = r.c GROUP BY r.c
 """
+
+CRIME_REPORTING_OUTLIERS = """
+WITH people AS (SELECT area_code, resident_population AS n FROM area_profiles WHERE resident_population > 0),
+rows AS (SELECT DISTINCT * FROM crime_counts),
+grid AS (SELECT area_code, n, crime_category FROM people, (SELECT DISTINCT crime_category FROM crime_counts)),
+counted AS (
+  SELECT g.area_code, g.crime_category, g.n, CAST(coalesce(sum(recorded_count), 0) AS BIGINT) AS recorded_count
+  FROM grid g LEFT JOIN rows r ON r.area_code = g.area_code AND r.crime_category = g.crime_category GROUP BY ALL),
+expected AS (
+  SELECT *, sum(recorded_count) OVER (PARTITION BY crime_category) / (SELECT sum(n) FROM people) * n AS expected_count
+  FROM counted),
+scored AS (
+  SELECT *, CASE WHEN expected_count > 0 THEN (recorded_count - expected_count) / sqrt(expected_count) END AS z_score
+  FROM expected)
+SELECT area_code, crime_category, recorded_count, expected_count, recorded_count / n * 1000 AS rate_per_1000, z_score,
+       CASE WHEN z_score > 3 THEN 'more_reported' WHEN z_score < -3 THEN 'fewer_reported' ELSE 'as_expected' END AS finding
+FROM scored
+"""

@@ -3,14 +3,16 @@ rank AUC, group order, k-anonymity and remediation, balanced assignment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabassure.functions.guarded import nan_to_null
 from tabassure.functions.scalar import band_score
 from tabassure.operators import defects as D
 from tabassure.operators import evaluate as M
 from tabassure.operators import privacy as K
 from tabassure.operators.checks import check_group_order as _check_group_order
+from tabassure.operators.ordering import position_in_group
 from tabassure.operators.synth import assign_balanced_cells as _assign_balanced_cells
 from tabassure.operators.windows import with_totals
 from tabassure.session import fresh_path
@@ -127,3 +129,34 @@ def cohort_isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     return M.isotonic_calibrate(train, test, "predicted_risk", OUTCOME, "person_id")
+
+
+SUMMER = ("2025-06-01", "2025-09-30")
+WARM_NIGHT_C = 20
+
+
+def heat_visit_list(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to visit first in hot weather: people at high risk who live alone
+    where nights stay warm.  Unknown risk and regions without weather count as
+    met, so missing data takes nobody off the list."""
+    days = table(spark, root, "heat_days").where(F.col("observation_date").between(*[F.lit(d).cast("date") for d in SUMMER]))
+    regional = days.join(table(spark, root, "heat_area_regions"), "area").groupBy("region", "observation_date").agg(
+        F.bool_or(F.col("alert_level") != "Green").alias("alert"),
+        F.bool_or(nan_to_null("temp_min_c") >= WARM_NIGHT_C).alias("warm"))
+    # from here on a region has one row per day of the summer
+    nth = F.row_number().over(Window.partitionBy("region", "alert").orderBy("observation_date"))
+    runs = regional.withColumn("run", F.when(F.col("alert"), F.date_sub("observation_date", nth))) \
+        .groupBy("region", "run").agg(F.count("run").alias("days"), F.count_if("warm").alias("warm"))
+    weather = runs.groupBy("region").agg(F.max("days").alias("longest_alert_run"), F.sum("warm").alias("warm_nights"))
+
+    risk = nan_to_null("predicted_risk")
+    band = F.when(risk >= 0.55, "High").when(risk >= 0.28, "Medium").when(risk.isNotNull(), "Low")
+    people = members(spark, root).withColumn("risk_band", band).join(weather, "region", "left")
+    met = F.coalesce(F.col("risk_band") == "High", F.lit(True)) & F.coalesce(F.col("warm_nights") > 0, F.lit(True))
+    people = people.withColumn("visit_first", met & F.col("lives_alone")).select(
+        "person_id", "region", "risk_band", "lives_alone", "longest_alert_run", "warm_nights", "visit_first",
+        risk.alias("risk"))
+    listed = position_in_group(people.where("visit_first"), ["region"],
+                               [F.col("risk").desc_nulls_first(), F.col("person_id")], "visit_order")
+    others = people.where("not visit_first").withColumn("visit_order", F.lit(None).cast("long"))
+    return listed.unionByName(others).drop("risk")

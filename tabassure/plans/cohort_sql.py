@@ -72,3 +72,28 @@ settings AS (SELECT * FROM (VALUES (0, 'nursing'), (1, 'own_home'), (2, 'residen
 SELECT person_id, b AS assigned_age_band, s AS assigned_care_setting
 FROM r JOIN bands ON bands.i = r.cell // 4 JOIN settings ON settings.j = r.cell % 4
 """
+
+HEAT_VISIT_LIST = """
+WITH days AS (
+  SELECT region, observation_date AS d, bool_or(alert_level <> 'Green') AS alert,
+         coalesce(bool_or(temp_min_c >= 20 AND NOT isnan(temp_min_c)), false) AS warm
+  FROM heat_days JOIN heat_area_regions USING (area)
+  WHERE observation_date BETWEEN DATE '2025-06-01' AND DATE '2025-09-30' GROUP BY ALL),
+runs AS (
+  SELECT region, count(*) AS days FROM (
+    SELECT region, d - CAST(row_number() OVER (PARTITION BY region ORDER BY d) AS INTEGER) AS run FROM days WHERE alert)
+  GROUP BY region, run),
+weather AS (
+  SELECT region, coalesce((SELECT max(days) FROM runs WHERE runs.region = days.region), 0) AS longest_alert_run,
+         count(*) FILTER (warm) AS warm_nights
+  FROM days GROUP BY region),
+people AS (
+  SELECT person_id, region, CASE WHEN isnan(predicted_risk) THEN NULL ELSE predicted_risk END AS risk,
+         CASE WHEN risk >= 0.55 THEN 'High' WHEN risk >= 0.28 THEN 'Medium' WHEN risk IS NOT NULL THEN 'Low' END
+           AS risk_band, lives_alone, longest_alert_run, warm_nights,
+         lives_alone AND coalesce(risk_band = 'High', true) AND coalesce(warm_nights > 0, true) AS visit_first
+  FROM cohort_members LEFT JOIN weather USING (region))
+SELECT * EXCLUDE (risk), CASE WHEN visit_first THEN row_number() OVER (
+         PARTITION BY region, visit_first ORDER BY risk DESC NULLS FIRST, person_id) END AS visit_order
+FROM people
+"""

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabassure.functions.guarded import money_sum, money_total
+from tabassure.functions.guarded import money_sum, money_total, nan_to_null
 from tabassure.functions.scalar import calendar_features
 from tabassure.operators import aggregates as agg
 from tabassure.operators import joins
 from tabassure.operators.sets import domain_diff
 from tabassure.operators.topk import top_k
-from tabassure.operators.windows import mark_duplicates, month_index
+from tabassure.operators.windows import mark_duplicates, month_index, with_totals
 from tabassure.sources.tables import table
 
 SENTINEL_OWNER = "UNALLOCATED"
@@ -109,8 +109,8 @@ def usage_calendar_features(spark: SparkSession, root: str) -> DataFrame:
 def service_domain_diff(spark: SparkSession, root: str) -> DataFrame:
     """Services that vanished, appeared or stayed between 2024 and 2025 usage."""
     u = usage(spark, root)
-    before = u.where(F.year("usage_date") == 2024)
-    after = u.where(F.year("usage_date") == 2025)
+    before = u.where("usage_date between date'2024-01-01' and date'2024-12-31'")
+    after = u.where("usage_date between date'2025-01-01' and date'2025-12-31'")
     return domain_diff(before, after, "service")
 
 
@@ -168,3 +168,64 @@ def platform_month_end_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Per platform, mean daily cost in the last three days of each month
     against other days, and what smoothing the month-end peak would be worth."""
     return agg.month_end_peaks(usage(spark, root), "platform", "usage_date", "cost_gbp", MONTH_END_DAYS)
+
+
+def allocate_unowned_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Share each month's unowned spend on a service among the units that use
+    it, in proportion to their own cost and to the penny, so that the total
+    stays the same.  Unit names are compared trimmed and in lower case."""
+    unit = F.lower(F.regexp_replace("business_unit", r"^\s+|\s+$", ""))
+    own = usage(spark, root).where(nan_to_null("cost_gbp").isNotNull()) \
+        .groupBy(F.trunc("usage_date", "month").alias("month"), "service", unit.alias("business_unit")) \
+        .agg(F.round(money_total("cost_gbp") * 100).cast("decimal(18,0)").alias("own"))
+    # from here on there is one row per month, service and unit, in pence
+    of_service = Window.partitionBy("month", "service")
+    unowned = F.col("business_unit") == SENTINEL_OWNER.lower()
+    weight = F.when(~unowned & (F.col("own") > 0), F.col("own"))
+    parts = own.withColumn("weight", weight).select(
+        "*", F.sum("weight").over(of_service).cast("decimal(18,0)").alias("weights"),
+        F.max(F.when(unowned & (F.col("own") > 0), F.col("own"))).over(of_service).alias("pool"))
+    parts = parts.withColumn("share", F.expr("(pool * weight) div weights").cast("decimal(18,0)")) \
+        .withColumn("remainder", F.expr("(pool * weight) % weights"))
+    left_over = F.col("pool") - F.sum("share").over(of_service)
+    place = F.row_number().over(of_service.orderBy(F.col("remainder").desc_nulls_last(), "business_unit"))
+    received = F.when(unowned & F.col("weights").isNotNull(), -F.col("pool")) \
+        .otherwise(F.col("share") + F.when(place <= left_over, 1).otherwise(0))
+    pence = parts.withColumn("received", F.coalesce(received, F.lit(0)))
+    return pence.select("month", "service", "business_unit", *[
+        (value / 100).cast("double").alias(name) for name, value in (
+            ("own_cost_gbp", F.col("own")), ("received_gbp", F.col("received")),
+            ("total_cost_gbp", F.col("own") + F.col("received")))])
+
+
+MAINFRAME = "mainframe_z"
+
+
+def mainframe_migration_case(spark: SparkSession, root: str) -> DataFrame:
+    """What each mainframe workload would cost on every other platform, if it
+    did the same work there at the utilisation that platform really reaches."""
+    measures = ["vcpu_hours", "memory_gb_hours", "storage_gb", "cost_gbp"]
+    used = usage(spark, root).where(F.col("utilisation_pct").between(0, 100))
+    for c in measures:
+        used = used.where(nan_to_null(c).isNotNull())
+    busy = F.sum(F.col("vcpu_hours") * F.col("utilisation_pct") / 100)
+    reached = used.groupBy("platform").agg(F.try_divide(busy, F.sum("vcpu_hours")).alias("utilisation"))
+    rates = table(spark, root, "rate_cards").where(F.col("platform") != MAINFRAME) \
+        .select("platform", "cpu_rate_gbp", "memory_rate_gbp", "storage_rate_gbp_month")
+    # one row that lists the platforms: a rate card has one row for each
+    targets = rates.join(reached, "platform", "left").agg(
+        F.collect_list(F.struct(*rates.columns, "utilisation")).alias("targets"))
+    workloads = used.where(F.col("platform") == MAINFRAME).groupBy("workload_id").agg(
+        money_sum("cost_gbp").alias("current_cost_gbp"), busy.alias("busy"),
+        F.sum("memory_gb_hours").alias("memory"), F.sum("storage_gb").alias("storage"))
+    options = with_totals(workloads, targets).withColumn("t", F.explode("targets"))
+    hours = F.try_divide(F.col("busy"), F.col("t.utilisation"))
+    cost = F.col("target_vcpu_hours") * F.col("t.cpu_rate_gbp") + F.col("memory") * F.col("t.memory_rate_gbp") \
+        + F.col("storage") * F.col("t.storage_rate_gbp_month") / 30
+    options = options.withColumn("target_vcpu_hours", hours).withColumn("projected_cost_gbp", cost) \
+        .withColumn("saving_gbp", F.col("current_cost_gbp") - F.col("projected_cost_gbp"))
+    cheapest = Window.partitionBy("workload_id").orderBy(F.col("projected_cost_gbp").asc_nulls_last(), "t.platform")
+    best = (F.row_number().over(cheapest) == 1) & (F.col("saving_gbp") > 0)
+    return options.select("workload_id", F.col("t.platform").alias("target_platform"), "current_cost_gbp",
+                          "target_vcpu_hours", "projected_cost_gbp", "saving_gbp",
+                          F.coalesce(best, F.lit(False)).alias("best_option"))

@@ -186,3 +186,53 @@ SELECT platform, month_end_days, other_days, round(m, 2) AS mean_daily_cost_mont
        round((m - o) * month_end_days, 2) AS month_end_excess_gbp
 FROM g
 """
+
+ALLOCATE_UNOWNED_SPEND = r"""
+WITH own AS (
+  SELECT CAST(date_trunc('month', usage_date) AS DATE) AS month, service,
+         lower(regexp_replace(business_unit, '^\s+|\s+$', '', 'g')) AS business_unit,
+         CAST(round(sum(CAST(round(cost_gbp * 1e6) AS HUGEINT)) / 1e4) AS HUGEINT) AS own
+  FROM usage_records WHERE cost_gbp IS NOT NULL AND NOT isnan(cost_gbp) GROUP BY ALL),
+takers AS (
+  SELECT o.*, u.own AS pool, sum(o.own) OVER s AS weights
+  FROM own o JOIN own u ON o.month = u.month AND o.service = u.service
+   AND u.business_unit = 'unallocated' AND u.own > 0
+  WHERE o.business_unit <> 'unallocated' AND o.own > 0
+  WINDOW s AS (PARTITION BY o.month, o.service)),
+shares AS (
+  SELECT *, pool * own // CAST(weights AS HUGEINT) AS share, pool * own % CAST(weights AS HUGEINT) AS remainder
+  FROM takers),
+given AS (
+  SELECT month, service, business_unit, pool,
+         share + CASE WHEN row_number() OVER (PARTITION BY month, service ORDER BY remainder DESC, business_unit)
+                           <= pool - sum(share) OVER (PARTITION BY month, service) THEN 1 ELSE 0 END AS received
+  FROM shares),
+moved AS (
+  SELECT month, service, business_unit, received FROM given
+  UNION ALL SELECT month, service, 'unallocated', -max(pool) FROM given GROUP BY month, service)
+SELECT month, service, business_unit, own / 100 AS own_cost_gbp, coalesce(received, 0) / 100 AS received_gbp,
+       (own + coalesce(received, 0)) / 100 AS total_cost_gbp
+FROM own LEFT JOIN moved USING (month, service, business_unit)
+"""
+
+MAINFRAME_MIGRATION_CASE = """
+WITH used AS (
+  SELECT *, vcpu_hours * utilisation_pct / 100 AS busy FROM usage_records
+  WHERE utilisation_pct BETWEEN 0 AND 100 AND NOT isnan(vcpu_hours) AND NOT isnan(memory_gb_hours)
+    AND NOT isnan(storage_gb) AND NOT isnan(cost_gbp)),
+reached AS (SELECT platform, sum(busy) / nullif(sum(vcpu_hours), 0) AS utilisation FROM used GROUP BY platform),
+workloads AS (
+  SELECT workload_id, sum(cost_gbp) AS cost, sum(busy) AS busy, sum(memory_gb_hours) AS memory,
+         sum(storage_gb) AS storage
+  FROM used WHERE platform = 'mainframe_z' GROUP BY workload_id),
+options AS (
+  SELECT workload_id, r.platform AS target_platform, cost AS current_cost_gbp,
+         busy / nullif(utilisation, 0) AS target_vcpu_hours,
+         busy / nullif(utilisation, 0) * cpu_rate_gbp + memory * memory_rate_gbp
+           + storage * storage_rate_gbp_month / 30 AS projected_cost_gbp
+  FROM workloads, rate_cards r LEFT JOIN reached USING (platform) WHERE r.platform <> 'mainframe_z')
+SELECT *, current_cost_gbp - projected_cost_gbp AS saving_gbp,
+       coalesce(current_cost_gbp > projected_cost_gbp AND row_number() OVER (
+         PARTITION BY workload_id ORDER BY projected_cost_gbp NULLS LAST, target_platform) = 1, false) AS best_option
+FROM options
+"""

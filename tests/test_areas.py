@@ -13,6 +13,7 @@ CASES = [
     (areas.area_top_k_overlap, areas_sql.AREA_TOP_K_OVERLAP),
     (areas.defect_population_trap, areas_sql.DEFECT_POPULATION_TRAP),
     (areas.defect_category_coverage, areas_sql.DEFECT_CATEGORY_COVERAGE),
+    (areas.crime_reporting_outliers, areas_sql.CRIME_REPORTING_OUTLIERS),
 ]
 
 

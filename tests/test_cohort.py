@@ -12,6 +12,7 @@ CASES = [
     (cohort.k_anonymity_cohort, cohort_sql.K_ANONYMITY_COHORT),
     (cohort.l_diversity_cohort, cohort_sql.L_DIVERSITY_COHORT),
     (cohort.assign_balanced_cells, cohort_sql.ASSIGN_BALANCED_CELLS),
+    (cohort.heat_visit_list, cohort_sql.HEAT_VISIT_LIST),
 ]
 
 

@@ -20,6 +20,8 @@ CASES = [
     (finops.usage_late_arrivals, finops_sql.USAGE_LATE_ARRIVALS),
     (finops.mainframe_reduction_impact, finops_sql.MAINFRAME_REDUCTION_IMPACT),
     (finops.platform_month_end_peaks, finops_sql.PLATFORM_MONTH_END_PEAKS),
+    (finops.allocate_unowned_spend, finops_sql.ALLOCATE_UNOWNED_SPEND),
+    (finops.mainframe_migration_case, finops_sql.MAINFRAME_MIGRATION_CASE),
 ]
 
 # Rounded outputs whose last digit may differ where the unrounded double lies
