@@ -8,7 +8,7 @@ so they can be combined with ``unionByName``.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,8 @@ HEAT_DAYS_COLUMNS = {
     "area": "string", "observation_date": "date", "temp_max_c": "double", "temp_min_c": "double",
     "relative_humidity_pct": "double", "alert_level": "string", "issued_at": "datetime",
 }
-# Rows per table at scale factor 1.
-DECLARED_ROWS_AT_SCALE_1 = {"usage_records": 2_800_000, "station_readings": 445_000, "messages": 90_000}
+# Rows that each table has when it is complete.
+DECLARED_ROWS = {"usage_records": 2_800_000, "station_readings": 445_000, "messages": 90_000}
 ENVIRONMENTS = ["prod", "preprod", "test", "dev", "dr"]
 ALERT_LEVELS = ["Green", "Yellow", "Amber", "Red"]
 # The owning business units of usage, exactly as written, with the placeholder for unowned spend.
@@ -54,24 +54,10 @@ def check_usage_columns(spark: SparkSession, root: str) -> DataFrame:
     return C.check_columns(_usage(spark, root), list(USAGE_COLUMNS), "columns:usage_records")
 
 
-def scale_of(root: str) -> float | None:
-    """The scale factor named by a folder called ``sf<number>``, if any."""
-    m = re.search(r"sf([0-9]+(?:\.[0-9]+)?)/?$", root)
-    return float(m.group(1)) if m else None
-
-
-def check_row_count(spark: SparkSession, root: str, scale: float | None = None) -> DataFrame:
-    """Each table's row count lies within 20% of its declared size at the scale
-    of the release; without a known scale the tables are undeclared."""
-    scale = scale if scale is not None else scale_of(root)
-    parts = []
-    for name, per_scale in DECLARED_ROWS_AT_SCALE_1.items():
-        declared = int(round(per_scale * scale)) if scale is not None else None
-        parts.append(C.check_row_count(table(spark, root, name), name, declared))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def check_row_count(spark: SparkSession, root: str, declared: dict[str, int | None] = DECLARED_ROWS) -> DataFrame:
+    """Each table's row count lies within 20% of its declared size; a table declared without one passes."""
+    parts = [C.check_row_count(table(spark, root, name), name, rows) for name, rows in declared.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +131,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _cost_rule(considered=None) -> C.RowRule:
+def cost_rule(considered=None) -> C.RowRule:
     return C.computed_rule("cost_gbp", F.col("__expected"), round_to=2, rel_tol=0.01, considered=considered,
                            check_id="computed:cost_gbp")
 
@@ -153,7 +139,7 @@ def _cost_rule(considered=None) -> C.RowRule:
 def check_computed_cost(spark: SparkSession, root: str) -> DataFrame:
     """Billed cost against the rate-card price, within rounding or 1%."""
     priced = rate_card_price(_usage(spark, root), table(spark, root, "rate_cards"))
-    return C.evaluate_rules(priced, [_cost_rule()]).select("check_id", "element_count", "unexpected_count", "success")
+    return C.evaluate_rules(priced, [cost_rule()]).select("check_id", "element_count", "unexpected_count", "success")
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +179,7 @@ def usage_quality_report(spark: SparkSession, root: str) -> DataFrame:
     rules += [C.domain_rule("environment", ENVIRONMENTS), C.domain_rule("business_unit", BUSINESS_UNITS),
               C.range_rule("utilisation_pct", 0, 100), C.range_rule("cost_gbp", 0, None),
               C.pattern_rule("workload_id", IDENTIFIER_PATTERNS[0][2]),
-              _cost_rule(considered=F.col("__rated").isNotNull())]
+              cost_rule(considered=F.col("__rated").isNotNull())]
     sentinel = C.RowRule("defect:unallocated_rows", F.lit(True), F.lit(False),
                          extras={"observed": F.try_divide(F.count_if(F.col("business_unit") == "UNALLOCATED")
                                                           .cast("double"), F.count(F.lit(1)))},

@@ -40,9 +40,11 @@ def test_schema_checks(spark, root):
     types = {(r.table_name, r.column_name): r.success for r in quality.check_types(spark, root).collect()}
     assert types[("heat_days", "issued_at")] is False
     assert all(v for k, v in types.items() if k != ("heat_days", "issued_at"))
-    sizes = {r.table_name: r for r in quality.check_row_count(spark, root).collect()}
-    assert sizes["usage_records"].low is not None
-    assert quality.scale_of("/data/sf0.01") == 0.01 and quality.scale_of("/data/release") is None
+    rows = spark.read.parquet(f"{root}/messages.parquet").count()
+    declared = {"usage_records": 10, "messages": rows, "station_readings": None}
+    sizes = {r.table_name: r for r in quality.check_row_count(spark, root, declared).collect()}
+    assert (sizes["usage_records"].low, sizes["usage_records"].high, sizes["usage_records"].success) == (8, 12, False)
+    assert sizes["messages"].success and sizes["station_readings"].success and sizes["station_readings"].low is None
 
 
 def test_quality_report_is_one_scan(spark, root):

@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabassure.operators.baseline import drift_from_saved, save_profile
 from tabassure.plans import release
 from tabassure.sources import release as R
 
@@ -26,7 +28,7 @@ def test_publish_and_load(spark, root, tmp_path):
 
 
 def test_rejects_undeclared_column_order(spark, root, tmp_path):
-    specs = release.specs_for(root)
+    specs = release.specs_for()
     usage = spark.read.parquet(f"{root}/usage_records.parquet")
     swapped = usage.select("workload_id", "record_id", *usage.columns[2:])
     tables = {"usage_records": swapped, "rate_cards": spark.read.parquet(f"{root}/rate_cards.parquet")}
@@ -37,7 +39,7 @@ def test_rejects_undeclared_column_order(spark, root, tmp_path):
 
 
 def test_sample_instead_of_twin_for_large_tables(spark, root, tmp_path):
-    specs = release.specs_for(root)
+    specs = release.specs_for()
     specs["usage_records"].declared_rows = 2_000_000
     tables = {"usage_records": spark.read.parquet(f"{root}/usage_records.parquet")}
     m = R.publish_release(spark, tables, specs, str(tmp_path / "s"), "cost", "v1").collect()[0]
@@ -79,9 +81,40 @@ def test_twin_keeps_padding(spark, tmp_path):
 
 
 def test_failed_release_does_not_load(spark, root, tmp_path):
-    specs = release.specs_for(root)
+    specs = release.specs_for()
     cards = spark.read.parquet(f"{root}/rate_cards.parquet")
     specs["rate_cards"].declared_rows = 10 * cards.count()
     R.publish_release(spark, {"rate_cards": cards}, specs, str(tmp_path), "cost", "v1")
     with pytest.raises(ValueError, match="failed"):
         R.load_release(spark, f"{tmp_path}/cost/v1")
+
+
+def test_each_suite_finds_its_fault(spark, root, tmp_path):
+    # made-up faults: a platform without a rate card, a wrong cost, and a service that the saved profile lacks
+    usage, cards, days = (spark.read.parquet(f"{root}/{t}.parquet") for t in release.TABLES)
+    good = usage.where("business_unit = 'Payments' and cost_gbp > 1 and platform = 'mainframe_z'").limit(50)
+    bad = good.withColumn("platform", F.when(F.col("record_id") % 2 == 0, "abacus").otherwise(F.col("platform"))) \
+        .withColumn("cost_gbp", F.col("cost_gbp") * 3).withColumn("service", F.lit("new service"))
+    profiles = str(tmp_path / "profiles")
+    for name, df in zip(release.TABLES, (good, cards, days)):
+        save_profile(df, name, profiles)
+    R.publish_release(spark, dict(zip(release.TABLES, (bad, cards, days))), release.specs_for(), str(tmp_path), "cost", "v1")
+    results = release.assurance_results(spark, f"{tmp_path}/cost/v1", profiles).collect()
+    passed = {(r.table_name, r.check_id): r.success for r in results}
+    for check in ("foreign_key:platform", "computed:cost_gbp", "drift:profile"):
+        assert passed["usage_records", check] is False
+    assert passed["usage_records", "types"] and passed["rate_cards", "drift:profile"] and passed["daily_intensity", "types"]
+
+
+def test_drift_from_a_saved_profile(spark, tmp_path):
+    schema = "c string, v double, e int"
+    old = spark.createDataFrame([("x", 1.0, None), ("y", 2.0, None), ("x", 3.0, None), ("y", 4.0, None)], schema)
+    new = spark.createDataFrame([("x", None, None), ("z", float("nan"), None), ("x", 3.0, 1), ("z", 40.0, 1), ("x", 3.0, 1)], schema)
+    saved = str(tmp_path / "saved")
+    assert drift_from_saved(spark, {"t": old}, saved, str(tmp_path / "a")).count() == 0
+    got = {(r.column_name, r.difference, r.detail, r.baseline_value, r.current_value)
+           for r in drift_from_saved(spark, {"t": new}, saved, str(tmp_path / "b")).collect()}
+    assert got == {("c", "category disappeared", "y", None, None), ("c", "category appeared", "z", None, None),
+                   (None, "row count changed", None, 4, 5), ("v", "distinct values changed", None, 4, 2),
+                   ("v", "null rate changed", None, 0, 0.4), ("e", "null rate changed", None, 1, 0.4),
+                   ("v", "minimum moved", None, 1, 3), ("v", "median moved", None, 2.5, 3), ("v", "maximum moved", None, 4, 40)}
