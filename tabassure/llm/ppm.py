@@ -116,6 +116,30 @@ def context_probabilities(codes: DataFrame, order: int) -> DataFrame:
     return level.select("key", F.when(F.col("n") > 0, seen).otherwise(escape("total", "kinds") * F.col("rest")).alias("p"))
 
 
+class _Places:
+    """Finds the places of many numbers in an unordered array that holds them all, by a hash table: much faster than
+    binary search, which misses the processor's cache at every step."""
+
+    def __init__(self, keys: np.ndarray):
+        self._shift = np.uint64(63 - len(keys).bit_length())
+        slots = self._slots(keys)
+        self._places = np.argsort(slots)
+        self._keys = keys[self._places]
+        counts = np.bincount(slots, minlength=1 << (64 - int(self._shift)))
+        self._first = np.minimum(np.cumsum(counts) - counts, max(len(keys) - 1, 0))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).astype(np.int64)
+
+    def of(self, sought: np.ndarray) -> np.ndarray:
+        at = self._first[self._slots(sought)]
+        unmet = np.flatnonzero(self._keys[at] != sought)
+        while len(unmet):
+            at[unmet] += 1
+            unmet = unmet[self._keys[at[unmet]] != sought[unmet]]
+        return self._places[at]
+
+
 def _score_block(order: int, end_value: float, train_tokens: int):
     def score(docs: pa.Table, model: pa.Table) -> pa.Table:
         is_word = model.column("is_word").to_numpy()
@@ -124,16 +148,15 @@ def _score_block(order: int, end_value: float, train_tokens: int):
         tables = {}
         for kind in (True, False):
             rows = np.flatnonzero(is_word == kind)
-            rows = rows[np.argsort(keys[rows])]
-            tables[kind] = keys[rows], value[rows], known[rows]
+            tables[kind] = _Places(keys[rows]), value[rows], known[rows]
         out = []
         for batch in docs.select(["doc_id", "learn", "text"]).combine_chunks().to_batches():
             for piece in texts.slices(batch, "text"):
                 raw = texts.flat_bytes(piece.column("text"))
                 words, word_off = _words(*raw)
-                at = np.searchsorted(tables[True][0], words)
+                at = tables[True][0].of(words)
                 codes, code_off = context_codes(*raw, order)
-                bits = tables[False][1][np.searchsorted(tables[False][0], codes)]
+                bits = tables[False][1][tables[False][0].of(codes)]
                 n = piece.num_rows
                 out.append(pa.table({
                     "doc_id": piece.column("doc_id"), "held_out": pa.array(~piece.column("learn").to_numpy(zero_copy_only=False)),
