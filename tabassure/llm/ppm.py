@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tabassure.llm import texts
 from tabassure.llm.tables import written
 
 _END = 255
+_SLICE = 1 << 20  # bytes of text worked on at once; each takes about a hundred bytes of memory
 
 
 def context_codes(data: np.ndarray, off: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +64,8 @@ def _keys_of_block(order: int):
     """All words and contexts of a block, with how often its training texts have them."""
     def collect(table: pa.Table) -> pa.Table:
         found = {True: [], False: []}
-        for batch in table.select(["text", "learn"]).combine_chunks().to_batches():
-            for piece in texts.slices(batch, "text"):
+        for batch in table.select(["text", "learn"]).to_batches():
+            for piece in texts.slices(batch, "text", _SLICE):
                 learn = piece.column("learn").to_numpy(zero_copy_only=False)
                 raw = texts.flat_bytes(piece.column("text"))
                 for is_word, (keys, begins) in ((True, _words(*raw)), (False, context_codes(*raw, order))):
@@ -116,54 +118,54 @@ def context_probabilities(codes: DataFrame, order: int) -> DataFrame:
     return level.select("key", F.when(F.col("n") > 0, seen).otherwise(escape("total", "kinds") * F.col("rest")).alias("p"))
 
 
-class _Places:
-    """Finds the places of many numbers in an unordered array that holds them all, by a hash table: much faster than
-    binary search, which misses the processor's cache at every step."""
+class _Lookup:
+    """Values of many numbers, all of which it must hold, by a hash table: much faster than binary search, which misses
+    the processor's cache at every step."""
 
-    def __init__(self, keys: np.ndarray):
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
         self._shift = np.uint64(63 - len(keys).bit_length())
         slots = self._slots(keys)
-        self._places = np.argsort(slots)
-        self._keys = keys[self._places]
-        counts = np.bincount(slots, minlength=1 << (64 - int(self._shift)))
-        self._first = np.minimum(np.cumsum(counts) - counts, max(len(keys) - 1, 0))
+        order = np.argsort(slots)
+        self._keys = keys[order]
+        self._values = [v[order] for v in values]
+        counts = np.bincount(slots, minlength=1 << (64 - int(self._shift))).astype(np.int32)
+        self._first = np.minimum(np.cumsum(counts, dtype=np.int32) - counts, max(len(keys) - 1, 0))
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).astype(np.int32)
 
-    def of(self, sought: np.ndarray) -> np.ndarray:
+    def of(self, sought: np.ndarray) -> list[np.ndarray]:
         at = self._first[self._slots(sought)]
         unmet = np.flatnonzero(self._keys[at] != sought)
         while len(unmet):
             at[unmet] += 1
             unmet = unmet[self._keys[at[unmet]] != sought[unmet]]
-        return self._places[at]
+        return [v[at] for v in self._values]
 
 
 def _score_block(order: int, end_value: float, train_tokens: int):
     def score(docs: pa.Table, model: pa.Table) -> pa.Table:
-        is_word = model.column("is_word").to_numpy()
-        keys, value = model.column("key").to_numpy().view(np.uint64), model.column("value").to_numpy()
-        known = model.column("known").to_numpy()
-        tables = {}
-        for kind in (True, False):
-            rows = np.flatnonzero(is_word == kind)
-            tables[kind] = _Places(keys[rows]), value[rows], known[rows]
+        def lookup(rows: pa.ChunkedArray, *values: str) -> _Lookup:
+            part = model.select(["key", *values]).filter(rows)
+            return _Lookup(part.column("key").to_numpy().view(np.uint64), *[part.column(v).to_numpy() for v in values])
+
+        is_word = model.column("is_word")
+        words_of, contexts_of = lookup(is_word, "value", "known"), lookup(pc.invert(is_word), "value")
         out = []
-        for batch in docs.select(["doc_id", "learn", "text"]).combine_chunks().to_batches():
-            for piece in texts.slices(batch, "text"):
+        for batch in docs.select(["doc_id", "learn", "text"]).to_batches():
+            for piece in texts.slices(batch, "text", _SLICE):
                 raw = texts.flat_bytes(piece.column("text"))
                 words, word_off = _words(*raw)
-                at = tables[True][0].of(words)
+                value, known = words_of.of(words)
                 codes, code_off = context_codes(*raw, order)
-                bits = tables[False][1][tables[False][0].of(codes)]
+                bits, = contexts_of.of(codes)
                 n = piece.num_rows
                 out.append(pa.table({
                     "doc_id": piece.column("doc_id"), "held_out": pa.array(~piece.column("learn").to_numpy(zero_copy_only=False)),
                     "n_tokens": np.diff(word_off) + 1,
-                    "n_known": texts.totals(tables[True][2][at], word_off) + (train_tokens > 0),
+                    "n_known": texts.totals(known, word_off) + (train_tokens > 0),
                     "train_tokens": np.full(n, train_tokens),
-                    "base_score": texts.totals(tables[True][1][at], word_off) + end_value,
+                    "base_score": texts.totals(value, word_off) + end_value,
                     "score": texts.totals(bits, code_off)}))
         return pa.concat_tables(out)
     return score
