@@ -121,13 +121,16 @@ def _compare(least: float):
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
-                    tables: int = 10, groups: int = 2, scale: float = 0.7, block_rows: int = 2000,
+                    tables: int = 16, groups: int = 2, scale: float = 0.5, block_rows: int = 2000,
                     tile_buckets: int = 200) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every vector.
 
     ``n_links`` counts the other vectors found with a cosine of ``least`` or more, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the vector that stands for its component.  Vectors of different lengths
     never link.  Ids must be integers; rows that share an id count as one vector with all their links.
+
+    ``tables``, ``groups`` and ``scale`` are set for a ``least`` of 0.9: a pair at exactly that cosine meets in a table
+    with a chance of about 17%, and so in one of 16 with 95%.  A lower ``least`` needs more tables or a smaller scale.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

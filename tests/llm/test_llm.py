@@ -106,6 +106,18 @@ def test_lattice_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_lattice_finds_pairs_just_above_the_threshold(spark):
+    rng = np.random.default_rng(6)
+    a, b = rng.standard_normal((2, 600, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.92, len(a))[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([a, cosine * a + np.sqrt(1 - cosine ** 2) * b]))]
+    got = lattice.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where(F.col("vec_id") - F.col("component_id") == len(a)).count() >= 0.9 * len(a)
+
+
 def test_e8_points_are_nearest():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(200, 8))
