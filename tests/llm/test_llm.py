@@ -168,6 +168,17 @@ def test_perplexity_rules(spark, docs, none):
     assert perplexity.verdicts(empty, perplexity.bands(empty)).count() == 0
 
 
+def test_copies_and_empty_texts_do_not_narrow_a_perplexity_band(spark):
+    rng = random.Random(12)
+    clean = [("de", prose(rng, 80)) for _ in range(40)] + [("fr", prose(rng, 80)) for _ in range(40)]
+    rows = clean + [("de", clean[0][1])] * 160 + [("fr", "")] * 160
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    scored = perplexity.score(docs, perplexity.fit(docs), ["doc_id", "lang"])
+    # the copied text itself is boilerplate: the model has learnt it by heart
+    kept = perplexity.verdicts(scored, perplexity.bands(scored)).where("kept and doc_id between 1 and 79")
+    assert kept.count() == len(clean) - 1
+
+
 def test_quality_classifier_separates_held_out_texts(spark, none):
     rng = random.Random(9)
     good = [prose(rng, 60) for _ in range(300)]
