@@ -179,6 +179,16 @@ def test_copies_and_empty_texts_do_not_narrow_a_perplexity_band(spark):
     assert kept.count() == len(clean) - 1
 
 
+def test_rare_languages_have_perplexity_bands_of_their_own(spark):
+    sizes = {"en": 9000, "aa": 7, "bb": 5, None: 3}
+    rows = [(lang, 20, 0, 2.0 + 2 * k + 0.01 * (i % 9), 1000, i) for k, (lang, n) in enumerate(sizes.items()) for i in range(n)]
+    scored = spark.createDataFrame(rows, "lang string, n_words long, n_repeat_words long, bits_per_char double, "
+                                         "n_scored long, text_hash long")
+    limits = perplexity.bands(scored)
+    assert {r.band_lang for r in limits.collect()} == set(sizes)
+    assert perplexity.verdicts(scored, limits).where("kept").count() == len(rows)
+
+
 def test_quality_classifier_separates_held_out_texts(spark, none):
     rng = random.Random(9)
     good = [prose(rng, 60) for _ in range(300)]
