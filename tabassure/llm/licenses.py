@@ -12,7 +12,7 @@ first, and each place is aligned by itself.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -97,10 +97,40 @@ def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return texts.PrefixHash(data).of(start, end), word_off
 
 
-def _places(starts: np.ndarray, slack: int) -> list[int]:
-    """Where a copy may begin: one place for each run of beginnings that lie within ``slack`` words of each other."""
-    starts = np.sort(starts)
-    return starts[np.flatnonzero(np.concatenate(([True], np.diff(starts) > slack)))].tolist()
+def _gaps(taken: list[tuple[int, int]], low: int, high: int) -> list[tuple[int, int]]:
+    """What the sorted stretches ``taken`` leave free between low and high."""
+    free = []
+    for a, b in taken[max(bisect_left(taken, (low, 0)) - 1, 0):]:
+        if a >= high:
+            break
+        if a > low:
+            free.append((low, a))
+        low = max(low, b)
+    return free + [(low, high)] if low < high else free
+
+
+def _copies(text: np.ndarray, template: np.ndarray, begins: np.ndarray, least: float) -> list[tuple[int, int, int]]:
+    """First word, end and number of aligned words of each copy of the template, which begin near ``begins``.
+
+    The beginning that most runs of words speak for is aligned first, then the others in what is still free.
+    """
+    size, slack = len(template), len(template) // 4 + 1
+    if len(text) < least * size:
+        return []
+    places, support = np.unique(begins, return_counts=True)
+    known = np.concatenate(([0], np.cumsum(np.isin(text, template))))
+    wanted, taken, found = template.tolist(), [], []
+    for place in places[np.argsort(-support, kind="stable")].tolist():
+        for low, high in _gaps(taken, max(place - slack, 0), min(place + size + slack, len(text))):
+            if known[high] - known[low] < least * size:
+                continue
+            first, pairs = low, align(text[low:high].tolist(), wanted)
+            if low <= place and len(exact := align(text[place:min(place + size, high)].tolist(), wanted)) >= len(pairs):
+                first, pairs = place, exact
+            if len(pairs) >= least * size:
+                insort(taken, (first + pairs[0][0], first + pairs[-1][0] + 1))
+                found.append((first + pairs[0][0], first + pairs[-1][0] + 1, len(pairs)))
+    return sorted(found)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, str] = TEMPLATES,
@@ -135,14 +165,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
                 begin = which - found_off[doc] - within[entry]
                 for group in np.unique(groups).tolist():
                     i, t = divmod(group, len(names))
-                    text, template = words[word_off[i]:word_off[i + 1]], wanted[t]
-                    slack, after = len(template) // 4 + 1, 0
-                    for place in _places(begin[groups == group], slack):
-                        first = max(place - slack, after)
-                        pairs = align(text[first:place + len(template) + slack].tolist(), template.tolist())
-                        if len(pairs) >= least_coverage * len(template):
-                            at, after = first + pairs[0][0], first + pairs[-1][0] + 1
-                            rows.append((ids[i].as_py(), names[t], at, after - at, len(pairs) / len(template)))
+                    text = words[word_off[i]:word_off[i + 1]]
+                    for first, end, n in _copies(text, wanted[t], begin[groups == group], least_coverage):
+                        rows.append((ids[i].as_py(), names[t], first, end - first, n / len(wanted[t])))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, result)], schema=result)
 

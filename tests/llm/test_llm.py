@@ -277,3 +277,13 @@ def test_license_scan(spark, none):
     assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT"), (2, "MIT"), (2, "MIT"), (7, "MIT notice")]
     assert next(r.first_word for r in got if r.doc_id == 1) == 50
     assert licenses.scan(none).count() == 0
+
+
+def test_common_phrases_before_a_license_do_not_hide_it(spark):
+    mit = licenses.TEMPLATES["MIT"]
+    before = "The software is released under these terms: "
+    rows = [(1, before + mit), (2, before + mit + " " + before + mit)]
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    n = len(mit.split())
+    assert sorted((r.doc_id, r.license, r.first_word, r.n_words, r.coverage) for r in got) == \
+        [(1, "MIT", 7, n, 1.0), (2, "MIT", 7, n, 1.0), (2, "MIT", 14 + n, n, 1.0)]
