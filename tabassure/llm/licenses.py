@@ -12,9 +12,11 @@ first, and each place is aligned by itself.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame
 
 from tabassure.llm import texts
 
-# Texts and notices of common licenses.
-TEMPLATES = {
+TEXTS = Path(__file__).with_name("license_texts")
+
+# Short texts, and notices in wordings of their own.
+_BASIC = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -50,6 +54,74 @@ governing permissions and limitations under the License.""",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
+_NAMES = {
+    "MIT": ["the MIT License."],
+    "ISC": ["the ISC License."],
+    "BSD-2-Clause": ["the BSD 2-Clause License.", "the 2-Clause BSD License."],
+    "BSD-3-Clause": ["the BSD 3-Clause License.", "the 3-Clause BSD License."],
+    "Apache-2.0": ["the Apache License, Version 2.0.", "the Apache License 2.0."],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0.", "the Mozilla Public License 2.0."],
+    "CC0-1.0": ["CC0 1.0 Universal."],
+}
+_GNU = {"GPL": ("", "2", "3"), "LGPL": ("Lesser ", "2.1", "3"), "AGPL": ("Affero ", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_NETWORK_USE = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of
+this License, if you modify the Program, your modified version must prominently offer all users interacting with it
+remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge,
+through some standard or customary means of facilitating copying of software. """
+
+
+def _gnu_header(kind: str, version: str) -> str:
+    return f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind}General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public
+License for more details."""
+
+
+def _templates() -> dict[str, list[str]]:
+    """Texts, file headers and notices of common licenses, each in one or more wordings.
+
+    Licenses of a family that differ in a few passages are made from one text, close enough to tell them apart.
+    """
+    out = {name: [text] for name, text in _BASIC.items()}
+    names = {name: list(several) for name, several in _NAMES.items()}
+    for path in sorted(TEXTS.glob("*.txt")):
+        out[f"{path.stem} text"] = [path.read_text(encoding="utf-8")]
+    bsd = out["BSD-2-Clause text"][0]
+    bsd = bsd[bsd.index("Redistribution"):]
+    out["BSD-2-Clause text"] = [bsd]
+    out["BSD-3-Clause text"] = [bsd.replace("THIS SOFTWARE IS", _NO_ENDORSEMENT + "THIS SOFTWARE IS", 1)]
+    gpl = out["GPL-3.0 text"][0]
+    before, after = gpl.index("13. Use with"), gpl.index("14. Revised")
+    affero = gpl[:before] + _NETWORK_USE + gpl[after:]
+    out["AGPL-3.0 text"] = [affero.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+                            .replace("29 June 2007", "19 November 2007")]
+    out["MPL-2.0 header"] = [_MPL_HEADER]
+    for family, (kind, *versions) in _GNU.items():
+        for version in versions:
+            name = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+            out[f"{name} header"] = [_gnu_header(kind, version)]
+            names[name] = [f"the GNU {kind}General Public License, version {version}.",
+                           f"the GNU {kind}General Public License v{name.split('-')[1]}."]
+    share_alike = out["CC-BY-SA-4.0 text"][0]
+    for short, long in _CREATIVE_COMMONS.items():
+        out[f"CC-{short}-4.0 text"] = [share_alike.replace("Attribution-ShareAlike", long)]
+        names[f"CC-{short}-4.0"] = [f"CC {short} 4.0.", f"a Creative Commons {long} 4.0 International License."]
+    for name, several in names.items():
+        known = out.setdefault(f"{name} notice", [])
+        known += [w for n in several for lead in ("Released", "Licensed") if (w := f"{lead} under {n}") not in known]
+    return out
+
+
+TEMPLATES = _templates()
 
 
 def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]:
@@ -115,39 +187,97 @@ def _copies(text: np.ndarray, template: np.ndarray, begins: np.ndarray, least: f
     The beginning that most runs of words speak for is aligned first, then the others in what is still free.
     """
     size, slack = len(template), len(template) // 4 + 1
-    if len(text) < least * size:
+    kinds, most = np.unique(template, return_counts=True)
+
+    def may_cover(part: np.ndarray) -> bool:
+        """Whether enough words of the template occur at all, in any order."""
+        at = np.minimum(np.searchsorted(kinds, part), len(kinds) - 1)
+        n = np.bincount(at[kinds[at] == part], minlength=len(kinds))
+        return np.minimum(n, most).sum() >= least * size
+
+    if not may_cover(text):
         return []
     places, support = np.unique(begins, return_counts=True)
-    known = np.concatenate(([0], np.cumsum(np.isin(text, template))))
     wanted, taken, found = template.tolist(), [], []
-    for place in places[np.argsort(-support, kind="stable")].tolist():
-        for low, high in _gaps(taken, max(place - slack, 0), min(place + size + slack, len(text))):
-            if known[high] - known[low] < least * size:
+    near, hopeless = slack // 2, np.zeros(len(places), bool)
+    for at in np.argsort(-support, kind="stable").tolist():
+        if hopeless[at]:
+            continue
+        place, before = int(places[at]), len(found)
+        for low, high in _gaps(taken, max(place - slack - near, 0), min(place + size + slack + near, len(text))):
+            if high - low < least * size or not may_cover(text[low:high]):
                 continue
-            first, pairs = low, align(text[low:high].tolist(), wanted)
-            if low <= place and len(exact := align(text[place:min(place + size, high)].tolist(), wanted)) >= len(pairs):
-                first, pairs = place, exact
+            first = max(low, place)
+            pairs = align(text[first:min(place + size, high)].tolist(), wanted)
+            if len(pairs) < size and len(wider := align(text[low:high].tolist(), wanted)) > len(pairs):
+                first, pairs = low, wider
             if len(pairs) >= least * size:
                 insort(taken, (first + pairs[0][0], first + pairs[-1][0] + 1))
                 found.append((first + pairs[0][0], first + pairs[-1][0] + 1, len(pairs)))
+        if len(found) == before:  # the words looked at hold those of all beginnings close by
+            hopeless[np.searchsorted(places, place - near):np.searchsorted(places, place + near, "right")] = True
     return sorted(found)
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, str] = TEMPLATES,
+def _sure_run(size: int, least: float, most: int) -> int:
+    """How many words in a row, up to ``most``, stay equal wherever a covered template of this size has other words."""
+    equal = math.ceil(least * size)
+    return max(1, min(most, math.ceil(equal / (size - equal + 1))))
+
+
+def _best(rows: list[tuple]) -> list[tuple]:
+    """Of places that share more than half of the shorter one, the one with most words aligned less words missing."""
+    kept, first, end = [], np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    for score, row in sorted(rows, key=lambda r: (-r[0], r[1][2])):
+        n, a, b = len(kept), row[2], row[2] + row[3]
+        shared = np.minimum(end[:n], b) - np.maximum(first[:n], a)
+        if not (2 * shared > np.minimum(end[:n] - first[:n], b - a)).any():
+            first[n], end[n] = a, b
+            kept.append(row)
+    return kept
+
+
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES,
          least_coverage: float = 0.75, run: int = 3) -> DataFrame:
     """``doc_id, license, first_word, n_words, coverage`` of each place where a template is covered well enough.
 
     ``first_word`` counts from 0 and ``n_words`` spans from the first to the last word aligned.  A document without a
     license has no row; null and empty texts never have one.  A place must share ``run`` words in a row with the
-    template.  Ids must be integers.
+    template, or fewer where a short template can be covered without.  Where several templates fit the same words, the
+    best has the row.  Ids must be integers.
     """
-    names = list(templates)
-    words, begins = _word_hashes(pa.array(templates.values()))
+    names = [name for name, several in templates.items() for _ in several]
+    words, begins = _word_hashes(pa.array([text for several in templates.values() for text in several]))
     wanted = [words[a:b] for a, b in zip(begins[:-1], begins[1:])]
-    runs, run_off = texts.shingle_hashes(words, begins, run)
-    order = np.argsort(runs, kind="stable")
-    keys, of = runs[order], np.searchsorted(run_off, order, "right") - 1
-    within = order - run_off[of]
+    widths = np.array([_sure_run(len(w), least_coverage, run) for w in wanted])
+    indexes = []
+    for width in np.unique(widths).tolist():
+        runs, run_off = texts.shingle_hashes(words, begins, width)
+        order = np.argsort(runs, kind="stable")
+        of = np.searchsorted(run_off, order, "right") - 1
+        mine = widths[of] == width
+        order, of = order[mine], of[mine]
+        indexes.append((width, runs[order], of, order - run_off[of]))
+
+    def hits(words: np.ndarray, word_off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and template of each run of words that both have, as one number, and where the template would begin."""
+        groups, begin = [], []
+        for width, keys, of, within in indexes:
+            found, found_off = texts.shingle_hashes(words, word_off, width)
+            low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
+            n = high - low
+            which = np.repeat(np.arange(len(found)), n)
+            entry = np.arange(len(which)) + np.repeat(low - np.cumsum(n) + n, n)
+            doc = np.searchsorted(found_off, which, "right") - 1
+            size = np.diff(word_off)[doc]
+            fits = size >= least_coverage * sizes[of[entry]]
+            groups.append((doc * len(names) + of[entry])[fits])
+            begin.append((which - found_off[doc] - within[entry])[fits])
+        groups, begin = np.concatenate(groups), np.concatenate(begin)
+        order = np.argsort(groups, kind="stable")
+        return groups[order], begin[order]
+
+    sizes = np.array([len(w) for w in wanted])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,19 +285,16 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
             for piece in texts.slices(batch, text_col):
                 ids = piece.column(id_col)
                 words, word_off = _word_hashes(piece.column(text_col))
-                found, found_off = texts.shingle_hashes(words, word_off, run)
-                low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-                hits = np.flatnonzero(high > low)
-                which = np.repeat(hits, (high - low)[hits])
-                entry = np.concatenate([np.arange(low[h], high[h]) for h in hits]) if len(hits) else hits
-                doc = np.searchsorted(found_off, which, "right") - 1
-                groups = doc * len(names) + of[entry]
-                begin = which - found_off[doc] - within[entry]
-                for group in np.unique(groups).tolist():
-                    i, t = divmod(group, len(names))
-                    text = words[word_off[i]:word_off[i + 1]]
-                    for first, end, n in _copies(text, wanted[t], begin[groups == group], least_coverage):
-                        rows.append((ids[i].as_py(), names[t], first, end - first, n / len(wanted[t])))
+                groups, begin = hits(words, word_off)
+                edges = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True]))) if len(groups) else []
+                places = defaultdict(list)
+                for a, b in zip(edges[:-1], edges[1:]):
+                    i, t = divmod(int(groups[a]), len(names))
+                    text, size = words[word_off[i]:word_off[i + 1]], len(wanted[t])
+                    for first, end, n in _copies(text, wanted[t], begin[a:b], least_coverage):
+                        places[i].append((2 * n - size, (ids[i].as_py(), names[t], first, end - first, n / size)))
+                for found in places.values():
+                    rows += _best(found)
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, result)], schema=result)
 

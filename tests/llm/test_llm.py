@@ -269,7 +269,7 @@ def test_separators_across_blocks(spark, tmp_path):
 
 def test_license_scan(spark, none):
     rng = random.Random(2)
-    mit = licenses.TEMPLATES["MIT"]
+    mit = licenses.TEMPLATES["MIT"][0]
     edited = mit.replace("sublicense, and/or sell", "sell").replace("fitness", "FITNESS")
     rows = [(1, prose(rng, 50) + "\n" + edited + "\n" + prose(rng, 30)), (2, mit + " " + prose(rng, 20) + " " + mit),
             (3, prose(rng, 200)), (4, None), (5, ""), (6, " ".join(mit.split()[:60])), (7, "released under the mit license.")]
@@ -280,10 +280,18 @@ def test_license_scan(spark, none):
 
 
 def test_common_phrases_before_a_license_do_not_hide_it(spark):
-    mit = licenses.TEMPLATES["MIT"]
+    mit = licenses.TEMPLATES["MIT"][0]
     before = "The software is released under these terms: "
     rows = [(1, before + mit), (2, before + mit + " " + before + mit)]
     got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     n = len(mit.split())
     assert sorted((r.doc_id, r.license, r.first_word, r.n_words, r.coverage) for r in got) == \
         [(1, "MIT", 7, n, 1.0), (2, "MIT", 7, n, 1.0), (2, "MIT", 14 + n, n, 1.0)]
+
+
+def test_license_families_are_told_apart(spark):
+    want = [(name, text) for name, several in licenses.TEMPLATES.items() for text in several]
+    want += [("MIT notice", "Released under an MIT License."), ("CC-BY-4.0 notice", "This file is licensed under CC BY 4.0.")]
+    rows = [(i, "Read this first. " + text) for i, (_, text) in enumerate(want)]
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(want)]
