@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import encoding, lattice, licenses, packing, perplexity, ppm, quality, shingle_join, urls
+from tabassure.llm import collocations, encoding, lattice, licenses, packing, perplexity, ppm, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -92,3 +92,8 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 def license_places(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold license texts or notices."""
     return licenses.scan(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases."""
+    return collocations.collocations(table(spark, folder, "documents"))

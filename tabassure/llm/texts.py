@@ -83,13 +83,16 @@ class PrefixHash:
         return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
 
-def word_spans(data: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and per text the number of words before it (n + 1 values)."""
+def word_spans(data: np.ndarray, off: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and per text the number of words before it (n + 1 values).
+
+    ``between`` marks the byte values that part words.
+    """
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(off), np.int64)
-    space = SPACE[data]
+    space = between[data]
     before, after = np.empty(n, bool), np.empty(n, bool)
     before[0] = after[-1] = True
     before[1:], after[:-1] = space[:-1], space[1:]
