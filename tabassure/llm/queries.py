@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import collocations, encoding, lattice, licenses, packing, perplexity, ppm, quality, shingle_join, urls
+from tabassure.llm import collocations, encoding, lattice, licenses, negatives, packing, perplexity, ppm, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -97,3 +97,13 @@ def license_places(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 strongest phrases."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that come close to the positives of every hundredth vector.
+
+    A seventh of the vectors gets the next label first, as if mislabelled, so that close negatives exist.
+    """
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
