@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.llm import collocations, encoding, lattice, licenses, negatives, packing, perplexity, ppm, quality, shingle_join, urls
+from tabassure.llm import collocations, encoding, lattice, licenses, main_text, negatives, packing, perplexity, ppm, quality, shingle_join, urls
 from tabassure.llm.tables import written
 from tabassure.sources.tables import table
 
@@ -107,3 +107,10 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages")
+    found = main_text.extract(pages.select("page_id", "url", "html"), main_text.fit(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
