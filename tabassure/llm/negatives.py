@@ -230,7 +230,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     pairs = written(first(best, ["anchor_id"], "positive_score", "positive_id", positives).drop("rank"), "positives")
     scores = pairs.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_set("positive_score").alias("scores"))
     near = compared(trees.join(scores, "id"), _within(negatives, lowest, highest), "anchor_id long, negative_id long, negative_score long")
-    fitting = pairs.join(near, "anchor_id").where(
-        f"{lowest} * positive_score <= 100 * negative_score and 100 * negative_score <= {highest} * positive_score")
+    share, of = (F.col(c).cast("decimal(38, 0)") for c in ("negative_score", "positive_score"))  # products may pass 64 bits
+    fitting = pairs.join(near, "anchor_id").where((lowest * of <= 100 * share) & (100 * share <= highest * of))
     return first(fitting, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives) \
         .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
