@@ -8,10 +8,11 @@ table of partition counts.  Only that table - one row per partition and group -
 is ever combined in one place.
 
 The partition a row lands in depends on Spark's sample of the key, which may
-differ if the input is recomputed.  The tagged rows are therefore
+differ if the input is recomputed.  Rows that are numbered are therefore
 checkpointed to the shared checkpoint folder before the per-partition tables
 are derived from them, so every branch of the plan (and any retry after a lost
-executor) sees the same partitions.
+executor) sees the same partitions.  Ordered scans fix the bounds first and need
+no checkpoint.
 """
 
 from __future__ import annotations
@@ -131,63 +132,139 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 #
 # Questions about consecutive rows of an entity (runs, gaps, positions in a
 # run) need the rows in order.  A window partitioned by the entity would put a
-# hot entity in one task.  Instead the rows are range-partitioned on
-# (entity, order), so a long history is split across partitions; each
-# partition is scanned in order, and a small table with one row per partition
-# (its last row, its totals) stitches the partitions together.
+# hot entity in one task.  Instead the order (entity, then the order columns) is
+# cut into ranges, so a long history is split across tasks.  Each range is
+# scanned where it lies, and a small table with one row per range (its first and
+# last rows, its totals) stitches the ranges together.
+#
+# The bounds of the ranges are taken once from a sample of the keys and become
+# constants of the plan.  A row's range then follows from the row alone: every
+# branch of a plan and every retry sees the same ranges, nothing has to be
+# checkpointed, and whole rows are shuffled once.
 
 _POS = "__scan_pos"
+_KEYS_PER_RANGE = 20
+# Ranges are numbered below 2**30 and runs within a range below 2**33.
+_RUNS = 33
+
+
+def _scan_key(cols: Sequence) -> Column:
+    """Compares like ``ORDER BY c1, c2, ... ASC NULLS LAST``."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return F.struct(*[f for i, c in enumerate(cols) for f in (c.isNull().alias(f"n{i}"), c.alias(f"v{i}"))])
 
 
-def ordered(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence[str],
-            partitions: int | None = None) -> DataFrame:
-    """Range-partition on entity then order and tag each row with its
-    partition (``__scan_pid``) and 0-based position in it (``__scan_pos``)."""
-    ordering = [F.col(c).asc_nulls_last() for c in entity_cols] + _ordering(order_cols)
-    r = (df.repartitionByRange(_ranges(df, partitions), *ordering).sortWithinPartitions(*ordering)
-         .withColumn(_PID, F.spark_partition_id())
-         .withColumn(_MID, F.monotonically_increasing_id()))
-    r = r.withColumn(_POS, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)).drop(_MID)
-    return cut_lineage(df.sparkSession, r)
+def ordered(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence, partitions: int | None = None) -> DataFrame:
+    """Tag each row with its range (``__scan_pid``) and with what places it
+    within the order (``__scan_pos``).
+
+    ``order_cols`` are names or expressions, ascending with nulls last.  Rows
+    that agree in them are ordered by a hash of all their columns.
+    """
+    key = _scan_key([*entity_cols, *order_cols])
+    ranges = _ranges(df, partitions)
+    sample = df.select(key.alias("k")).orderBy(F.rand(11)).limit(_KEYS_PER_RANGE * ranges)
+    keys = F.sort_array(F.collect_list("k"))
+    bounds = sample.agg(F.to_json(F.filter(keys, lambda k, i: (i + 1) % _KEYS_PER_RANGE == 0)).alias("b")).first().b
+    known = F.from_json(F.lit(bounds), f"array<{sample.schema['k'].dataType.simpleString()}>")
+    # a binary search for the number of bounds that are not above the key
+    steps = F.array(*[F.lit(1 << b) for b in range(ranges.bit_length(), -1, -1)])
+    place = F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(known, low + step - 1) <= F.col("__scan_key"), low + step).otherwise(low))
+    tagged = df.withColumn("__scan_key", key).withColumn(_PID, place)
+    return tagged.withColumn(_POS, F.struct("__scan_key", F.xxhash64(*df.columns).alias("tie"))).drop("__scan_key")
 
 
 def _scan_window():
     return Window.partitionBy(_PID).orderBy(_POS)
 
 
+def _entity(entity_cols: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in entity_cols])
+
+
 def with_previous(r: DataFrame, entity_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Add ``__prev_<c>`` (the previous row's value in the same entity) and
     ``__same_entity`` (whether there is a previous row of the same entity)."""
-    ent = F.struct(*[F.col(c) for c in entity_cols])
-    w = _scan_window()
-    last = r.groupBy(_PID).agg(F.max_by(F.struct(ent.alias("e"), *[F.col(c) for c in value_cols]), _POS)
-                               .alias("__last"))
-    prev_last = last.select(_PID, F.lag("__last").over(Window.orderBy(_PID)).alias("__pl"))
-    out = r.join(F.broadcast(prev_last), _PID, "left")  # one row per range
-    first = F.col(_POS) == 0
-    prev_ent = F.when(first, F.col("__pl.e")).otherwise(F.lag(ent).over(w))
-    out = out.withColumn("__same_entity", F.coalesce(prev_ent.eqNullSafe(ent) & prev_ent.isNotNull(),
-                                                     F.lit(False)))
-    for c in value_cols:
-        out = out.withColumn(f"__prev_{c}", F.when(first, F.col(f"__pl.{c}")).otherwise(F.lag(c).over(w)))
-    return out.drop("__pl")
-
-
-def global_running(r: DataFrame, value, name: str, how: str = "sum") -> DataFrame:
-    """Add ``name``, the running sum (or max) of ``value`` over all rows in
-    scan order, up to and including the current row."""
+    row = F.struct(_entity(entity_cols).alias("e"), *[F.col(c) for c in value_cols])
+    last = r.groupBy(_PID).agg(F.max_by(row, _POS).alias("__last"))
+    before = last.select(_PID, F.lag("__last").over(Window.orderBy(_PID)).alias("__before"))
+    out = r.join(F.broadcast(before), _PID, "left")  # one row per range
+    out = out.withColumn("__previous", F.coalesce(F.lag(row).over(_scan_window()), F.col("__before")))
+    same = F.col("__previous").isNotNull() & F.col("__previous.e").eqNullSafe(_entity(entity_cols))
+    return out.select(*r.columns, same.alias("__same_entity"),
+                      *[F.when(same, F.col(f"__previous.{c}")).alias(f"__prev_{c}") for c in value_cols])
+
+
+def global_running(r: DataFrame, value, name: str, how: str = "sum", backwards: bool = False) -> DataFrame:
+    """Add ``name``, the running sum, max or min of ``value`` over all rows in
+    scan order (against it with ``backwards``), up to and including the current
+    row.  ``value`` is best a plain expression of the rows, not of a window."""
     v = F.col(value) if isinstance(value, str) else value
-    r = r.withColumn("__gv", v)
-    w = _scan_window().rowsBetween(Window.unboundedPreceding, 0)
-    agg = F.sum if how == "sum" else F.max
-    local = r.withColumn("__gl", agg("__gv").over(w))
-    totals = r.groupBy(_PID).agg(agg("__gv").alias("__gt"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, agg("__gt").over(before).alias("__go"))
-    out = local.join(F.broadcast(offsets), _PID, "left")  # one row per range
-    combined = (F.coalesce(F.col("__go"), F.lit(0)) + F.coalesce(F.col("__gl"), F.lit(0)) if how == "sum"
-                else F.greatest(F.col("__go"), F.col("__gl")))
-    return out.withColumn(name, combined).drop("__gv", "__gl", "__go")
+    r = r.withColumn("__value", v)
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
+    position, place = (F.col(_POS).desc(), F.col(_PID).desc()) if backwards else (F.col(_POS), F.col(_PID))
+    local = r.withColumn("__local", agg("__value").over(
+        Window.partitionBy(_PID).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)))
+    totals = r.groupBy(_PID).agg(agg("__value").alias("__total"))
+    before = Window.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    out = local.join(F.broadcast(totals.select(_PID, agg("__total").over(before).alias("__before"))), _PID, "left")  # one row per range
+    combined = {"sum": F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)),
+                "max": F.greatest("__before", "__local"), "min": F.least("__before", "__local")}[how]
+    return out.withColumn(name, combined).drop("__value", "__local", "__before")
+
+
+def _stitched(ends: DataFrame) -> DataFrame:
+    """For each range, whether its first group began earlier, the range where it
+    began, and how many of its rows lie before this range.
+
+    ``ends`` has one row per range: ``goes_on`` (its first group is also the last
+    group of the range before), ``whole`` (it holds one group only) and ``tail``
+    (the rows of its last group)."""
+    w = Window.orderBy(_PID)
+    ends = ends.select("*", F.lag("whole").over(w).alias("w1"), F.lag(_PID).over(w).alias("p1"),
+                       F.coalesce(F.sum("tail").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("c0"),
+                       F.coalesce(F.sum("tail").over(w.rowsBetween(Window.unboundedPreceding, -2)), F.lit(0)).alias("c1"))
+    began = F.when(~F.col("goes_on"), F.struct(F.col(_PID).alias("at"), F.col("c0").alias("base"))) \
+        .when(~F.col("w1"), F.struct(F.col("p1").alias("at"), F.col("c1").alias("base")))
+    ends = ends.withColumn("__began", F.max(began).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return ends.select(_PID, "goes_on", F.col("__began.at").alias("__root"), (F.col("c0") - F.col("__began.base")).alias("__earlier"))
+
+
+def number_runs(df: DataFrame, entity_cols: Sequence[str], order_cols: Sequence, value_col: str, name: str = "__run",
+                position: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Number the runs of equal consecutive values within each entity; each null
+    is a run of its own.  Run numbers increase along the scan order.
+
+    ``position`` names a column for each row's place in its run, from 1.  It
+    takes one more pass over the entity, order and value columns.
+    """
+    r = ordered(df, entity_cols, order_cols, partitions)
+    item = F.struct(_entity(entity_cols).alias("e"), F.col(value_col).alias("v"))
+    w = _scan_window()
+    before = F.lag(item).over(w)
+    new = before.isNull() | F.col(value_col).isNull() | ~before.eqNullSafe(item)
+    local = r.withColumn("__new", new.cast("long")).withColumn("__local", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("__last", F.max("__local").over(Window.partitionBy(_PID)))
+    ends = r.groupBy(_PID).agg(F.min_by(item, _POS).alias("first"), F.max_by(item, _POS).alias("last"),
+                               F.count(F.lit(1)).alias("n"), F.count(value_col).alias("known"), F.min(item).eqNullSafe(F.max(item)).alias("same"))
+    goes_on = F.col("first.v").isNotNull() & F.lag("last").over(Window.orderBy(_PID)).eqNullSafe(F.col("first"))
+    ends = ends.select(_PID, F.coalesce(goes_on, F.lit(False)).alias("goes_on"),
+                       ((F.col("n") == 1) | F.col("same") & (F.col("known") == F.col("n"))).alias("whole"))
+    if position:
+        tails = local.where(F.col("__local") == F.col("__last")).groupBy(_PID).agg(F.count(F.lit(1)).alias("tail"))
+        ends = ends.join(tails, _PID)
+    else:
+        ends = ends.withColumn("tail", F.lit(0))
+    out = local.join(F.broadcast(_stitched(ends)), _PID, "left")  # one row per range
+    earlier = (F.col("__local") == 1) & F.col("goes_on")
+    at_end = F.lit((1 << _RUNS) - 1)
+    run = F.when(earlier, F.shiftleft(F.col("__root").cast("long"), _RUNS) + at_end) \
+        .otherwise(F.shiftleft(F.col(_PID).cast("long"), _RUNS) + F.when(F.col("__local") == F.col("__last"), at_end).otherwise(F.col("__local")))
+    found = [run.alias(name)]
+    if position:
+        here = F.row_number().over(Window.partitionBy(_PID, "__local").orderBy(_POS))
+        found.append((here + F.when(earlier, F.col("__earlier")).otherwise(0)).cast("long").alias(position))
+    return out.select(*df.columns, *found)
 
 
 def position_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
@@ -196,16 +273,21 @@ def position_in_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     order, like ``row_number()`` over a window partitioned by the group.
 
     Unlike that window, a group holding a large share of the rows is split
-    across range partitions: the position is the row's global position minus
-    the global position of its group's first row, both running totals over the
-    ordered scan.
+    across ranges: the position is the row's place among the group's rows in its
+    range, plus the group's rows in earlier ranges.
     """
     r = ordered(df, group_cols, order_cols, partitions)
-    r = with_previous(r, group_cols, [])
-    r = global_running(r, F.lit(1), "__scan_gp", how="sum")
-    r = global_running(r, F.when(~F.col("__same_entity"), F.col("__scan_gp")), "__scan_gs", how="max")
-    return drop_scan_columns(r.withColumn(name, (F.col("__scan_gp") - F.col("__scan_gs") + 1).cast("long"))
-                             .drop("__scan_gp", "__scan_gs"))
+    group = F.struct(_scan_key(group_cols).alias("key"))
+    sizes = r.groupBy(_PID, group.alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    ends = sizes.groupBy(_PID).agg(F.min("g").alias("first"), F.max("g").alias("last"), F.max_by("n", "g").alias("tail"))
+    goes_on = F.coalesce(F.lag("last").over(Window.orderBy(_PID)) == F.col("first"), F.lit(False))
+    ends = ends.select(_PID, "tail", "first", goes_on.alias("goes_on"), (F.col("first") == F.col("last")).alias("whole"))
+    firsts = ends.select(F.col(_PID).alias("__p"), F.col("first").alias("__first"))
+    offsets = _stitched(ends).join(firsts, F.col(_PID) == F.col("__p")).drop("__p")
+    out = r.join(F.broadcast(offsets), _PID, "left")  # one row per range
+    here = F.row_number().over(Window.partitionBy(_PID, *group_cols).orderBy(_POS))
+    earlier = F.when(F.col("goes_on") & (F.col("__first") == group), F.col("__earlier")).otherwise(0)
+    return out.select(*df.columns, (here + earlier).cast("long").alias(name))
 
 
 def drop_scan_columns(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabassure.functions.guarded import seeded_uniform
 from tabassure.operators.ordering import position_in_group, sequence_rows
 from tabassure.operators.windows import with_totals
+from tabassure.session import cut_lineage
 
 
 # -- distributions as column expressions ----------------------------------------
@@ -176,7 +177,7 @@ def inject_stuck_runs(df: DataFrame, col: str, entity: str, order_by: Sequence[s
     tasks; run starts and first values are tables of at most ``n`` rows.
     """
     chosen = choose_entities(df, entity, n, seed, "stuck")
-    rows = position_in_group(df, [entity], order_by, "__pos")
+    rows = cut_lineage(df.sparkSession, position_in_group(df, [entity], order_by, "__pos"))
     sizes = rows.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"))
     # at most n entities are chosen
     span = F.greatest(F.col("__n") - F.lit(length) + 1, F.lit(1))
@@ -209,6 +210,7 @@ def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_
     stats = df.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"), F.avg(x).alias("__mean"),
                                    F.greatest(F.coalesce(F.stddev_samp(x), F.lit(0.5)), F.lit(0.5)).alias("__sd"))
     rows = position_in_group(df, [entity], [order_col], "__pos").join(stats, entity, "inner")
+    rows = cut_lineage(df.sparkSession, rows)
     mean = F.col("__mean")
     weight = F.exp(-(F.coalesce(x, mean) - mean) / F.col("__sd"))
     u = seeded_uniform(seed, "gap_start", entity, F.col("__pos"))
@@ -216,14 +218,14 @@ def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_
                                        * F.lit(max_len - min_len + 1))).cast("long")
     cand = rows.select(entity, "__pos", "__n", (-F.log(u) / weight).alias("__key"), length.alias("__len")) \
         .where(F.col("__pos") + F.col("__len") - 1 <= F.col("__n"))
-    cand = position_in_group(cand, [entity], ["__key", "__pos"], "__rank")
+    cand = cut_lineage(df.sparkSession, position_in_group(cand, [entity], ["__key", "__pos"], "__rank"))
     cover = cand.select(entity, "__rank", F.explode(F.sequence(F.col("__pos"), F.col("__pos") + F.col("__len") - 1))
                         .alias("__pos")).groupBy(entity, "__pos").agg(F.min("__rank").alias("__first_rank"))
     marked = rows.join(cover, [entity, "__pos"], "left")
     already = F.col(col).isNull() | F.isnan(F.col(col))
     marked = marked.withColumn("__r", F.when(already, F.lit(0)).otherwise(F.col("__first_rank")))
     target = F.ceil(F.lit(share) * F.col("__n"))
-    marked = position_in_group(marked, [entity], ["__r", "__pos"], "__i").withColumn("__target", target)
+    marked = cut_lineage(df.sparkSession, position_in_group(marked, [entity], ["__r", "__pos"], "__i")).withColumn("__target", target)
     cut = marked.groupBy(entity).agg(F.coalesce(F.max(F.when(F.col("__i") == F.col("__target"), F.col("__r"))),
                                                 F.max("__r")).alias("__cut"))
     out = marked.join(cut, entity, "left")

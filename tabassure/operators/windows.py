@@ -4,7 +4,8 @@ Where the question is "one row per key", the operators aggregate with
 ``min_by`` instead of sorting each key's rows in a window: the aggregate is
 combined map-side, so a key holding a third of the table costs no more than
 any other.  Run detection (flat runs, null runs, positions in a run) needs the
-rows of an entity in order and uses a window partitioned by the entity.
+rows of an entity in order and uses an ordered scan, which splits a long history
+across tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabassure.operators.ordering import drop_scan_columns, global_running, ordered, sequence_rows, with_previous
+from tabassure.operators.ordering import drop_scan_columns, global_running, number_runs, ordered, sequence_rows, with_previous
 
 
 def asc_nulls_last_key(order_cols: Sequence[str]) -> Column:
@@ -91,24 +92,6 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                          (F.col(id_col) != F.col("__first_id")).alias("is_excess"))
 
 
-def _run_ids(df: DataFrame, value_col: str, partition_by: Sequence[str], order_by: Sequence[str],
-             name: str = "__run", keep_position: bool = False, number_runs: bool = True) -> DataFrame:
-    """Number runs of equal consecutive values within each entity; each null
-    is a run of its own.  Run numbers increase along the scan order, so a run
-    is identified by (entity, number).  Uses an ordered scan that splits a
-    hot entity across partitions."""
-    r = with_previous(ordered(df, partition_by, order_by), partition_by, [value_col])
-    v, prev = F.col(value_col), F.col(f"__prev_{value_col}")
-    change = ~F.col("__same_entity") | v.isNull() | prev.isNull() | (v != prev)
-    r = r.withColumn("__chg", F.when(change, 1).otherwise(0))
-    if number_runs:
-        r = global_running(r, "__chg", name)
-    if keep_position:
-        r = global_running(r, F.lit(1), "__gpos")
-        r = global_running(r, F.when(F.col("__chg") == 1, F.col("__gpos")), "__run_start", how="max")
-    return drop_scan_columns(r).drop("__chg")
-
-
 def flat_runs(df: DataFrame, value_col: str, partition_by: Sequence[str], order_by: Sequence[str],
               date_col: str | None = None) -> DataFrame:
     """Longest run of equal consecutive values per partition (rows, not days).
@@ -116,7 +99,7 @@ def flat_runs(df: DataFrame, value_col: str, partition_by: Sequence[str], order_
     Returns ``partition_by, longest_run`` and, with ``date_col``, the start of the
     first longest run as ``run_start_date``.
     """
-    runs = _run_ids(df, value_col, partition_by, order_by)
+    runs = number_runs(df, partition_by, order_by, value_col)
     agg = [F.count(F.lit(1)).alias("__len")]
     if date_col:
         agg.append(F.min(date_col).alias("__start"))
@@ -148,9 +131,7 @@ def consecutive_at_level(df: DataFrame, value_col: str, partition_by: Sequence[s
                          order_by: Sequence[str], name: str = "consecutive_days_at_level") -> DataFrame:
     """Position of each row within its current run of equal values, restarting
     at 1 when the value changes; a null starts a new run."""
-    runs = _run_ids(df, value_col, partition_by, order_by, keep_position=True, number_runs=False)
-    return runs.withColumn(name, (F.col("__gpos") - F.col("__run_start") + 1).cast("long")) \
-        .drop("__gpos", "__run_start")
+    return number_runs(df, partition_by, order_by, value_col, position=name).drop("__run")
 
 
 def peer_deviation(df: DataFrame, value_col: str, entity: str, peer_group: str) -> DataFrame:
