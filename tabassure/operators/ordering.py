@@ -213,6 +213,20 @@ def global_running(r: DataFrame, value, name: str, how: str = "sum", backwards:
     return out.withColumn(name, combined).drop("__value", "__local", "__before")
 
 
+def nearest_known(df: DataFrame, entity_cols: Sequence[str], order_col: str, value_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``earlier`` and ``later``: the closest rows of the same entity, the row itself included, that have a
+    ``value_col``, each as a struct of their order (``at``) and value (``v``), or null if there is none."""
+    r = ordered(df, entity_cols, [order_col], partitions)
+    entity = _entity(entity_cols)
+    known = F.when(F.col(value_col).isNotNull(), F.struct(_scan_key([*entity_cols, order_col]).alias("key"), entity.alias("e"),
+                                                          F.col(order_col).alias("at"), F.col(value_col).alias("v")))
+    r = global_running(r, known, "__earlier", "max")
+    r = global_running(r, known, "__later", "min", backwards=True)
+    return r.select(*df.columns, *[F.when(F.col(f"__{c}.e").eqNullSafe(entity), F.struct(f"__{c}.at", f"__{c}.v")).alias(c)
+                                   for c in ("earlier", "later")])
+
+
 def _stitched(ends: DataFrame) -> DataFrame:
     """For each range, whether its first group began earlier, the range where it
     began, and how many of its rows lie before this range.
