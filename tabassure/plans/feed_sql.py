@@ -66,3 +66,23 @@ SELECT period_start, min(period_end) AS period_end, count(*) AS fetches,
          AS settlement_lag_hours
 FROM rows WHERE period_start IS NOT NULL GROUP BY period_start
 """
+
+BATCH_SHIFT_SAVINGS = "WITH " + _ROWS + """,
+half_hours AS (
+  SELECT period_start, arg_max(actual, {a: fetched_at, b: fetch_id, c: actual}) AS intensity
+  FROM rows WHERE actual IS NOT NULL GROUP BY 1),
+ahead AS (
+  SELECT *, period_start::DATE AS day, count(*) OVER w AS known, avg(intensity) OVER w AS mean
+  FROM half_hours
+  WINDOW w AS (PARTITION BY period_start::DATE ORDER BY period_start
+               RANGE BETWEEN CURRENT ROW AND INTERVAL 210 MINUTES FOLLOWING)),
+best AS (
+  SELECT day, mean, period_start FROM ahead WHERE known = 8
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY mean, period_start) = 1),
+energy AS (
+  SELECT usage_date, service, sum(CASE WHEN NOT isnan(vcpu_hours * kwh_per_vcpu_hour) THEN vcpu_hours * kwh_per_vcpu_hour END) AS kwh
+  FROM usage_records JOIN rate_cards USING (platform) GROUP BY 1, 2)
+SELECT usage_date, service, kwh AS energy_kwh, usual AS day_intensity, b.period_start AS best_window_start, b.mean AS best_intensity,
+       kwh * usual / 1000 AS carbon_kg, kwh * (usual - b.mean) / 1000 AS saving_kg
+FROM energy LEFT JOIN (best JOIN (SELECT day, avg(intensity) AS usual FROM ahead GROUP BY 1) USING (day)) b ON b.day = usage_date
+"""

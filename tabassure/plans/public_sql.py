@@ -182,3 +182,14 @@ SELECT i.term, documents, flagged_documents, idf,
        CASE WHEN npos > 0 THEN sp / npos END - CASE WHEN nneg > 0 THEN sn / nneg END AS difference
 FROM i JOIN p USING (term), n
 """
+
+ABUSE_BURSTS = """
+WITH f AS (SELECT *, received_at - lag(received_at) OVER (PARTITION BY target_role ORDER BY received_at) AS pause
+           FROM messages WHERE is_flagged),
+n AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 6 HOURS)
+             OVER (PARTITION BY target_role ORDER BY received_at RANGE UNBOUNDED PRECEDING) AS burst FROM f)
+SELECT target_role, min(received_at) AS burst_start, max(received_at) AS burst_end, count(*) AS messages,
+       count(DISTINCT channel) AS channels, count(*) FILTER (repeat_sender_count > 10) AS persistent,
+       count(*) FILTER (references_named_individual) AS naming_individual
+FROM n GROUP BY target_role, burst
+"""

@@ -116,6 +116,6 @@ def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
              .start())
     query.awaitTermination()
     final = table.read_latest()
-    if final is None:
-        raise RuntimeError("the stream delivered no batch")
+    if final is None:  # no row has arrived yet
+        return merge(None, table.spark.createDataFrame([], stream.schema))
     return final

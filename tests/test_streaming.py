@@ -1,7 +1,11 @@
+from datetime import datetime, timedelta
+
 import pytest
+from tests.conftest import assert_matches_sql
 
 from tabassure.plans import feed, finops
-from tabassure.streaming import jobs
+from tabassure.plans.public_sql import ABUSE_BURSTS
+from tabassure.streaming import bursts, jobs
 
 
 def _same(a, b):
@@ -106,3 +110,42 @@ def test_streams_over_several_batches_equal_batch_jobs(spark, root, tmp_path):
     _split_by_dates(spark, root, "usage_records", "usage_date", str(tmp_path / "tables"), cuts)
     _same(jobs.stream_chargeback_monthly_at(spark, tables, str(tmp_path / "cb")),
           finops.chargeback_monthly(spark, tables))
+
+
+@pytest.mark.parametrize("tables, con", [("root", "duck"), ("odd_root", "duck_odd")])
+def test_bursts_of_the_stream_match_sql(spark, request, tables, con):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(bursts.stream_abuse_bursts(spark, folder), request.getfixturevalue(con), ABUSE_BURSTS)
+    _same(bursts.stream_abuse_bursts(spark, folder), bursts.batch_abuse_bursts(spark, folder))
+
+
+def test_bursts_survive_a_restart_and_late_messages(spark, tmp_path):
+    """Made-up messages: pauses of just six hours and a microsecond more, and a late one that joins two bursts."""
+    start = datetime(2025, 1, 1, 22)
+    pause = timedelta(hours=6)
+    tiny = timedelta(microseconds=1)
+    times = [start, start + pause, start + 2 * pause + tiny, start + 4 * pause + tiny]
+
+    def message(i, at, role="mayor", flagged=True, channel="email"):
+        return (f"m{i}", at, channel, role, flagged, 11, i % 2 == 0)
+
+    folder = tmp_path / "messages.parquet"
+    columns = "message_id string, received_at timestamp_ntz, channel string, target_role string, is_flagged boolean, " \
+              "repeat_sender_count long, references_named_individual boolean"
+
+    def deliver(rows):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(folder))
+
+    def found():
+        rows = bursts.stream_abuse_bursts_at(spark, str(tmp_path), str(tmp_path / "state")).collect()
+        return sorted(tuple(r)[1:] for r in rows if r.target_role == "mayor")
+
+    deliver([message(i, t) for i, t in enumerate(times)] + [message(8, start, flagged=False), message(9, start, None, channel=None)])
+    assert found() == [(times[0], times[1], 2, 1, 2, 1), (times[2], times[2], 1, 1, 1, 1), (times[3], times[3], 1, 1, 1, 0)]
+    deliver([message(5, times[3] - pause, channel="letter")])
+    assert found() == found() == [(times[0], times[1], 2, 1, 2, 1), (times[2], times[3], 3, 2, 3, 1)]
+
+
+def test_a_stream_without_flagged_messages_has_no_bursts(spark, root, tmp_path):
+    spark.read.parquet(f"{root}/messages.parquet").where("not is_flagged").write.parquet(str(tmp_path / "messages.parquet"))
+    assert bursts.stream_abuse_bursts(spark, str(tmp_path)).isEmpty()
