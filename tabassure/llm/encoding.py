@@ -119,22 +119,24 @@ class ChunkEncoder:
         return self.tokenizer.decode_batch([np.frombuffer(x, _IDS).tolist() for x in ids], skip_special_tokens=False)
 
 
-def ranked_encoder(spec: dict) -> Callable[[Sequence[str]], list[bytes]]:
+def ranked_encoder(spec: dict, special: bool = True) -> Callable[[Sequence[str]], list[bytes]]:
     """An encoder for a byte-level BPE tokenizer whose ids rank its merges, about five times as fast as the general one.
 
+    Without ``special`` the names of special tokens are text like any other, and their ids never come up.
+
     The vocabulary writes each byte as a printable character: itself if printable, else the next free one from 256 up.
     """
     import tiktoken
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    names = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in names}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    encoding = tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=ranks, special_tokens=names)
 
     def encode(strings: Sequence[str]) -> list[bytes]:
-        return [array("I", encoding.encode(s, allowed_special="all") if "<|" in s else encoding.encode_ordinary(s))
+        return [array("I", encoding.encode(s, allowed_special="all") if special and "<|" in s else encoding.encode_ordinary(s))
                 .tobytes() for s in strings]
     return encode
 

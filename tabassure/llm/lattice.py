@@ -99,7 +99,7 @@ def _compare(least: float):
     """Count links and tie linked vectors together within each tile of a table."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("tile", "ascending"), ("row", "ascending")])
-        tile, row, block, key = (table.column(c).to_numpy() for c in ("tile", "row", "block", "key"))
+        tile, row, block, key, copies = (table.column(c).to_numpy() for c in ("tile", "row", "block", "key", "copies"))
         vectors = texts.flat_bytes(table.column("unit"))[0].view(np.float64).reshape(len(tile), -1)
         keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         count, root = np.zeros(len(tile), np.int64), row.copy()
@@ -113,7 +113,9 @@ def _compare(least: float):
             i, j = left[i], right[j]
             other = i < j if one.all() else np.ones(len(i), bool)
             i, j, first = i[other], j[other], first[other]
-            count[inside] += np.bincount(i[first], minlength=b - a) + np.bincount(j[first], minlength=b - a)
+            i1, j1 = i[first], j[first]
+            np.add.at(count, a + i1, copies[a + j1])
+            np.add.at(count, a + j1, copies[a + i1])
             root[inside] = row[inside][_roots(b - a, i, j)]
         some = (count > 0) | (root != row)
         return pa.table({"row": row[some], "links": count[some], "root": root[some]})
@@ -122,12 +124,15 @@ def _compare(least: float):
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
                     tables: int = 16, groups: int = 2, scale: float = 0.5, block_rows: int = 2000,
-                    tile_buckets: int = 200) -> DataFrame:
+                    task_rows: int = 40_000) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every vector.
 
     ``n_links`` counts the other vectors found with a cosine of ``least`` or more, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the vector that stands for its component.  Vectors of different lengths
-    never link.  Ids must be integers; rows that share an id count as one vector with all their links.
+    never link.  Ids must be integers.  Rows that share an id count as one vector, the smallest of theirs, and all get its
+    result.
+
+    Equal vectors are hashed and compared once.  A task compares about ``task_rows`` rows at a time.
 
     ``tables``, ``groups`` and ``scale`` are set for a ``least`` of 0.9: a pair at exactly that cosine meets in a table
     with a chance of about 17%, and so in one of 16 with 95%.  A lower ``least`` needs more tables or a smaller scale.
@@ -150,20 +155,27 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                      pa.ListArray.from_arrays(pa.array(begins), pa.array(keys.ravel()))], ["row", "unit", "keys"])
 
     rows = vectors.select(F.col(id_col).cast("long").alias("row"), F.col(vector_col).alias("vector"))
+    rows = rows.where("row is not null").groupBy("row").agg(F.min("vector").alias("vector"))
     schema = rows.select("row").schema.add("unit", "binary").add("keys", ArrayType(LongType()))
-    units = written(rows.where("row is not null").mapInArrow(hashed, schema), "lattice_units")
+    members = written(rows.mapInArrow(hashed, schema).withColumn("same", F.xxhash64("unit")), "lattice_members")
+    units = written(members.groupBy("same").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.first("unit").alias("unit"),
+                                                F.first("keys").alias("keys")), "lattice_units")
     placed = units.select("row", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = placed.groupBy("key").count().where("count > 1") \
-        .select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    blocks = F.ceil(F.col("count") / block_rows).cast("int")
+    shared = written(placed.groupBy("key").count().where("count > 1").select("key", "count", blocks.alias("blocks")), "lattice_cells")
+    tasks = int((shared.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0) // task_rows + 1)
     tiled = placed.join(shared, "key").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .withColumn("tile", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))).drop("other", "blocks")
-    found = written(tiled.join(units, "row").groupBy(F.pmod("tile", F.lit(tile_buckets)).alias("tiles"))
+        .withColumn("tile", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))) \
+        .drop("other", "blocks", "count")
+    found = written(tiled.join(units.drop("same"), "row").groupBy(F.pmod("tile", F.lit(tasks)).alias("tiles"))
                     .applyInArrow(_compare(least), "row long, links long, root long"), "lattice_links")
     joined = components(found, "row", "root")
-    counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    out = vectors.select(F.col(id_col).alias("vec_id")).join(counts, F.col("vec_id") == counts.row, "left") \
-        .join(joined, F.col("vec_id") == joined.node, "left")
+    counts = found.groupBy("row").agg(F.sum("links").alias("links"))
+    judged = units.select("same", "row", "copies").join(counts, "row", "left").join(joined, F.col("row") == F.col("node"), "left") \
+        .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "row").alias("component_id"))
+    judged = members.select(F.col("row").alias("__row"), "same").join(judged, "same").drop("same")
+    out = vectors.select(F.col(id_col).alias("vec_id")).join(judged, F.col("vec_id") == F.col("__row"), "left")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                      F.coalesce("component", "vec_id").alias("component_id")) \
+                      F.coalesce("component_id", "vec_id").alias("component_id")) \
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -108,21 +108,26 @@ def _pack_bucket(capacity: int):
     return pack
 
 
-def pack(pieces: DataFrame, capacity: int, bucket_rows: int = 50_000, merge: int = 16) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` lies between 1 and ``capacity``."""
+def pack(pieces: DataFrame, capacity: int, bucket_rows: int = 50_000, full: float = 0.99) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` lies between 1 and ``capacity``.
+
+    Every round packs buckets of about ``bucket_rows`` pieces or bins.  Bins filled to the share ``full`` are done; the
+    others meet in new and fewer buckets, until one is left or hardly any could be merged.
+    """
     member = F.struct(*[F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset")],
                       F.lit(0).cast("long").alias("offset"))
     single = pieces.select(F.array(member).alias("members"), F.col("length").cast("long").alias("used"))
     done, left = [single.where(F.col("used") == capacity)], single.where(F.col("used") < capacity)
-    buckets = max(1, -(-left.count() // bucket_rows))
+    count, turn = left.count(), 0
     while True:
-        dealt = left.withColumn("bucket", F.pmod(F.xxhash64("members"), F.lit(buckets)))
+        buckets, turn = max(1, -(-count // bucket_rows)), turn + 1
+        dealt = left.withColumn("bucket", F.pmod(F.xxhash64("members", F.lit(turn)), F.lit(buckets)))
         packed = written(dealt.groupBy("bucket").applyInArrow(_pack_bucket(capacity), left.schema), "packing")
-        if buckets == 1:
+        left = packed.where(F.col("used") < full * capacity)
+        before, count = count, left.count()
+        if buckets == 1 or count > 0.9 * before:
             done.append(packed)
             break
-        done.append(packed.where(2 * F.col("used") > capacity))
-        left = packed.where(2 * F.col("used") <= capacity)
-        buckets = -(-buckets // merge)
+        done.append(packed.where(F.col("used") >= full * capacity))
     bins = reduce(DataFrame.unionByName, done).withColumn("sequence_id", F.monotonically_increasing_id())
     return bins.select("sequence_id", F.explode("members").alias("m")).select("m.*", "sequence_id")

@@ -63,6 +63,7 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 def _keys_of_block(order: int):
     """All words and contexts of a block, with how often its training texts have them."""
     def collect(table: pa.Table) -> pa.Table:
+        texts.release_memory()
         found = {True: [], False: []}
         for batch in table.select(["text", "learn"]).to_batches():
             for piece in texts.slices(batch, "text", _SLICE):
@@ -145,6 +146,8 @@ class _Lookup:
 
 def _score_block(order: int, end_value: float, train_tokens: int):
     def score(docs: pa.Table, model: pa.Table) -> pa.Table:
+        texts.release_memory()
+
         def lookup(rows: pa.ChunkedArray, *values: str) -> _Lookup:
             part = model.select(["key", *values]).filter(rows)
             return _Lookup(part.column("key").to_numpy().view(np.uint64), *[part.column(v).to_numpy() for v in values])
@@ -172,7 +175,7 @@ def _score_block(order: int, end_value: float, train_tokens: int):
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 5,
-          block_bytes: int = 64 << 20) -> DataFrame:
+          block_bytes: int = 48 << 20) -> DataFrame:
     """log10 probabilities of every text, from a model of the texts for which ``learn`` holds.
 
     ``score`` is that of the byte model, the end of the text included.  ``base_score`` is that of single lower-cased

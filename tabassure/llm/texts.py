@@ -11,6 +11,7 @@ different words the expected number of colliding pairs is about 0.03.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,6 +72,14 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
         begin = min(end, n)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a worker that serves several tasks would else keep."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):  # not every C library keeps freed memory
+        libc.malloc_trim(0)
+
+
 class PrefixHash:
     """Hashes of any stretches of a byte array, from one running sum."""
 

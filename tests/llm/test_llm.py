@@ -106,6 +106,16 @@ def test_lattice_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_lattice_counts_repeated_rows_once_and_equal_vectors_each(spark):
+    rng = np.random.default_rng(8)
+    v = rng.standard_normal(16)
+    near = v + 0.01 * rng.standard_normal(16)
+    rows = [(1, v), (1, v), (2, near), (3, 2 * v), (4, 2 * v), (5, rng.standard_normal(16))]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in rows], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in lattice.near_duplicates(df).collect())
+    assert got == [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False), (4, 3, 1, False), (5, 0, 5, True)]
+
+
 def test_lattice_finds_pairs_just_above_the_threshold(spark):
     rng = np.random.default_rng(6)
     a, b = rng.standard_normal((2, 600, 64))
@@ -174,9 +184,15 @@ def test_copies_and_empty_texts_do_not_narrow_a_perplexity_band(spark):
     rows = clean + [("de", clean[0][1])] * 160 + [("fr", "")] * 160
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
     scored = perplexity.score(docs, perplexity.fit(docs), ["doc_id", "lang"])
-    # the copied text itself is boilerplate: the model has learnt it by heart
-    kept = perplexity.verdicts(scored, perplexity.bands(scored)).where("kept and doc_id between 1 and 79")
-    assert kept.count() == len(clean) - 1
+    kept = perplexity.verdicts(scored, perplexity.bands(scored)).where("kept")
+    assert kept.count() == len(clean) + 160  # the copied text stays too, as the model has seen it once
+
+
+def test_repeated_lines_are_counted_within_each_text(spark):
+    rows = ["x\n", "y\ny", "\nz", "", "a\n\na\n \n \na", None, "\n", "q", "q\nq"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = perplexity.score(docs, perplexity.fit(docs), ["doc_id"]).collect()
+    assert {r.doc_id: r.n_dup_lines for r in got} == {0: 0, 1: 1, 2: 0, 3: 0, 4: 2, 5: 0, 6: 0, 7: 0, 8: 1}
 
 
 def test_rare_languages_have_perplexity_bands_of_their_own(spark):
