@@ -28,7 +28,7 @@ from tabassure.llm import texts
 from tabassure.llm.tables import written
 
 _END = 255
-_SLICE = 1 << 20  # bytes of text worked on at once; each takes about a hundred bytes of memory
+_SLICE = 1 << 19  # bytes of text worked on at once; each takes about a hundred bytes of memory
 
 
 def context_codes(data: np.ndarray, off: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
