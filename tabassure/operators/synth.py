@@ -11,12 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabassure.functions.guarded import seeded_uniform
 from tabassure.operators.ordering import position_in_group, sequence_rows
-from tabassure.operators.windows import with_totals
 from tabassure.session import cut_lineage
 
 
@@ -127,27 +126,41 @@ def _content_u(df: DataFrame, seed: int, stream: str) -> Column:
     return seeded_uniform(seed, stream, *df.columns)
 
 
+def pick_rows(df: DataFrame, seed: int, stream: str, n: int | float, name: str = "picked") -> DataFrame:
+    """Mark ``n`` rows (a share of them if a float), chosen by a hash of the seed and the row's content.
+
+    A histogram of the hashes tells which part of their range holds the n-th lowest.  Rows below it are chosen by their
+    hash alone and only those of that part are put in order, so the table is neither sorted nor stored.
+    """
+    parts = 1 << 16
+    part = F.floor(_content_u(df, seed, stream) * parts)
+    counts = df.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    # at most 65,536 rows
+    upto = counts.select("part", F.sum("n").over(Window.orderBy("part")).alias("upto"), "n", F.sum("n").over(Window.partitionBy()).alias("all"))
+    wanted = F.floor(F.col("all") * F.lit(n)) if isinstance(n, float) else F.least(F.lit(n), "all")
+    edge = upto.where(F.col("upto") >= wanted).orderBy("part").select("part", (wanted - F.col("upto") + F.col("n")).alias("open")).first()
+    if edge is None:
+        return df.withColumn(name, F.lit(False))
+    at_edge = sequence_rows(df.where(part == edge.part).withColumn("__u", _content_u(df, seed, stream)), ["__u", *df.columns], name="__pos")
+    return df.where(part != edge.part).withColumn(name, part < edge.part) \
+        .unionByName(at_edge.select(*df.columns, (F.col("__pos") <= edge.open).alias(name)))
+
+
 def inject_duplicates(df: DataFrame, share: float, seed: int) -> DataFrame:
     """Append one exact, unflagged copy of each of ``int(N * share)`` different
     rows, chosen by a hash of the seed and the row's content."""
-    ranked = sequence_rows(df.withColumn("__u", _content_u(df, seed, "dup")), ["__u", *df.columns], name="__pos")
-    n = df.agg(F.floor(F.count(F.lit(1)) * F.lit(share)).cast("long").alias("__k"))
-    copies = with_totals(ranked, n).where(F.col("__pos") <= F.col("__k")).select(*df.columns)
-    return df.unionByName(copies)
+    return df.unionByName(pick_rows(df, seed, "dup", share, "__picked").where("__picked").select(*df.columns))
 
 
 def inject_outliers(df: DataFrame, col: str, n: int, low: float, high: float, flag_col: str, flag_value: str,
                     seed: int, name: str = "injected") -> DataFrame:
     """Overwrite ``min(n, N)`` seeded rows with values uniform in ``low..high``
     and set their flag; other rows are unchanged."""
-    ranked = sequence_rows(df.withColumn("__u", _content_u(df, seed, "outlier")), ["__u", *df.columns],
-                           name="__pos")
-    hit = F.col("__pos") <= F.lit(n)
-    value = F.lit(low) + F.lit(high - low) * seeded_uniform(seed, "outlier_value", F.col("__pos"))
-    out = ranked.select(*[F.when(hit, value).otherwise(F.col(c)).alias(c) if c == col else
-                          F.when(hit, F.lit(flag_value)).otherwise(F.col(c)).alias(c) if c == flag_col else
-                          F.col(c) for c in df.columns], hit.alias(name))
-    return out
+    picked = pick_rows(df, seed, "outlier", n, "__picked")
+    hit = F.col("__picked")
+    planted = {col: F.lit(low) + F.lit(high - low) * _content_u(df, seed, "outlier_value"), flag_col: F.lit(flag_value)}
+    return picked.select(*[F.when(hit, planted[c]).otherwise(F.col(c)).alias(c) if c in planted else F.col(c) for c in df.columns],
+                         hit.alias(name))
 
 
 def choose_entities(df: DataFrame, entity: str, n: int, seed: int, stream: str) -> DataFrame:

@@ -65,8 +65,8 @@ def test_reconcile_detects_changed_cells(spark):
     assert {r.mismatches for r in reconcile_twin(df, short, "t").collect()} == {-1}
 
 
-def test_assure_and_triage(spark, root):
-    verdicts = {r.table_name: r for r in release.assure_release(spark, root).collect()}
+def test_assure_and_triage(spark, root, tmp_path):
+    verdicts = {r.table_name: r for r in release.assure_release(spark, root, str(tmp_path)).collect()}
     assert "(release)" in verdicts
     assert verdicts["(release)"].passed == all(v.passed for k, v in verdicts.items() if k != "(release)")
     tri = release.triage_findings(spark, root).collect()
@@ -115,6 +115,24 @@ def test_drift_from_a_saved_profile(spark, tmp_path):
     got = {(r.column_name, r.difference, r.detail, r.baseline_value, r.current_value)
            for r in drift_from_saved(spark, {"t": new}, saved, str(tmp_path / "b")).collect()}
     assert got == {("c", "category disappeared", "y", None, None), ("c", "category appeared", "z", None, None),
-                   (None, "row count changed", None, 4, 5), ("v", "distinct values changed", None, 4, 2),
-                   ("v", "null rate changed", None, 0, 0.4), ("e", "null rate changed", None, 1, 0.4),
-                   ("v", "minimum moved", None, 1, 3), ("v", "median moved", None, 2.5, 3), ("v", "maximum moved", None, 4, 40)}
+                   (None, "row count", None, 4, 5), ("v", "distinct values", None, 4, 2),
+                   ("v", "null rate", None, 0, 0.4), ("e", "null rate", None, 1, 0.4),
+                   ("v", "minimum", None, 1, 3), ("v", "median", None, 2.5, 3), ("v", "maximum", None, 4, 40)}
+
+
+def test_changed_columns_are_structural_drift_and_fail_a_release(spark, root, tmp_path):
+    old = spark.createDataFrame([(1, "x", 1.0, "1")], "kept int, gone string, measured double, retyped string")
+    new = spark.createDataFrame([(1, 9.0, 1, 5)], "kept long, measured double, retyped int, fresh int")
+    saved = str(tmp_path / "saved")
+    save_profile(old, "t", saved)
+    got = {tuple(r)[1:] for r in drift_from_saved(spark, {"t": new}, saved, str(tmp_path / "new")).collect()}
+    moved = {("measured", figure, "ordinary", None, 1.0, 9.0) for figure in ("minimum", "median", "maximum")}
+    assert got == moved | {(c, d, "structural", None, None, None) for c, d in
+                           (("gone", "column removed"), ("fresh", "column added"), ("retyped", "type kind changed"))}
+
+    profiles = str(tmp_path / "profiles")
+    for name in release.TABLES:
+        df = spark.read.parquet(f"{root}/{name}.parquet")
+        save_profile(df.withColumn("lost", F.lit(1)) if name == "rate_cards" else df, name, profiles)
+    verdicts = {r.table_name: r for r in release.assure_release(spark, root, profiles).collect()}
+    assert verdicts["rate_cards"].failed == 1 and verdicts["daily_intensity"].passed and not verdicts["(release)"].passed

@@ -1,6 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tabassure.operators import synth
 from tabassure.plans import synthetic
 
 
@@ -59,3 +60,14 @@ def test_biased_gaps_law(spark, root):
     marked = out.withColumn("prev", F.lag("ndvi").over(w)).withColumn("nxt", F.lead("ndvi").over(w))
     lonely = marked.where("gap and prev is not null and nxt is not null")
     assert lonely.count() == 0
+
+
+def test_picked_rows_are_the_lowest_by_hash_and_not_sorted(spark):
+    df = spark.range(5000).withColumn("x", F.col("id") % 7)
+    for n, size in ((0.1, 500), (1, 1), (123, 123), (9999, 5000)):
+        picked = synth.pick_rows(df, 5, "s", n)
+        assert picked.count() == 5000 and picked.where("picked").count() == size
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in plan and synth.pick_rows(df.where("id < 0"), 5, "s", 3).isEmpty()
+    same = spark.range(40).select(F.lit(1).alias("x"))
+    assert synth.pick_rows(same, 5, "s", 7).where("picked").count() == 7
