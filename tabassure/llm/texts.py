@@ -70,6 +70,7 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
         end = max(begin + 1, int(np.searchsorted(off, off[begin] + most_bytes, "right")) - 1)
         yield batch.slice(begin, min(end, n) - begin)
         begin = min(end, n)
+    release_memory()
 
 
 def release_memory() -> None:
