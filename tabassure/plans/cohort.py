@@ -157,6 +157,6 @@ def heat_visit_list(spark: SparkSession, root: str) -> DataFrame:
         "person_id", "region", "risk_band", "lives_alone", "longest_alert_run", "warm_nights", "visit_first",
         risk.alias("risk"))
     listed = position_in_group(people.where("visit_first"), ["region"],
-                               [F.col("risk").desc_nulls_first(), F.col("person_id")], "visit_order")
+                               [F.col("risk").isNotNull(), -F.col("risk"), "person_id"], "visit_order")
     others = people.where("not visit_first").withColumn("visit_order", F.lit(None).cast("long"))
     return listed.unionByName(others).drop("risk")
