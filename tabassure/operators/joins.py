@@ -55,11 +55,12 @@ def carbon_footprint(usage: DataFrame, factors: DataFrame, intensity: DataFrame)
         F.round(energy * F.col("grid_intensity_gco2_per_kwh") / F.lit(1000.0), 5).alias("carbon_kg"))
 
 
-def rate_card_price(usage: DataFrame, rate_card: DataFrame) -> DataFrame:
+def rate_card_price(usage: DataFrame, rate_card: DataFrame, how: str = "inner") -> DataFrame:
     """Join each usage row to its platform's rates and add the unrounded
-    ``__expected`` price: CPU hours, memory hours and a day's share of storage."""
+    ``__expected`` price: CPU hours, memory hours and a day's share of storage.
+    A left join keeps rows whose platform has no rates, without a price."""
     rates = rate_card.select("platform", "cpu_rate_gbp", "memory_rate_gbp", "storage_rate_gbp_month")
-    joined = usage.join(rates, "platform", "inner")
+    joined = usage.join(rates, "platform", how)
     expected = (F.col("vcpu_hours") * F.col("cpu_rate_gbp") + F.col("memory_gb_hours") * F.col("memory_rate_gbp")
                 + F.col("storage_gb") * F.col("storage_rate_gbp_month") / F.lit(30.0))
     return joined.withColumn("__expected", expected)

@@ -22,6 +22,8 @@ from tabassure.operators.windows import mark_duplicates, month_index, with_total
 from tabassure.sources.tables import table
 
 SENTINEL_OWNER = "UNALLOCATED"
+# Usage records equal in these columns are one record that was sent again.
+RESENT_KEY = ["workload_id", "usage_date", "vcpu_hours", "memory_gb_hours", "storage_gb"]
 
 
 def usage(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +96,8 @@ def price_usage(spark: SparkSession, root: str) -> DataFrame:
 def mark_usage_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Flag re-sent usage records: members of a repeated workload-day-usage
     group, and every copy after the first loaded."""
-    keys = ["workload_id", "usage_date", "vcpu_hours", "memory_gb_hours", "storage_gb"]
-    u = usage(spark, root).select("record_id", "loaded_at", *keys)
-    return mark_duplicates(u, keys, ["loaded_at", "record_id"], "record_id") \
+    u = usage(spark, root).select("record_id", "loaded_at", *RESENT_KEY)
+    return mark_duplicates(u, RESENT_KEY, ["loaded_at", "record_id"], "record_id") \
         .select("record_id", "is_member", "is_excess")
 
 
