@@ -19,8 +19,10 @@ from tabassure.operators.aggregates import denominator_correlation as _denominat
 from tabassure.operators.aggregates import small_area_variance as _small_area_variance
 from tabassure.operators.checks import rank_permutation_and_decile
 from tabassure.operators.joins import rate_per_capita
+from tabassure.operators.neighbours import nearest_others
 from tabassure.operators.topk import top_k
 from tabassure.operators.windows import rank_and_decile, with_totals
+from tabassure.session import cut_lineage
 from tabassure.sources.tables import table
 
 # The seven domain scores of the deprivation index, in table order.
@@ -136,3 +138,23 @@ def crime_reporting_outliers(spark: SparkSession, root: str) -> DataFrame:
         "area_code", "crime_category", "recorded_count", "expected_count",
         (F.col("recorded_count") / F.col("resident_population") * 1000).alias("rate_per_1000"), "z_score",
         finding.otherwise("as_expected").alias("finding"))
+
+
+def compare_similar_areas(spark: SparkSession, root: str, peers: int = 15) -> DataFrame:
+    """Each area's recorded crime beside that of the 15 areas most like it in
+    every domain but crime, so that differences are not just deprivation or
+    population.  An area that lacks a domain score has no peers."""
+    people = areas(spark, root).where("resident_population > 0")
+    alike = nearest_others(people, "area_code", NON_CRIME_DOMAINS, peers)
+    rates = cut_lineage(spark, crime_reporting_outliers(spark, root).join(
+        people.select("area_code", "resident_population"), "area_code")
+        .select("area_code", "crime_category", "recorded_count", "resident_population", "rate_per_1000"))
+    of_peers = rates.withColumnsRenamed({"area_code": "peer", "recorded_count": "peer_count",
+                                         "resident_population": "peer_population", "rate_per_1000": "peer_rate"})
+    rows = rates.join(alike.select("area_code", F.explode("nearest").alias("peer")), "area_code", "left") \
+        .join(of_peers, ["peer", "crime_category"], "left")
+    n = F.count("peer_rate")
+    return rows.groupBy("area_code", "crime_category").agg(
+        F.max("rate_per_1000").alias("rate_per_1000"), n.alias("peers"),
+        (F.sum("peer_count") / F.sum("peer_population") * 1000).alias("peer_rate_per_1000"),
+        F.when(n > 0, 1 + F.count_if(F.col("peer_rate") > F.col("rate_per_1000"))).alias("rank_in_group"))

@@ -110,3 +110,24 @@ SELECT area_code, crime_category, recorded_count, expected_count, recorded_count
        CASE WHEN z_score > 3 THEN 'more_reported' WHEN z_score < -3 THEN 'fewer_reported' ELSE 'as_expected' END AS finding
 FROM scored
 """
+
+COMPARE_SIMILAR_AREAS = f"""
+WITH rates AS (SELECT * FROM ({CRIME_REPORTING_OUTLIERS}) JOIN area_profiles USING (area_code)),
+usable AS (
+  SELECT * FROM area_profiles
+  WHERE resident_population > 0 AND NOT isnan(income_score + employment_score + education_score + health_score
+                                              + barriers_score + living_environment_score)),
+ordered AS (
+  SELECT a.area_code, b.area_code AS peer, row_number() OVER (PARTITION BY a.area_code ORDER BY round(
+           (a.income_score - b.income_score) ** 2 + (a.employment_score - b.employment_score) ** 2
+           + (a.education_score - b.education_score) ** 2 + (a.health_score - b.health_score) ** 2
+           + (a.barriers_score - b.barriers_score) ** 2
+           + (a.living_environment_score - b.living_environment_score) ** 2, 8), b.area_code) AS place
+  FROM usable a JOIN usable b ON a.area_code <> b.area_code)
+SELECT r.area_code, r.crime_category, any_value(r.rate_per_1000) AS rate_per_1000, count(p.area_code) AS peers,
+       sum(p.recorded_count) / sum(p.resident_population) * 1000 AS peer_rate_per_1000,
+       CASE WHEN count(p.area_code) > 0 THEN 1 + count(*) FILTER (p.rate_per_1000 > r.rate_per_1000) END AS rank_in_group
+FROM rates r LEFT JOIN (SELECT * FROM ordered WHERE place <= 15) o ON o.area_code = r.area_code
+LEFT JOIN rates p ON p.area_code = o.peer AND p.crime_category = r.crime_category
+GROUP BY r.area_code, r.crime_category
+"""

@@ -14,6 +14,7 @@ CASES = [
     (areas.defect_population_trap, areas_sql.DEFECT_POPULATION_TRAP),
     (areas.defect_category_coverage, areas_sql.DEFECT_CATEGORY_COVERAGE),
     (areas.crime_reporting_outliers, areas_sql.CRIME_REPORTING_OUTLIERS),
+    (areas.compare_similar_areas, areas_sql.COMPARE_SIMILAR_AREAS),
 ]
 
 
@@ -53,3 +54,19 @@ def test_ranks_equal_across_partitionings(spark):
     rb = {r.id: r.row_pos for r in b.collect()}
     assert ra == rb
     assert sorted(ra.values()) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("block_rows", [40, 5, 5000])
+def test_nearest_rows_equal_brute_force(spark, block_rows):
+    import numpy as np
+
+    from tabassure.operators.neighbours import nearest_others
+    # made-up points: two clusters, a grid with many ties, a third of the rows in one place, and rows without a value
+    rng = np.random.default_rng(5)
+    at = np.concatenate([rng.normal(0, 1, (90, 2)), rng.normal(50, 3, (60, 2)), rng.integers(0, 5, (50, 2)) + 20.0, np.full((100, 2), 7.0)])
+    rows = [(f"p{i:03}", float(x), float(y)) for i, (x, y) in enumerate(at)]
+    df = spark.createDataFrame(rows + [("none", None, 1.0), ("nan", 1.0, float("nan"))], "id string, x double, y double").repartition(4)
+    got = {r.id: r.nearest for r in nearest_others(df, "id", ["x", "y"], 6, block_rows=block_rows).collect()}
+    want = {i: [o for _, o in sorted((round((x - a) ** 2 + (y - b) ** 2, 8), o) for o, a, b in rows if o != i)[:6]] for i, x, y in rows}
+    assert got == want
+    assert nearest_others(df.where("x is null"), "id", ["x", "y"], 6).count() == 0
