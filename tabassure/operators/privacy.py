@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabassure.functions.guarded import null_safe_key
 from tabassure.operators.windows import with_totals
+from tabassure.session import cut_lineage
 
 
 def class_sizes(df: DataFrame, qids: Sequence[str]) -> DataFrame:
@@ -117,3 +119,33 @@ def mask_withheld(df: DataFrame, flag: str, null_cols: Sequence[str], relabel: d
         else:
             cols.append(F.col(c))
     return df.select(*cols)
+
+
+def detail_levels(df: DataFrame, person: str, levels: Sequence[Sequence[str]], k: int) -> DataFrame:
+    """How much detail each class of rows can show without pointing to fewer than ``k`` people.
+
+    ``levels`` lists sets of columns from most to least detail, each within the
+    one before.  A class that has ``k`` people at a level is settled there; only
+    what is left over is classed at the next.  Returns the columns of the first
+    level with ``level``, the position in ``levels``, or null where none is safe.
+
+    Works on distinct (class, person) pairs, so no class is held in one place.
+    """
+    pairs = df.select(*levels[0], person).distinct().withColumn("level", F.lit(None).cast("int"))
+    for position, columns in enumerate(levels):
+        pairs = cut_lineage(df.sparkSession, pairs)
+        own = null_safe_key(*columns)
+        safe = pairs.where("level is null").groupBy(own.alias("safe")).agg(F.count_distinct(person).alias("people")) \
+            .where(F.col("people") >= k).select("safe")
+        pairs = pairs.join(safe, own == F.col("safe"), "left") \
+            .withColumn("level", F.coalesce("level", F.when(F.col("safe").isNotNull(), position))).drop("safe")
+    return pairs.select(*levels[0], "level").distinct()
+
+
+def show_safe_detail(df: DataFrame, person: str, levels: Sequence[Sequence[str]], k: int) -> DataFrame:
+    """The rows that can be shown, without ``person``, and with null in the columns that their class leaves out."""
+    classes = detail_levels(df, person, levels, k).where("level is not null") \
+        .select(null_safe_key(*levels[0]).alias("class"), "level")
+    last = {c: max(i for i, columns in enumerate(levels) if c in columns) for c in levels[0]}
+    shown = [F.when(F.col("level") <= last[c], F.col(c)).alias(c) if c in last else F.col(c) for c in df.columns if c != person]
+    return df.join(classes, null_safe_key(*levels[0]) == F.col("class"), "inner").select(*shown)

@@ -148,6 +148,24 @@ SELECT declaration_id, member_id, authority, ward, role,
 FROM declarations
 """
 
+PUBLISH_INTERESTS_REGISTER = """
+WITH first AS (
+  SELECT *, count(DISTINCT member_id) OVER (PARTITION BY authority, ward, role, committee) >= 5 AS safe FROM declarations),
+second AS (
+  SELECT *, count(DISTINCT member_id) OVER (PARTITION BY authority, role, committee) >= 5 AS safe2 FROM first WHERE NOT safe),
+third AS (SELECT *, count(DISTINCT member_id) OVER (PARTITION BY authority, role) >= 5 AS safe3 FROM second WHERE NOT safe2),
+fourth AS (SELECT *, count(DISTINCT member_id) OVER (PARTITION BY authority) >= 5 AS safe4 FROM third WHERE NOT safe3),
+shown AS (
+  SELECT declaration_id, ward, role, committee FROM first WHERE safe
+  UNION ALL SELECT declaration_id, NULL, role, committee FROM second WHERE safe2
+  UNION ALL SELECT declaration_id, NULL, role, NULL FROM third WHERE safe3
+  UNION ALL SELECT declaration_id, NULL, NULL, NULL FROM fourth WHERE safe4)
+SELECT declaration_id, d.authority, s.ward, s.role, s.committee,
+       CASE WHEN withheld THEN 'Withheld' ELSE declaration_category END AS declaration_category,
+       CASE WHEN NOT withheld THEN declaration_detail END AS declaration_detail, withheld
+FROM shown s JOIN declarations d USING (declaration_id)
+"""
+
 LICENCE_GATE = """
 SELECT source_id,
        CASE WHEN coalesce(redistributable, false) AND coalesce(reviewed, false) AND evidence_url IS NOT NULL

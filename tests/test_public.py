@@ -20,6 +20,7 @@ CASES = [
     (register.check_pair_order, public_sql.CHECK_PAIR_ORDER),
     (register.defect_withheld_detail_alignment, public_sql.DEFECT_WITHHELD_DETAIL_ALIGNMENT),
     (register.mask_withheld_declarations, public_sql.MASK_WITHHELD_DECLARATIONS),
+    (register.publish_interests_register, public_sql.PUBLISH_INTERESTS_REGISTER),
     (licences.licence_gate, public_sql.LICENCE_GATE),
 ]
 
@@ -81,3 +82,24 @@ def test_licence_gate_removes_payload(spark):
                                  "id int, source string, body string")
     got = {r.id: (r.body, r.decision) for r in apply_licence_gate(rows, licence_gate(src), "source", ["body"]).collect()}
     assert got == {1: ("text", "mirrored"), 2: (None, "pointer_only"), 3: (None, "pointer_only")}
+
+
+def test_public_register_gives_up_detail_only_where_needed(spark, tmp_path):
+    # made-up members: (authority, ward, role, committee, number of members, declarations of each)
+    groups = [("A", "north", "chair", "x", 5, 1), ("A", "south", "chair", "x", 3, 9), ("A", "east", "chair", "x", 2, 1),
+              ("A", "south", "clerk", "x", 2, 1), ("A", "south", "clerk", "y", 3, 1), ("A", "west", "guest", "y", 1, 1),
+              ("B", "west", "guest", "x", 3, 1), ("B", None, "chair", None, 2, 1), ("C", "north", "chair", "x", 4, 9)]
+    rows = [(f"{g}-{m}-{i}", f"{g}-{m}", *group[:4], "gift", "a pen", m == 0)
+            for g, group in enumerate(groups) for m in range(group[4]) for i in range(group[5])]
+    declared = spark.createDataFrame(rows, "declaration_id string, member_id string, authority string, ward string, role string, "
+                                           "committee string, declaration_category string, declaration_detail string, withheld boolean")
+    with pytest.warns(UserWarning, match="suppressed"):
+        public = register.publish_interests_register_to(declared, str(tmp_path))
+    shown = {(int(r.declaration_id[0]), r.authority, r.ward, r.role, r.committee) for r in public.collect()}
+    assert shown == {(0, "A", "north", "chair", "x"), (1, "A", None, "chair", "x"), (2, "A", None, "chair", "x"),
+                     (3, "A", None, "clerk", None), (4, "A", None, "clerk", None),
+                     (6, "B", None, None, None), (7, "B", None, None, None)}
+    assert "member_id" not in public.columns
+    assert public.where("withheld and (declaration_detail is not null or declaration_category <> 'Withheld')").count() == 0
+    report = spark.read.parquet(f"{tmp_path}/report").first()
+    assert (report.rows_in, report.rows_suppressed, report.warning) == (len(rows), 37, True)
