@@ -3,11 +3,13 @@
 A rolling hash over the last bytes cuts each text into chunks whose borders
 depend on the content alone, so a passage that many documents share gives the
 same chunks in each of them.  A chunk is encoded once per worker and then
-looked up.  A cut may run through a word, where the two sides encoded apart
-would not give the tokens of the whole.  The join is then repaired: the word is
-re-encoded as one piece, up to the white space from which both sides agree
-exactly with the encoding of the whole text.  New chunks are put together from
-their words, which are looked up in the same way.
+looked up.
+
+A cut may run through a word, whose two parts encoded apart would not give the
+tokens of the whole.  So every join is repaired: what touches it is encoded
+again in one piece, which grows on both sides, over further chunks if need be,
+up to white space.  From there on the tokens of either chunk agree exactly with
+those of the whole text.
 
 The pre-tokenizers served here never make a token across the start of a run
 of white space.
@@ -20,7 +22,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,6 @@ from pyspark.sql import DataFrame
 
 from tabassure.llm import texts
 
-#: The start of a run of ASCII white space; not after a byte that may end another kind of space.
-_JOIN = re.compile(rb"(?<=[!-~])[ \t-\r]")
 _PLAIN = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 _IDS = np.dtype("<u4")
 
@@ -52,7 +52,7 @@ class ChunkEncoder:
     ``most_entries`` bounds the cache of words, and an eighth of it that of chunks; they start anew when full.
     """
 
-    def __init__(self, tokenizer_json: str, most_entries: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, most_entries: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -61,7 +61,7 @@ class ChunkEncoder:
         self._model = self.tokenizer.model
         self._most = most_entries
         self._words: dict[bytes, bytes] = {}
-        self._chunks: dict[bytes, bytes] = {}
+        self._chunks: dict[bytes, tuple[bytes, bytes, bytes | None]] = {}
 
     def _encode(self, words: Sequence[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
@@ -84,35 +84,54 @@ class ChunkEncoder:
         known.update(zip(other, self._encode(other)))
 
     def _learn(self, chunks: list[bytes]) -> None:
-        """Encode chunks that were not seen before, and first the words that were not."""
-        split = [c.split() for c in chunks]
-        words = set(chain.from_iterable(split))
-        if len(self._words) > self._most:
-            self._words.clear()
-        self._learn_words(words.difference(self._words))
-        for chunk, parts in zip(chunks, split):
-            self._chunks[chunk] = b"".join(map(self._words.__getitem__, parts))
+        """Encode chunks that were not seen before.
+
+        Kept are the part before the first white space, the ids of the words between, and the part after the last
+        white space; the latter is None if there is no white space.
+        """
+        split = []
+        for chunk in chunks:
+            words = chunk.split()
+            if len(words) < 2 and not chunk[:1].isspace() and not chunk[-1:].isspace():
+                split.append((chunk, [], None))
+                continue
+            head = b"" if chunk[:1].isspace() else words.pop(0)
+            tail = b"" if chunk[-1:].isspace() else words.pop()
+            split.append((head, words, tail))
+        self._learn_words(set(chain.from_iterable(words for _, words, _ in split)).difference(self._words))
+        for chunk, (head, words, tail) in zip(chunks, split):
+            self._chunks[chunk] = head, b"".join(map(self._words.__getitem__, words)), tail
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null or empty text."""
+        if len(self._words) > self._most:
+            self._words.clear()
+        if len(self._chunks) > self._most // 8:
+            self._chunks.clear()
         data, off = texts.flat_bytes(column)
         cuts = rolling_cuts(data)
-        per_text = np.searchsorted(cuts, off)
-        chunks, n_chunks = [], []
+        cuts = cuts[cuts < len(data)]
+        cuts = cuts[data[cuts] & 0xC0 != 0x80]  # not within a character
+        first, last = np.searchsorted(cuts, off[:-1], "right"), np.searchsorted(cuts, off[1:])
+        whole, chunked = data.tobytes(), []
         for i in range(len(off) - 1):
-            text, begin, before = data[off[i]:off[i + 1]].tobytes(), 0, len(chunks)
-            for cut in (cuts[per_text[i]:per_text[i + 1]] - off[i]).tolist():
-                join = _JOIN.search(text, cut - 1) if cut > begin else None
-                if join:
-                    chunks.append(text[begin:join.start()])
-                    begin = join.start()
-            chunks.append(text[begin:])
-            n_chunks.append(len(chunks) - before)
-        if len(self._chunks) > self._most // 8:
-            self._chunks.clear()
-        self._learn(list(set(chunks).difference(self._chunks)))
-        ids = iter(list(map(self._chunks.__getitem__, chunks)))
-        return [b"".join(islice(ids, n)) for n in n_chunks]
+            edges = [int(off[i]), *cuts[first[i]:last[i]].tolist(), int(off[i + 1])]
+            chunked.append([whole[begin:end] for begin, end in pairwise(edges)])
+        self._learn(list(set(chain.from_iterable(chunked)).difference(self._chunks)))
+        joined = [self._repair(chunks) for chunks in chunked]
+        self._learn_words(set(chain.from_iterable(words for words, _ in joined)).difference(self._words))
+        return [b"".join(chain.from_iterable(zip(map(self._words.__getitem__, words), between))) for words, between in joined]
+
+    def _repair(self, chunks: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+        """The words to encode anew, one at each end of the text and at each join, and the ids that follow each."""
+        words, between, parts = [], [], []
+        for head, ids, tail in map(self._chunks.__getitem__, chunks):
+            parts.append(head)
+            if tail is not None:
+                words.append(b"".join(parts))
+                between.append(ids)
+                parts = [tail]
+        return [*words, b"".join(parts)], [*between, b""]
 
     def decode(self, ids: Sequence[bytes]) -> list[str]:
         """Back to text as ``tokenizer.decode(ids, skip_special_tokens=False)`` does."""

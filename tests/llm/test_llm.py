@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +248,24 @@ def test_round_trip_equals_the_library(docs):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_joins_are_repaired_wherever_chunks_are_cut(monkeypatch):
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = encoding.ChunkEncoder(file.read(), most_entries=300)
+    rng = random.Random(8)
+    # made-up texts of words, odd spaces, marks, combining characters and scripts without spaces
+    pieces = ["the", "Quick", "don't", "x" * 40, " ", " ", "  ", "\n", "\t", "\u3000", "\u00a0", ".", "!?", "é", "e\u0301", "日本語テキスト",
+              "Привет", "ΟΔΟΣ", "12", "<|endoftext|>", "<|", "🙂", "\x1c", "\x85"]
+    texts = [None, "", " "] + ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(1500)]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    cuts = encoding.rolling_cuts
+    for mask in (255, 7, 0):  # chunks of 256 bytes, 8 bytes and one character
+        monkeypatch.setattr(encoding, "rolling_cuts", lambda data: cuts(data, window=3, mask=mask))
+        for begin in range(0, len(texts), 500):
+            got = encoder.encode(pa.array(texts[begin:begin + 500], pa.string()))
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want[begin:begin + 500]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_packed_sequences_hold_every_token_once(docs):
     from tokenizers import Tokenizer
