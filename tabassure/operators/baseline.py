@@ -18,9 +18,12 @@ DRIFT_SCHEMA = ("table_name string, column_name string, difference string, grade
                 "baseline_value double, current_value double")
 
 
-def save_profile(df: DataFrame, name: str, folder: str) -> None:
+def save_profile(df: DataFrame, name: str, folder: str, quantiles: bool = True) -> None:
     """Write the profile of table ``name`` to a new folder below ``folder``.
 
+    Quantiles sort every numeric column.  Without them a comparison leaves out
+    minimum, median and maximum.
+
     The figures per column are written last: a profile that has them is whole.
     """
     path = f"{folder}/{name}"
@@ -30,7 +33,7 @@ def save_profile(df: DataFrame, name: str, folder: str) -> None:
     values = value_counts(df, listed).select("column_name", "value") if listed else \
         df.sparkSession.createDataFrame([], "column_name string, value string")
     values.write.parquet(f"{path}/values")
-    if numeric_columns(df):
+    if quantiles and numeric_columns(df):
         profile_numeric(df, name).select("column_name", "q00", "q25", "q50", "q75", "q100").write.parquet(f"{path}/quantiles")
     columns.write.parquet(f"{path}/columns")
 

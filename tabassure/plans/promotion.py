@@ -45,7 +45,7 @@ def offer_release(spark: SparkSession, tables: dict[str, DataFrame], version: in
     for name, df in tables.items():
         path = f"{folder}/versions/{version}/{name}"
         df.write.parquet(path)
-        save_profile(spark.read.parquet(path), name, profiles)
+        save_profile(spark.read.parquet(path), name, profiles, quantiles=False)
         sizes[name] = spark.read.parquet(f"{profiles}/{name}/columns").agg(F.max("row_count")).first()[0]
         differences[name] = compare_profiles(spark, name, f"{folder}/profiles/{current}", profiles) \
             .where("grade = 'structural'").count() if name in before else 0
