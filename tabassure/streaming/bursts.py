@@ -60,11 +60,8 @@ def stream_abuse_bursts_at(spark: SparkSession, root: str, state_dir: str) -> Da
     """The bursts of ``messages`` read as a stream; running again with the same ``state_dir`` resumes from its checkpoint."""
     rows = _flagged(read_table_stream(spark, root, "messages"))
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return _combined(batch if previous is None else previous.unionByName(batch), "hour")
-
     hours = VersionedTable(spark, f"{state_dir}/state", F.to_date("hour"))
-    return bursts(fold_stream(rows, hours, f"{state_dir}/checkpoint", merge))
+    return bursts(fold_stream(rows, hours, f"{state_dir}/checkpoint", lambda found: _combined(found, "hour")))
 
 
 def stream_abuse_bursts(spark: SparkSession, root: str) -> DataFrame:

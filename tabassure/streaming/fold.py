@@ -1,8 +1,8 @@
 """Keep a keyed table current from a stream of micro-batches.
 
 The table is stored by partition (a month or a day of its rows).  Each
-micro-batch is folded, inside ``foreachBatch``, into the committed rows of only
-the partitions it touches (``merge(previous, batch)``).  Those partitions are
+micro-batch is first combined by itself and then, inside ``foreachBatch``, with
+the committed rows of only the partitions it touches.  Those partitions are
 written to ``<table>/v=<batch id>`` and only then recorded in
 ``<table>/commits`` as (version, partition) rows.  A partition is read from the
 last version that wrote it, so a batch's work grows with the partitions it
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 PART = "__part"
 # The folder Spark writes rows with a null partition value to.
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+# How many tasks write a partition at most, and so how many files it has.
+WRITERS = 8
 
 
 class VersionedTable:
@@ -85,30 +87,33 @@ class VersionedTable:
         return self.read()
 
     def commit(self, df: DataFrame, version: int, parts) -> None:
-        """Write the rows of ``parts`` as ``version``, then record them."""
-        df.withColumn(PART, self.part).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={version}")
+        """Write the rows of ``parts`` as ``version``, then record them.
+
+        Rows are gathered by partition first.  Otherwise every task would write a file to every partition."""
+        gathered = df.withColumn(PART, self.part).repartition(PART, F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS)))
+        gathered.write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(version, p) for p in parts], "version long, part string").coalesce(1) \
             .write.mode("overwrite").json(f"{self.path}/commits/{version}")
 
 
 def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+                combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run ``stream`` to the end of the data available now, folding each batch
     into the partitions of ``table`` it touches, and return the table's
-    current rows.  ``merge`` must keep every row in its own partition and
-    keep the rows of a partition that had any."""
+    current rows.
+
+    ``combine`` reduces rows to fewer rows of the same meaning.  It is applied
+    to each batch and to its result together with earlier results, so these
+    must have the columns that it reads.  It must keep every row in its own
+    partition and keep some row of a partition that had any."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parts = table.parts_of(batch)
+        fresh = combine(batch).persist()
+        parts = table.parts_of(fresh)
         if parts:
             previous = table.read(set(parts), before=batch_id)
-            merged = merge(previous, batch).persist()
-            # only partitions that hold rows are recorded, so every recorded
-            # partition has a folder to read
-            table.commit(merged, batch_id, table.parts_of(merged))
-            merged.unpersist()
-        batch.unpersist()
+            table.commit(fresh if previous is None else combine(previous.unionByName(fresh)), batch_id, parts)
+        fresh.unpersist()
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
@@ -117,5 +122,5 @@ def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
     query.awaitTermination()
     final = table.read_latest()
     if final is None:  # no row has arrived yet
-        return merge(None, table.spark.createDataFrame([], stream.schema))
+        return combine(table.spark.createDataFrame([], stream.schema))
     return final

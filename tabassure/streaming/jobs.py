@@ -4,11 +4,15 @@ The state of each job is the smallest table that still answers it exactly
 (one row per period, per station-day, or per unit-month-service-workload), so
 the final answer equals the batch job over the whole table whatever the
 arrival order, and records however late still count.  The state is kept by
-day or month, and a micro-batch rewrites only the days or months it touches.
+month, and a micro-batch rewrites only the months it touches.  A backlog of
+files is read in a few batches, however many files it has, so the state is
+rewritten a few times only.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +22,13 @@ from tabassure.session import fresh_path
 from tabassure.operators.windows import month_index
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A table's Parquet data read as a stream.  A table stored as a folder
-    is streamed file by file; a single file is picked out of its folder."""
+def read_table_stream(spark: SparkSession, root: str, name: str, batches: int = 4) -> DataFrame:
+    """A table's Parquet data read as a stream.  The files of a table stored
+    as a folder are streamed in at most ``batches`` batches; a single file is
+    picked out of its folder."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    whole = spark.read.parquet(path)
+    schema, max_files = whole.schema, max(1, math.ceil(len(whole.inputFiles()) / batches))
     # files keep their original modification times, which may be years old
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", "36500d")
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,10 +38,6 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _union(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if previous is None else previous.unionByName(batch)
-
-
 # -- feed monitor -------------------------------------------------------------
 
 def monitor_intensity_feed_at(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
@@ -45,13 +47,9 @@ def monitor_intensity_feed_at(spark: SparkSession, root: str, state_dir: str) ->
     stream = read_table_stream(spark, root, "intensity_feed")
     rows = feed_plan.flatten(stream)[0]
 
-    def merge(previous, batch):
-        return feed_plan.latest_per_period(_union(previous, batch.select(*previous.columns)
-                                                  if previous is not None else batch))
-
     prepared = rows.select("fetch_id", "fetched_at", "period_start", "forecast", "actual")
-    table = VersionedTable(spark, f"{state_dir}/state", F.to_date("period_start"))
-    latest = fold_stream(prepared, table, f"{state_dir}/checkpoint", merge)
+    table = VersionedTable(spark, f"{state_dir}/state", F.trunc("period_start", "month"))
+    latest = fold_stream(prepared, table, f"{state_dir}/checkpoint", feed_plan.latest_per_period)
     return feed_plan.daily_monitor(latest)
 
 
@@ -92,11 +90,8 @@ def stream_chargeback_monthly_at(spark: SparkSession, root: str, state_dir: str)
         "business_unit", F.trunc("usage_date", "month").alias("month"), "service", "workload_id",
         F.col("cost_gbp").cast("decimal(38,10)").alias("cost"))
 
-    def merge(previous, batch):
-        return _chargeback_state(_union(previous, _chargeback_state(batch)))
-
     table = VersionedTable(spark, f"{state_dir}/state", F.col("month"))
-    state = fold_stream(rows, table, f"{state_dir}/checkpoint", merge)
+    state = fold_stream(rows, table, f"{state_dir}/checkpoint", _chargeback_state)
     return chargeback_from_state(state)
 
 
@@ -127,11 +122,8 @@ def stream_station_quality_at(spark: SparkSession, root: str, state_dir: str) ->
                          F.col("rainfall_mm").isNull().cast("long").alias("null_rainfall"))
     rows = rows.fillna(0, ["suspect"])
 
-    def merge(previous, batch):
-        return _station_day(_union(previous, _station_day(batch)))
-
     table = VersionedTable(spark, f"{state_dir}/state", F.trunc("observation_date", "month"))
-    state = fold_stream(rows, table, f"{state_dir}/checkpoint", merge)
+    state = fold_stream(rows, table, f"{state_dir}/checkpoint", _station_day)
     return station_quality_from_state(state)
 
 
