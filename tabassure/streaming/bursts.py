@@ -60,7 +60,7 @@ def stream_abuse_bursts_at(spark: SparkSession, root: str, state_dir: str) -> Da
     """The bursts of ``messages`` read as a stream; running again with the same ``state_dir`` resumes from its checkpoint."""
     rows = _flagged(read_table_stream(spark, root, "messages"))
 
-    hours = VersionedTable(spark, f"{state_dir}/state", F.to_date("hour"))
+    hours = VersionedTable(spark, f"{state_dir}/state", F.trunc("hour", "month"))
     return bursts(fold_stream(rows, hours, f"{state_dir}/checkpoint", lambda found: _combined(found, "hour")))
 
 
