@@ -149,3 +149,13 @@ def test_bursts_survive_a_restart_and_late_messages(spark, tmp_path):
 def test_a_stream_without_flagged_messages_has_no_bursts(spark, root, tmp_path):
     spark.read.parquet(f"{root}/messages.parquet").where("not is_flagged").write.parquet(str(tmp_path / "messages.parquet"))
     assert bursts.stream_abuse_bursts(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_backlog_of_many_files_is_folded_in_few_batches_and_files(spark, root, tmp_path):
+    readings = spark.read.parquet(f"{root}/station_readings.parquet")
+    readings.repartition(12).write.parquet(str(tmp_path / "station_readings.parquet"))
+    state = tmp_path / "state"
+    _same(jobs.stream_station_quality_at(spark, str(tmp_path), str(state)), jobs.station_quality_batch(spark, str(tmp_path)))
+    assert len(list(state.glob("state/v=*"))) <= 4
+    for month in state.glob("state/v=*/__part=*"):
+        assert len(list(month.glob("*.parquet"))) <= 8
