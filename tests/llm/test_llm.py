@@ -330,3 +330,9 @@ def test_license_families_are_told_apart(spark):
     rows = [(i, "Read this first. " + text) for i, (_, text) in enumerate(want)]
     got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(want)]
+
+
+def test_signatures_of_a_single_set_are_dropped_though_the_filter_lets_them_pass(spark):
+    shared = 5 << 50
+    sets = spark.createDataFrame([(1, [shared, 7]), (2, [shared]), (3, [shared + 1])], "set_id long, signatures array<long>")
+    assert sorted(map(tuple, shingle_join._members(sets).collect())) == [(shared, 1), (shared, 2)]
