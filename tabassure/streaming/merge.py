@@ -21,23 +21,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.operators.windows import dedupe_first
-
 SHARED_WORKLOAD = "WL-0000000"
 MONTH = "__usage_month"
 
 
-def _keyed(df: DataFrame, shared_workload: str) -> DataFrame:
-    return (df.withColumn("__rk", F.when(F.col("workload_id") == F.lit(shared_workload), F.col("record_id")))
-            .withColumn("__o1", -F.unix_micros(F.col("loaded_at").cast("timestamp")))
-            .withColumn("__o2", -F.col("record_id"))
-            .withColumn(MONTH, F.trunc("usage_date", "month")))
-
+def latest_per_key(df: DataFrame, shared_workload: str) -> DataFrame:
+    """One row per merge key: the latest loaded record, ties by larger record id.
 
-def latest_per_key(df: DataFrame, columns) -> DataFrame:
-    """One row per merge key: the latest loaded record, ties by larger record id."""
-    kept = dedupe_first(df, ["workload_id", "usage_date", "__rk"], ["__o1", "__o2", "record_id"])
-    return kept.select(*columns, MONTH, "__rk", "__o1", "__o2")
+    Every row is shuffled, so it carries each value once and nothing else."""
+    own_key = F.when(F.col("workload_id") == F.lit(shared_workload), F.col("record_id"))
+    order = ["loaded_at", "record_id"]
+    others = [c for c in df.columns if c not in ("workload_id", "usage_date", *order)]
+    latest = df.groupBy("workload_id", "usage_date", own_key.alias("__rk")).agg(F.max(F.struct(*order, *others)).alias("__row"))
+    return latest.select("workload_id", "usage_date", "__row.*").select(*df.columns)
 
 
 class MonthlyTarget:
@@ -102,6 +98,7 @@ def merge_usage_records_into(spark: SparkSession, usage: DataFrame, target_dir:
     target = MonthlyTarget(spark, target_dir)
     last, since = target.progress()
     kind = usage.schema["loaded_at"].dataType
+    usage_month = F.trunc("usage_date", "month")
 
     def moment(micros: int):
         return F.timestamp_micros(F.lit(micros)).cast(kind)
@@ -112,13 +109,11 @@ def merge_usage_records_into(spark: SparkSession, usage: DataFrame, target_dir:
     periods = fresh.groupBy(F.trunc("loaded_at", batch_unit)).agg(F.min(at).alias("low"), F.max(at).alias("high")) \
         .where("low is not null").orderBy("low").collect()
     for number, period in enumerate(periods[:max_batches], last + 1):
-        batch = _keyed(usage.where(F.col("loaded_at").between(moment(period.low), moment(period.high))), shared_workload)
-        months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
+        batch = usage.where(F.col("loaded_at").between(moment(period.low), moment(period.high)))
+        months = [r[0] for r in batch.select(usage_month).distinct().collect()]
         current = target.read(set(months))
-        rows = batch.select(*columns, MONTH, "__rk", "__o1", "__o2")
-        if current is not None:
-            rows = rows.unionByName(current.select(*columns, MONTH, "__rk", "__o1", "__o2"))
-        target.commit(latest_per_key(rows, columns), number, months, period.high)
+        rows = batch if current is None else batch.unionByName(current.select(*columns))
+        target.commit(latest_per_key(rows, shared_workload).withColumn(MONTH, usage_month), number, months, period.high)
     out = target.read()
     if out is None:
         return spark.createDataFrame([], usage.schema)
@@ -127,4 +122,4 @@ def merge_usage_records_into(spark: SparkSession, usage: DataFrame, target_dir:
 
 def merge_all_at_once(usage: DataFrame, shared_workload: str = SHARED_WORKLOAD) -> DataFrame:
     """The target that one batch over the whole table gives."""
-    return latest_per_key(_keyed(usage, shared_workload), usage.columns).select(*usage.columns)
+    return latest_per_key(usage, shared_workload)

@@ -159,3 +159,10 @@ def test_a_backlog_of_many_files_is_folded_in_few_batches_and_files(spark, root,
     assert len(list(state.glob("state/v=*"))) <= 4
     for month in state.glob("state/v=*/__part=*"):
         assert len(list(month.glob("*.parquet"))) <= 8
+
+
+def test_the_merge_stores_nothing_but_the_records_and_their_month(spark, root, tmp_path):
+    from tabassure.streaming.merge import MONTH, MonthlyTarget, merge_usage_records_into
+    usage = spark.read.parquet(f"{root}/usage_records.parquet").where("loaded_at < timestamp_ntz'2023-06-01'")
+    merge_usage_records_into(spark, usage, str(tmp_path))
+    assert MonthlyTarget(spark, str(tmp_path)).read().columns == [*usage.columns, MONTH]
