@@ -162,8 +162,9 @@ def test_byte_model_is_a_probability_and_learns(spark, docs, none):
 
 def test_perplexity_rules(spark, docs, none):
     model = perplexity.fit(docs)
-    for context in (0, 1234, 64 ** 3 - 1):
-        codes = (context * 64 + np.arange(64)).astype(np.uint32)
+    size = perplexity.CLASSES
+    for context in (0, 1234, size ** 3 - 1, int(model.contexts[3][5])):
+        codes = np.uint64(context * size) + np.arange(size, dtype=np.uint64)
         assert math.isclose((2 ** model.log2(codes)).sum(), 1, rel_tol=1e-6)
     scored = perplexity.score(docs, model, ["doc_id", "lang", "text"])
     for r in perplexity.verdicts(scored, perplexity.bands(scored)).collect():
@@ -189,6 +190,19 @@ def test_copies_and_empty_texts_do_not_narrow_a_perplexity_band(spark):
     assert kept.count() == len(clean) + 160  # the copied text stays too, as the model has seen it once
 
 
+@pytest.mark.parametrize("letters", ["abdeilmnorst", "абдеилмнорст", "天地人日月山水火木金土石", "😀😁😂😃😄😅😆😇😈😉😊😋"])
+def test_noise_is_told_from_text_in_every_script(spark, letters):
+    """Made-up words of a script, and as noise the same letters in random order."""
+    rng = random.Random(21)
+    script = str.maketrans("abdeilmnorst", letters)
+    clean = [prose(rng, 150, 60).translate(script) for _ in range(200)]
+    noise = ["".join(rng.sample(text, len(text))) for text in clean[:10]]
+    docs = spark.createDataFrame([(i, "x", t) for i, t in enumerate(clean + noise)], "doc_id long, lang string, text string")
+    scored = perplexity.score(docs, perplexity.fit(docs), ["doc_id", "lang"])
+    bits = [r.bits_per_char for r in scored.orderBy("doc_id").collect()]
+    assert min(bits[200:]) > max(bits[:200]) + 0.5
+
+
 def test_repeated_lines_are_counted_within_each_text(spark):
     rows = ["x\n", "y\ny", "\nz", "", "a\n\na\n \n \na", None, "\n", "q", "q\nq"]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
