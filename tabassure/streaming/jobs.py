@@ -4,9 +4,8 @@ The state of each job is the smallest table that still answers it exactly
 (one row per period, per station-day, or per unit-month-service-workload), so
 the final answer equals the batch job over the whole table whatever the
 arrival order, and records however late still count.  The state is kept by
-month, and a micro-batch rewrites only the months it touches.  A backlog of
-files is read in a few batches, however many files it has, so the state is
-rewritten a few times only.
+month, and a micro-batch adds its own combined rows to the months it touches.
+A backlog of files is read in a few batches, however many files it has.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabassure.functions.guarded import money_units, money_value
 from tabassure.plans import feed as feed_plan
 from tabassure.streaming.fold import VersionedTable, fold_stream
 from tabassure.session import fresh_path
@@ -63,13 +63,13 @@ STATE_KEYS = ["business_unit", "month", "service", "workload_id"]
 
 
 def _chargeback_state(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*STATE_KEYS).agg(F.sum("cost").alias("cost"))
+    return rows.groupBy(*STATE_KEYS).agg(F.sum("cost").cast("decimal(28,0)").alias("cost"))
 
 
 def chargeback_from_state(state: DataFrame) -> DataFrame:
-    """The monthly chargeback from per-workload monthly sums."""
+    """The monthly chargeback from per-workload monthly sums in micro-units."""
     per = state.groupBy("business_unit", "month", "service").agg(
-        F.count(F.lit(1)).cast("long").alias("workload_count"), F.sum("cost").alias("__cost"))
+        F.count(F.lit(1)).cast("long").alias("workload_count"), money_value(F.sum("cost")).alias("__cost"))
     unit_month = Window.partitionBy("business_unit", "month")
     prior_w = Window.partitionBy("business_unit", "service").orderBy(month_index("month")).rangeBetween(-1, -1)
     total = F.sum("__cost").over(unit_month).cast("double")
@@ -88,7 +88,7 @@ def stream_chargeback_monthly_at(spark: SparkSession, root: str, state_dir: str)
     stream = read_table_stream(spark, root, "usage_records")
     rows = stream.where(F.col("cost_gbp").isNotNull()).select(
         "business_unit", F.trunc("usage_date", "month").alias("month"), "service", "workload_id",
-        F.col("cost_gbp").cast("decimal(38,10)").alias("cost"))
+        money_units("cost_gbp").alias("cost"))
 
     table = VersionedTable(spark, f"{state_dir}/state", F.col("month"))
     state = fold_stream(rows, table, f"{state_dir}/checkpoint", _chargeback_state)
