@@ -1,12 +1,12 @@
 """Keep a keyed table current from a stream of micro-batches.
 
 The table is stored by partition (a month or a day of its rows).  Each
-micro-batch is first combined by itself and then, inside ``foreachBatch``, with
-the committed rows of only the partitions it touches.  Those partitions are
-written to ``<table>/v=<batch id>`` and only then recorded in
-``<table>/commits`` as (version, partition) rows.  A partition is read from the
-last version that wrote it, so a batch's work grows with the partitions it
-touches, not with the whole history.
+micro-batch is combined by itself and added to the partitions it touches: its
+rows are written to ``<table>/v=<batch id>`` and only then recorded in
+``<table>/commits`` as (version, partition, since) rows.  A partition consists of
+its rows in all versions from ``since`` on, which are combined when it is read.
+So a batch's work grows with the batch, not with the history.  Only a partition
+that already has ``MOST_PIECES`` versions is read and written anew, as one.
 
 A restarted query replays the batch after the last one its checkpoint
 committed; the replay reads the versions before its own and overwrites its own
@@ -26,11 +26,13 @@ PART = "__part"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 # How many tasks write a partition at most, and so how many files it has.
 WRITERS = 8
+# A partition that many batches have added to is written anew.
+MOST_PIECES = 8
 
 
 class VersionedTable:
-    """A Parquet table whose partitions are each kept as the version folder of
-    the batch that last wrote them.
+    """A Parquet table whose partitions are each kept in the version folders of
+    the batches that added to them since they were last written whole.
 
     ``part`` computes a row's partition; its text must be usable as a folder
     name unescaped, as dates and numbers are.
@@ -43,20 +45,25 @@ class VersionedTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long, part string").option("recursiveFileLookup", "true") \
+            return self.spark.read.schema("version long, part string, since long").option("recursiveFileLookup", "true") \
                 .json(f"{self.path}/commits")
         except AnalysisException:
             return None
 
-    def versions(self, before: int | None = None) -> dict:
-        """For each partition, the latest version before ``before`` that wrote
-        it.  One row per partition reaches the driver."""
+    def pieces(self, before: int | None = None) -> dict:
+        """For each partition, the versions before ``before`` that hold its rows,
+        in order.  One row per partition reaches the driver."""
         commits = self._commits()
         if commits is None:
             return {}
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        return {r.part: r.v for r in commits.groupBy("part").agg(F.max("version").alias("v")).collect()}
+        found = commits.groupBy("part").agg(F.sort_array(F.collect_set("version")).alias("all"), F.max_by("since", "version").alias("since"))
+        return {r.part: r.held for r in found.select("part", F.filter("all", lambda v: v >= F.col("since")).alias("held")).collect()}
+
+    def versions(self, before: int | None = None) -> dict:
+        """For each partition, the latest version before ``before`` that wrote it."""
+        return {part: held[-1] for part, held in self.pieces(before).items()}
 
     def latest_version(self, before: int | None = None) -> int | None:
         return max(self.versions(before).values(), default=None)
@@ -66,11 +73,12 @@ class VersionedTable:
         return [r.p for r in df.select(self.part.alias("p")).distinct().collect()]
 
     def read(self, parts=None, before: int | None = None) -> DataFrame | None:
-        """The current rows of ``parts`` (all when None) as of ``before``."""
+        """The current rows of ``parts`` (all when None) as of ``before``, as the batches wrote them."""
         by_version: dict = {}
-        for p, v in self.versions(before).items():
+        for p, held in self.pieces(before).items():
             if parts is None or p in parts:
-                by_version.setdefault(v, []).append(p)
+                for v in held:
+                    by_version.setdefault(v, []).append(p)
         frames = []
         for v, ps in sorted(by_version.items()):
             base = f"{self.path}/v={v}"
@@ -86,24 +94,27 @@ class VersionedTable:
     def read_latest(self) -> DataFrame | None:
         return self.read()
 
-    def commit(self, df: DataFrame, version: int, parts) -> None:
+    def commit(self, df: DataFrame, version: int, parts, since: dict | None = None) -> None:
         """Write the rows of ``parts`` as ``version``, then record them.
 
+        A partition in ``since`` keeps its rows from that version on; of the others ``df`` has all rows.
+
         Rows are gathered by partition first.  Otherwise every task would write a file to every partition."""
         gathered = df.withColumn(PART, self.part).repartition(PART, F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS)))
         gathered.write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version, p) for p in parts], "version long, part string").coalesce(1) \
+        rows = [(version, p, (since or {}).get(p, version)) for p in parts]
+        self.spark.createDataFrame(rows, "version long, part string, since long").coalesce(1) \
             .write.mode("overwrite").json(f"{self.path}/commits/{version}")
 
 
 def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
                 combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run ``stream`` to the end of the data available now, folding each batch
-    into the partitions of ``table`` it touches, and return the table's
-    current rows.
+    """Run ``stream`` to the end of the data available now, adding each batch to
+    the partitions of ``table`` it touches, and return the table's current rows,
+    combined.
 
     ``combine`` reduces rows to fewer rows of the same meaning.  It is applied
-    to each batch and to its result together with earlier results, so these
+    to each batch and to the results of several batches, so these
     must have the columns that it reads.  It must keep every row in its own
     partition and keep some row of a partition that had any."""
 
@@ -111,8 +122,10 @@ def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
         fresh = combine(batch).persist()
         parts = table.parts_of(fresh)
         if parts:
-            previous = table.read(set(parts), before=batch_id)
-            table.commit(fresh if previous is None else combine(previous.unionByName(fresh)), batch_id, parts)
+            held = table.pieces(before=batch_id)
+            anew = {p for p in parts if len(held.get(p, ())) >= MOST_PIECES}
+            rows = combine(table.read(anew, before=batch_id).unionByName(fresh)) if anew else fresh
+            table.commit(rows, batch_id, parts, {p: held[p][0] for p in parts if p in held and p not in anew})
         fresh.unpersist()
 
     query = (stream.writeStream.foreachBatch(apply)
@@ -121,6 +134,4 @@ def fold_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
              .start())
     query.awaitTermination()
     final = table.read_latest()
-    if final is None:  # no row has arrived yet
-        return combine(table.spark.createDataFrame([], stream.schema))
-    return final
+    return combine(table.spark.createDataFrame([], stream.schema) if final is None else final)  # None: no row has arrived yet

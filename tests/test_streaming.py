@@ -166,3 +166,20 @@ def test_the_merge_stores_nothing_but_the_records_and_their_month(spark, root, t
     usage = spark.read.parquet(f"{root}/usage_records.parquet").where("loaded_at < timestamp_ntz'2023-06-01'")
     merge_usage_records_into(spark, usage, str(tmp_path))
     assert MonthlyTarget(spark, str(tmp_path)).read().columns == [*usage.columns, MONTH]
+
+
+def test_a_batch_adds_its_own_rows_and_long_lists_of_pieces_are_written_anew(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tabassure.streaming import fold
+    monkeypatch.setattr(fold, "MOST_PIECES", 2)
+    for i in range(4):
+        spark.createDataFrame([("a", 1), ("b", i)] if i == 1 else [("a", 1)], "k string, n long").coalesce(1) \
+            .write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    table = fold.VersionedTable(spark, str(tmp_path / "state"), F.col("k"))
+    got = fold.fold_stream(jobs.read_table_stream(spark, str(tmp_path), "t"), table, str(tmp_path / "checkpoint"),
+                           lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    assert {r.k: r.n for r in got.collect()} == {"a": 4, "b": 1}
+    assert table.pieces(before=2)["a"] == [0, 1] and table.pieces()["a"] == [2, 3]
+    written = [spark.read.parquet(str(tmp_path / f"state/v={v}")).where("k = 'a'").first().n for v in range(4)]
+    assert written == [1, 1, 3, 1]
