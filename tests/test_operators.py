@@ -66,6 +66,16 @@ def test_exact_quantiles_with_nulls_and_ties(spark):
     assert got == pytest.approx({0.0: 1.0, 0.5: 2.0, 0.95: 25.8, 1.0: 30.0})
 
 
+def test_exact_quantiles_of_many_values_need_no_sort_of_them_all(spark):
+    from tabassure.operators.ordering import exact_quantiles
+    df = spark.range(200_000, numPartitions=7).selectExpr("if(id % 3 = 0, 'a', 'b') g", "if(id % 5 = 0, 0, pow(id * 7919 % 200003, 2)) v")
+    probs = [0.0, 0.01, 0.15, 0.25, 0.5, 0.999, 1.0]
+    found = exact_quantiles(df, "v", probs, ["g"])
+    assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    values = df.toPandas().groupby("g").v
+    assert {(r.g, r.q): r.value for r in found.collect()} == pytest.approx({(g, q): v.quantile(q) for g, v in values for q in probs})
+
+
 def test_seeded_uniform_is_stable(spark):
     from tabassure.functions.guarded import seeded_uniform
     df = spark.range(500).withColumn("u", seeded_uniform(7, "s", "id"))
