@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabassure.llm import encoding, lattice, licenses, packing, perplexity, ppm, quality, shingle_join, token_files, urls
 from tabassure.llm.components import components
 
@@ -203,6 +204,15 @@ def test_noise_is_told_from_text_in_every_script(spark, letters):
     assert min(bits[200:]) > max(bits[:200]) + 0.5
 
 
+def test_the_pipeline_scores_each_text_once(spark):
+    """Made-up texts, one of them too short to be kept."""
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, "en", prose(rng, 60)) for i in range(40)] + [(40, None, "short")], "doc_id long, lang string, text string")
+    kept = corpus_pipeline.keep_natural_text(spark, docs, "")
+    assert "MapInArrow" not in kept._jdf.queryExecution().executedPlan().toString()  # the scores are read, not computed again
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(40))
+
+
 def test_repeated_lines_are_counted_within_each_text(spark):
     rows = ["x\n", "y\ny", "\nz", "", "a\n\na\n \n \na", None, "\n", "q", "q\nq"]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
