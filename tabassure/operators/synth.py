@@ -220,6 +220,7 @@ def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_
     across tasks rather than sorted in one.
     """
     x = F.col(driver)
+    df = cut_lineage(df.sparkSession, df)
     stats = df.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"), F.avg(x).alias("__mean"),
                                    F.greatest(F.coalesce(F.stddev_samp(x), F.lit(0.5)), F.lit(0.5)).alias("__sd"))
     rows = position_in_group(df, [entity], [order_col], "__pos").join(stats, entity, "inner")
@@ -234,7 +235,8 @@ def inject_biased_gaps(df: DataFrame, col: str, driver: str, entity: str, order_
     cand = cut_lineage(df.sparkSession, position_in_group(cand, [entity], ["__key", "__pos"], "__rank"))
     cover = cand.select(entity, "__rank", F.explode(F.sequence(F.col("__pos"), F.col("__pos") + F.col("__len") - 1))
                         .alias("__pos")).groupBy(entity, "__pos").agg(F.min("__rank").alias("__first_rank"))
-    marked = rows.join(cover, [entity, "__pos"], "left")
+    # runs cover most rows, so each task sorts its share of them rather than hold them all
+    marked = rows.join(cover.hint("merge"), [entity, "__pos"], "left")
     already = F.col(col).isNull() | F.isnan(F.col(col))
     marked = marked.withColumn("__r", F.when(already, F.lit(0)).otherwise(F.col("__first_rank")))
     target = F.ceil(F.lit(share) * F.col("__n"))

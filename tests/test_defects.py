@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabassure.operators import defects, synth
 from tabassure.operators.aggregates import circularity_audit
+from tabassure.operators.windows import lookup_first
+from tabassure.session import cut_lineage
 
 
 def test_longest_flat_run(spark):
@@ -57,3 +59,17 @@ def test_gaps_favour_colder_days(spark):
     out = synth.inject_biased_gaps(df, "v", "t", "f", "d", 0.2, seed=8)
     means = {(r.f, r.gap): r.t for r in out.groupBy("f", "gap").agg(F.avg("t").alias("t")).collect()}
     assert all(means[f, True] < means[f, False] - 3 for f in ("a", "b"))
+
+
+def test_gaps_hold_no_whole_table_in_each_task(spark, monkeypatch):
+    plans = []
+
+    def noted(session, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(session, df)
+
+    monkeypatch.setattr(synth, "cut_lineage", noted)
+    df = spark.createDataFrame([("a", d, 0.5, float(d % 9)) for d in range(60)], "f string, d int, v double, t double")
+    looked = lookup_first(df, df.select("f", "d", F.col("t").alias("other")), ["f", "d"], ["f", "d"], ["other"], ["other"])
+    assert synth.inject_biased_gaps(looked, "v", "other", "f", "d", 0.2, seed=8).count() == 60
+    assert "SortMergeJoin" in plans[0] and "SortMergeJoin" in plans[-1]
