@@ -69,7 +69,8 @@ def test_gaps_hold_no_whole_table_in_each_task(spark, monkeypatch):
         return cut_lineage(session, df)
 
     monkeypatch.setattr(synth, "cut_lineage", noted)
-    df = spark.createDataFrame([("a", d, 0.5, float(d % 9)) for d in range(60)], "f string, d int, v double, t double")
+    # Spark knows that a range is small, so it would copy it to every task
+    df = spark.range(60).selectExpr("'a' AS f", "id AS d", "0.5D AS v", "double(id % 9) AS t")
     looked = lookup_first(df, df.select("f", "d", F.col("t").alias("other")), ["f", "d"], ["f", "d"], ["other"], ["other"])
     assert synth.inject_biased_gaps(looked, "v", "other", "f", "d", 0.2, seed=8).count() == 60
     assert "SortMergeJoin" in plans[0] and "SortMergeJoin" in plans[-1]
