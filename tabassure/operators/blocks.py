@@ -1,0 +1,150 @@
+"""Distinct values and quantiles of many columns at once, from sorted blocks of values.
+
+Each task sorts its columns block by block and passes on little of each: the
+distinct values as packed numbers, or every so-many-th value.  Spark deals and
+combines these.  No cell becomes a row or a text of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabassure.operators.ordering import quantiles_of_counts
+
+_BLOCK_BYTES = 1 << 26
+# Distinct numbers are dealt by their upper bits after a multiplication that maps no two numbers to one.
+_PART_BITS = 10
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+# So many values of a sorted block are passed on to find the intervals of quantiles.
+_POINTS = 1000
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+        if held and (batch is None or size >= _BLOCK_BYTES):
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    known = column.drop_null()
+    return (known.cast(pa.int64()) if pa.types.is_timestamp(known.type) else known).to_numpy()
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct numbers of each block and column, one row per part."""
+    edges = np.arange(1 << _PART_BITS, dtype=np.uint64) << np.uint64(64 - _PART_BITS)
+    for block in _blocks(batches):
+        for name in block.column_names:
+            keys = np.unique(_numbers(block[name]).view(np.uint64) * _MIX)
+            ends = np.append(np.searchsorted(keys, edges), len(keys))
+            parts = np.flatnonzero(np.diff(ends))
+            offsets = np.append(ends[parts], len(keys)).astype(np.int32) * np.int32(8)
+            packed = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
+            yield pa.record_batch([pa.array([name] * len(parts), pa.string()), pa.array(parts, pa.int64()), packed],
+                                  ["column_name", "part", "keys"])
+
+
+def _count_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct numbers of each part; the rows of a part follow each other."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    for (name, _), part in groupby(rows, key=lambda row: row[:2]):
+        n = len(np.unique(np.frombuffer(b"".join(keys for *_, keys in part), np.uint64)))
+        yield pa.record_batch([pa.array([name]), pa.array([n], pa.int64())], ["column_name", "n"])
+
+
+def distinct_numbers(df: DataFrame) -> DataFrame:
+    """``column_name, n``: exact count of distinct non-null values; every column is a long, double or timestamp."""
+    packed = df.mapInArrow(_packed, "column_name string, part long, keys binary")
+    dealt = packed.repartition("column_name", "part").sortWithinPartitions("column_name", "part")
+    return dealt.mapInArrow(_count_packed, "column_name string, n long").groupBy("column_name").agg(F.sum("n").alias("n"))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        for name in block.column_names:
+            found = block[name].drop_null().unique()
+            yield pa.record_batch([pa.array([name] * len(found), pa.string()), found], ["column_name", "value"])
+
+
+def distinct_texts(df: DataFrame) -> DataFrame:
+    """``column_name, n``: exact count of distinct non-null values; every column is a string."""
+    return df.mapInArrow(_texts, "column_name string, value string").distinct() \
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every so-many-th value of each sorted block, with the number of values up to it since the one before."""
+    for block in _blocks(batches):
+        for name in block.column_names:
+            values = np.sort(_numbers(block[name]))
+            if not len(values):
+                continue
+            step = max(len(values) // _POINTS, 1)
+            at = np.append(np.arange(step - 1, len(values) - 1, step), len(values) - 1)
+            slack = np.zeros(len(at), np.int64)
+            slack[0] = step
+            yield pa.record_batch([pa.array([name] * len(at)), pa.array(values[at]), pa.array(np.diff(at, prepend=-1)), pa.array(slack)],
+                                  ["column_name", "v", "n", "slack"])
+
+
+def _intervals(df: DataFrame, probs: Sequence[float]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per column, starts and ends of separate intervals that are sure to hold the quantiles."""
+    points = df.mapInArrow(_points, "column_name string, v double, n long, slack long")
+    whole = Window.partitionBy("column_name")
+    # at least ``upto`` values are not above a point, and fewer than ``upto + slack`` are
+    points = points.select("column_name", "v", F.sum("n").over(whole.orderBy("v")).alias("upto"),
+                           F.sum("n").over(whole).alias("size"), F.sum("slack").over(whole).alias("slack"))
+    ends = []
+    for q in probs:
+        h = F.lit(q) * (F.col("size") - 1)
+        ends.append(F.struct(F.max(F.when(F.col("upto") + F.col("slack") < F.floor(h) + 1, F.col("v"))).alias("low"),
+                             F.min(F.when(F.col("upto") >= F.ceil(h) + 1, F.col("v"))).alias("high")))
+    out = {}
+    for name, found in points.groupBy("column_name").agg(F.array(*ends)).collect():  # one row per column
+        merged = []
+        for low, high in sorted((-np.inf if low is None else low, high) for low, high in found):
+            if merged and low <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], high)
+            else:
+                merged.append([low, high])
+        out[name] = tuple(np.array(merged).T)
+    return out
+
+
+def column_quantiles(df: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """``column_name, q, value``: exact interpolated quantiles of the non-null values; every column is a double without NaN.
+
+    Like :func:`tabassure.operators.ordering.exact_quantiles`, for the columns of a table instead of groups of rows.
+    """
+    intervals = _intervals(df, probs)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of the values in the intervals one by one, and of those before each interval together."""
+        for block in _blocks(batches):
+            for name in block.column_names:
+                values = _numbers(block[name])
+                if not len(values):
+                    continue
+                starts, ends = intervals[name]
+                before = np.searchsorted(ends, values)
+                within = np.searchsorted(starts, values, side="right") > before
+                kept, n = np.unique(values[within], return_counts=True)
+                others = np.bincount(before[~within], minlength=len(starts) + 1)
+                v = pa.array([*kept, *starts, None], pa.float64())
+                yield pa.record_batch([pa.array([name] * len(v)), v, pa.array([2] * len(kept) + [1] * (len(starts) + 1), pa.int32()),
+                                       pa.array(np.append(n, others).astype(np.int64))], ["column_name", "v", "within", "n"])
+
+    counts = df.mapInArrow(placed, "column_name string, v double, within int, n long").where("n > 0") \
+        .groupBy("column_name", F.when(F.col("v").isNotNull(), F.struct("v", "within")).alias("__place")).agg(F.sum("n").alias("__c"))
+    return quantiles_of_counts(counts, probs, ["column_name"])
