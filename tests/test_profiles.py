@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tabassure.plans import profiles, profiles_sql
 from tests.conftest import assert_matches_sql
@@ -80,3 +81,34 @@ def test_profile_table_counts_nan_as_missing_and_rates_booleans(spark):
     empty = {r.column_name: r for r in profile_table(df.limit(0), "t").collect()}
     assert set(empty) == {"x", "f", "s"}
     assert all(r.row_count == 0 and r.null_rate == 0.0 and r.distinct_count == 0 for r in empty.values())
+
+
+def test_profile_drift_counts_the_cells_of_each_table_once(spark, root, monkeypatch):
+    from tabassure.operators import profile
+    from tabassure.sources.tables import table
+    listed = []
+    counts = profile.value_counts
+    monkeypatch.setattr(profile, "value_counts", lambda df, columns: listed.append(set(columns)) or counts(df, columns))
+    usage = table(spark, root, "usage_records")
+    drift = profile.profile_drift(usage.where("usage_date < '2025-01-01'"), usage)
+    # the plan reads each table for the values of small columns only; all other figures are known by then
+    assert drift._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+    assert listed == [{"business_unit", "service", "platform", "environment", "region"}] * 2
+
+
+def test_profile_drift_of_odd_tables(spark):
+    from tabassure.operators.profile import profile_drift
+    columns = "n long, v double, c string, d date"
+    a = spark.createDataFrame([(None, float("nan"), None, None), (1, None, "x", None), (1, 2.0, "x", None), (1, -0.0, "", None)], columns)
+    b = a.unionAll(a).select("n", F.lit(None).cast("double").alias("v"), "c", F.lit("2025-01-01").cast("date").alias("d"))
+
+    def found(old, new):
+        return sorted(tuple(r)[:4] + (r.baseline_value, r.current_value) for r in profile_drift(old, new).collect())
+
+    assert found(a, a) == found(a.limit(0), a.limit(0)) == []
+    assert found(a, b) == [("(table)", "row_count_changed", "material", None, 4.0, 8.0),
+                           ("d", "category_appeared", "structural", "2025-01-01", None, None),
+                           ("d", "distinct_count_changed", "material", None, 0.0, 1.0), ("d", "null_rate_changed", "material", None, 1.0, 0.0),
+                           ("v", "distinct_count_changed", "material", None, 2.0, 0.0), ("v", "null_rate_changed", "material", None, 0.5, 1.0)]
+    numbers = a.select("n")
+    assert found(numbers, numbers.withColumn("n", F.col("n").cast("string"))) == [("n", "type_kind_changed", "structural", "integer->string", None, None)]
