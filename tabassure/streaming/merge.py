@@ -105,15 +105,19 @@ def merge_usage_records_into(spark: SparkSession, usage: DataFrame, target_dir:
 
     fresh = usage if since is None else usage.where(F.col("loaded_at") >= moment(since))
     at = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    # one row per arrival period: the batch boundaries
-    periods = fresh.groupBy(F.trunc("loaded_at", batch_unit)).agg(F.min(at).alias("low"), F.max(at).alias("high")) \
-        .where("low is not null").orderBy("low").collect()
-    for number, period in enumerate(periods[:max_batches], last + 1):
-        batch = usage.where(F.col("loaded_at").between(moment(period.low), moment(period.high)))
-        months = [r[0] for r in batch.select(usage_month).distinct().collect()]
+    # one row per arrival period and usage month: the batch boundaries and the months that each batch touches
+    touched = fresh.groupBy(F.trunc("loaded_at", batch_unit).alias("period"), usage_month.alias("month")) \
+        .agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low is not null").orderBy("low").collect()
+    periods: dict = {}
+    for r in touched:
+        periods.setdefault(r.period, []).append(r)
+    for number, period in enumerate([*periods.values()][:max_batches], last + 1):
+        low, high = min(r.low for r in period), max(r.high for r in period)
+        batch = usage.where(F.col("loaded_at").between(moment(low), moment(high)))
+        months = [r.month for r in period]
         current = target.read(set(months))
         rows = batch if current is None else batch.unionByName(current.select(*columns))
-        target.commit(latest_per_key(rows, shared_workload).withColumn(MONTH, usage_month), number, months, period.high)
+        target.commit(latest_per_key(rows, shared_workload).withColumn(MONTH, usage_month), number, months, high)
     out = target.read()
     if out is None:
         return spark.createDataFrame([], usage.schema)

@@ -183,3 +183,19 @@ def test_a_batch_adds_its_own_rows_and_long_lists_of_pieces_are_written_anew(spa
     assert table.pieces(before=2)["a"] == [0, 1] and table.pieces()["a"] == [2, 3]
     written = [spark.read.parquet(str(tmp_path / f"state/v={v}")).where("k = 'a'").first().n for v in range(4)]
     assert written == [1, 1, 3, 1]
+
+
+def test_each_batch_of_the_merge_reads_the_records_once(spark, root, tmp_path):
+    from tabassure.streaming.merge import merge_all_at_once, merge_usage_records_into
+    usage = spark.read.parquet(f"{root}/usage_records.parquet").where("loaded_at < timestamp_ntz'2023-10-01'")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    final = merge_usage_records_into(spark, usage.mapInArrow(counted, usage.schema), str(tmp_path))
+    batches = len(list(tmp_path.glob("v=*")))
+    assert batches > 1 and seen.value == usage.count() * (1 + batches)
+    _same(final, merge_all_at_once(usage))
