promote_release: take figures and value lists of a profile from one scan

Symptom: Every offered table was written and then read twice for its profile: for the figures of its columns, and again for the values of short columns.
Evidence: Saving the profile of 2.8M usage records read 5.6M rows. Each counted cell also carried its column's name through hash table and shuffle.
Fix: The counts that give the figures also give the values of columns with at most 30, from a sketch that is exact for so few. Cells carry their column's position instead of its name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2227 -> 1734 s, shuffle 5.38 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 7.87 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 15761 -> 10137 s, shuffle 23.07 -> 28.68 GB, spill 10.09 -> 1.13 GB, read 47.39 -> 47.24 GB, longest task 90 -> 82 s, peak JVM execution memory of a task 1309 -> 1275 MB; with hot keys, at 1 GB of input CPU 1924 -> 1982 s, shuffle 5.38 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 7.95 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabassure.operators.profile import categorical_columns, numeric_columns, profile_numeric, profile_table, value_counts
+from tabassure.operators.profile import numeric_columns, profile_numeric, profile_table
 from tabassure.sources.release import path_exists
 
 MAX_VALUES = 30
@@ -27,16 +27,14 @@ def save_profile(df: DataFrame, name: str, folder: str, quantiles: bool = True)
     The figures per column are written last: a profile that has them is whole.
     """
     path = f"{folder}/{name}"
-    columns = profile_table(df, name).select("column_name", "type_kind", "row_count", "null_count", "distinct_count")
-    found = columns.collect()  # one row per column
-    few = {r.column_name for r in found if r.distinct_count <= MAX_VALUES}
-    listed = [c for c in categorical_columns(df) if c in few]
-    values = value_counts(df, listed).select("column_name", "value") if listed else \
-        df.sparkSession.createDataFrame([], "column_name string, value string")
+    columns = profile_table(df, name, few=MAX_VALUES) \
+        .select("column_name", "type_kind", "row_count", "null_count", "distinct_count", "few_values")
+    found = df.sparkSession.createDataFrame(columns.collect(), columns.schema).coalesce(1)  # one row per column
+    values = found.select("column_name", F.explode("few_values").alias("value"))
     values.write.parquet(f"{path}/values")
     if quantiles and numeric_columns(df):
         profile_numeric(df, name).select("column_name", "q00", "q25", "q50", "q75", "q100").write.parquet(f"{path}/quantiles")
-    df.sparkSession.createDataFrame(found, columns.schema).coalesce(1).write.parquet(f"{path}/columns")
+    found.drop("few_values").write.parquet(f"{path}/columns")
 
 
 def has_profile(spark: SparkSession, name: str, folder: str) -> bool:

@@ -88,7 +88,13 @@ def test_profile_drift_counts_the_cells_of_each_table_once(spark, root, monkeypa
     from tabassure.sources.tables import table
     listed = []
     counts = profile.value_counts
-    monkeypatch.setattr(profile, "value_counts", lambda df, columns: listed.append(set(columns)) or counts(df, columns))
+
+    def noted(df, columns, missing=False):
+        if not missing:  # with missing cells, they are counted for the figures of all columns
+            listed.append(set(columns))
+        return counts(df, columns, missing)
+
+    monkeypatch.setattr(profile, "value_counts", noted)
     usage = table(spark, root, "usage_records")
     drift = profile.profile_drift(usage.where("usage_date < '2025-01-01'"), usage)
     # the plan reads each table for the values of small columns only; all other figures are known by then
